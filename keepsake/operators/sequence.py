@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from keepsake.session import ensure_on_executors
+
 _PID = "__pid"
 
 
@@ -74,6 +76,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], *,
     deterministic.  ``max_before`` columns must be orderable scalars.
     """
     prev, nxt, maxb, last = list(prev), list(next), list(max_before), list(last)
+    ensure_on_executors(df.sparkSession)
     n = num_partitions or _target_partitions(df)
     ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order])

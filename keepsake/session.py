@@ -9,7 +9,11 @@ machine-local folder by itself.
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -104,3 +108,47 @@ def total_size(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path``."""
     fs, hpath = _fs_and_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
+
+
+_SHIPPED: set[str] = set()
+
+
+def _package_zip() -> tuple[bytes, str]:
+    """The ``keepsake`` package as an in-memory zip, and a content hash."""
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(pkg_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    data = buf.getvalue()
+    return data, hashlib.sha256(data).hexdigest()[:16]
+
+
+def ensure_on_executors(spark: SparkSession) -> None:
+    """Make the library importable in Python workers, once per application.
+
+    Operators that run pandas code on executors pickle references to this
+    package.  If the executors do not have it installed, the package is
+    zipped, written to the shared workspace and added with ``addPyFile``,
+    which every executor fetches.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    data, digest = _package_zip()
+    path = f"{workspace_root(spark)}/_lib/keepsake-{digest}.zip"
+    if not path_exists(spark, path):
+        fs, hpath = _fs_and_path(spark, path)
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(app)

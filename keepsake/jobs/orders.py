@@ -13,6 +13,8 @@ commit number, a last commit time) is brought to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from keepsake.operators.sequence import ordered_scan
 from keepsake.operators.state import (
     apply_latest, check_cutoff, latest_changes, state_at,
 )
+from keepsake import session
+from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
+from keepsake.sources.segments import segment_index, verify_segments, write_segments
 from keepsake.sources.tables import read_table
 
 KEY = ["order_id"]
@@ -162,49 +167,186 @@ def revert_commit(base: DataFrame, log: DataFrame, target_lsn: int) -> DataFrame
 
 # -- the log itself ------------------------------------------------------------
 
+ORDERS_DATASET = "orders_db"
+
+
+def _ts(value) -> dt.datetime:
+    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))
+
+
+def orders_catalog(spark: SparkSession, tables_dir: str, run_dir: str) -> BackupCatalog:
+    """A private copy of the backup catalog for one run."""
+    return BackupCatalog.create(
+        spark, f"{run_dir}/catalog", read_table(spark, tables_dir, "backup_sets"),
+        read_table(spark, tables_dir, "backup_media"), read_table(spark, tables_dir, "datasets"))
+
+
+def lsn_at(log: DataFrame, ts) -> int:
+    """Highest ``_lsn`` committed at or before ``ts`` (0 if none); one aggregate row."""
+    v = log.filter(F.col(COMMIT_TS) <= F.lit(ts).cast("timestamp_ntz")).agg(F.max(LSN)).first()[0]
+    return 0 if v is None else int(v)
+
+
+def archive_segment(log: DataFrame, path: str, from_lsn: int, to_lsn: int | None) -> DataFrame:
+    """Write the changes with ``from_lsn < _lsn <= to_lsn`` as one immutable segment.
+
+    ``to_lsn`` None means everything after ``from_lsn``.  Rows are sorted by
+    ``_lsn`` inside each file so readers that stop early skip row groups.
+    The folder must not exist: a segment is never overwritten.
+    """
+    cond = F.col(LSN) > F.lit(from_lsn)
+    if to_lsn is not None:
+        cond = cond & (F.col(LSN) <= F.lit(to_lsn))
+    log.filter(cond).sortWithinPartitions(LSN).write.mode("errorifexists").parquet(path)
+    return log.sparkSession.read.schema(log.schema).parquet(path)
+
+
+def register_log_set(catalog: BackupCatalog, dataset: str, name: str, path: str, segment: DataFrame,
+                     from_lsn: int, to_lsn: int | None, as_of_ts, is_tail: bool = False) -> int:
+    """Register an archived segment as a LOG set; returns its backup_id."""
+    stats = segment.agg(F.max(LSN).alias("hi"), F.max(COMMIT_TS).alias("last")).first()
+    upper = to_lsn if to_lsn is not None else (int(stats["hi"]) if stats["hi"] is not None else from_lsn)
+    stamp = as_of_ts if as_of_ts is not None else stats["last"]
+    media_id = catalog.add_media(name, path)
+    backup_id = catalog.next_id()
+    catalog.append_sets(catalog.new_set_row(
+        backup_id, dataset, "LOG", name, stamp, stamp, stamp, from_lsn, upper,
+        session.total_size(catalog.spark, path), media_id, is_tail=is_tail))
+    return backup_id
+
+
 def changelog_archive(spark: SparkSession, tables_dir: str,
                       after: str = "2025-03-10 00:00:00", upto: str = "2025-03-11 00:00:00") -> DataFrame:
-    """Valid changes committed in ``(after, upto]``: one log-backup segment."""
+    """Archive the valid changes committed in ``(after, upto]`` as one LOG segment.
+
+    The bounds become commit numbers (the last valid ``_lsn`` at each time);
+    the segment is written once and registered as a LOG set, and the rows
+    read back from it are returned.
+    """
     _, feed = load(spark, tables_dir)
-    return clean_log(feed).filter(in_interval(after, upto))
+    run = session.new_run_dir(spark, "changelog_archive")
+    catalog = orders_catalog(spark, tables_dir, run)
+    log = clean_log(feed)
+    lo, hi = lsn_at(log, after), lsn_at(log, upto)
+    path = f"{run}/segments/{lo:020d}-{hi:020d}"
+    seg = archive_segment(log, path, lo, hi)
+    register_log_set(catalog, ORDERS_DATASET, f"log-{lo}-{hi}", path, seg, lo, hi, _ts(upto))
+    return seg
+
+
+def archive_tail(log: DataFrame, catalog: BackupCatalog, dataset: str, path: str) -> DataFrame:
+    """Save every change after the dataset's archived log, register it as a tail, close the dataset.
+
+    The start is the highest ``to_lsn`` of the dataset's successful LOG sets
+    (one aggregate row); the segment has no upper bound.  The dataset is set
+    to RESTORING, in which write jobs refuse to run until a restore is
+    published.
+    """
+    catalog.require_writable(dataset)
+    start = (catalog.sets().filter((F.col("dataset") == F.lit(dataset)) & (F.col("kind") == "LOG")
+                                   & F.col("finished_at").isNotNull())
+             .agg(F.max("to_lsn")).first()[0])
+    start = 0 if start is None else int(start)
+    seg = archive_segment(log, path, start, None)
+    register_log_set(catalog, dataset, "tail", path, seg, start, None, None, is_tail=True)
+    catalog.set_state(dataset, RESTORING)
+    return seg
 
 
 def changelog_archive_tail(spark: SparkSession, tables_dir: str,
                            archived_until: str = "2025-03-29 00:00:00") -> DataFrame:
-    """Every valid change after the last archived commit, late arrivals included."""
+    """Tail backup before a restore: every valid change after the last archived one.
+
+    The log up to ``archived_until`` is archived first as the regular
+    segment; the tail then starts at its ``to_lsn``, late arrivals included.
+    """
     _, feed = load(spark, tables_dir)
+    run = session.new_run_dir(spark, "changelog_archive_tail")
+    catalog = orders_catalog(spark, tables_dir, run)
+    catalog.set_state(ORDERS_DATASET, ONLINE, change_capture=True)
     log = clean_log(feed)
-    last = log.filter(F.col(COMMIT_TS) <= F.lit(archived_until).cast("timestamp_ntz")).agg(F.max(LSN)).first()[0]
-    return log if last is None else log.filter(F.col(LSN) > F.lit(last))
+    hi = lsn_at(log, archived_until)
+    regular = f"{run}/segments/{0:020d}-{hi:020d}"
+    seg = archive_segment(log, regular, 0, hi)
+    register_log_set(catalog, ORDERS_DATASET, "log-until", regular, seg, 0, hi, _ts(archived_until))
+    return archive_tail(log, catalog, ORDERS_DATASET, f"{run}/segments/tail")
 
 
-def hourly_segments(log: DataFrame, origin: str = WINDOW_START, hours: int = HOURS_IN_WINDOW) -> DataFrame:
-    """Per hourly segment: its end, row count and chained lsn bounds.
+def register_segments(catalog: BackupCatalog, index: DataFrame, dataset: str) -> DataFrame:
+    """Append a LOG set for every indexed segment not yet registered; returns the new rows.
 
-    Changes are bucketed with one partial aggregate; the chaining runs over
-    the ``hours`` summary rows only.
+    A segment counts as registered when the dataset has a LOG set with
+    ``as_of_ts`` equal to its end, so a rerun appends nothing.  New ids
+    continue above the highest id in the catalog, numbered in segment order;
+    the numbering window runs over the index (one row per segment), never
+    over change rows.
     """
-    spark = log.sparkSession
-    per_hour = (log.withColumn("_k", period_index(COMMIT_TS, origin, 3600))
-                .filter((F.col("_k") >= 1) & (F.col("_k") <= hours))
-                .groupBy("_k").agg(F.count(F.lit(1)).alias("change_rows"), F.max(LSN).alias("_max_lsn")))
-    grid = spark.range(1, hours + 1).withColumnRenamed("id", "_k").withColumn("_seg", F.lit(0))
-    seq = (grid.join(per_hour, "_k", "left")
-           .withColumn("change_rows", F.coalesce("change_rows", F.lit(0)).cast("bigint")))
-    upto = Window.partitionBy("_seg").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("_seg").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    return seq.select(
-        period_bound(F.col("_k"), origin, 3600).alias("segment_end"),
-        F.coalesce(F.max("_max_lsn").over(before), F.lit(0)).cast("bigint").alias("from_lsn"),
-        F.coalesce(F.max("_max_lsn").over(upto), F.lit(0)).cast("bigint").alias("to_lsn"),
-        F.col("change_rows"),
-    )
+    existing = (catalog.sets().filter((F.col("dataset") == F.lit(dataset)) & (F.col("kind") == "LOG"))
+                .select(F.col("as_of_ts").alias("segment_end")).distinct())
+    fresh = index.join(existing, "segment_end", "left_anti")
+    base = catalog.next_id()
+    numbered = fresh.withColumn("_n", F.row_number().over(Window.orderBy("segment_end")))
+    rows = numbered.select(
+        (F.lit(base) + F.col("_n") - 1).cast("bigint").alias("backup_id"),
+        F.lit(dataset).alias("dataset"), F.lit("LOG").alias("kind"),
+        F.concat(F.lit("log-"), F.date_format("segment_end", "yyyyMMddHH")).alias("name"),
+        F.col("segment_end").alias("started_at"), F.col("segment_end").alias("finished_at"),
+        F.col("segment_end").alias("as_of_ts"), "from_lsn", "to_lsn", F.lit(False).alias("is_tail"),
+        F.lit(None).cast("bigint").alias("size_bytes"), F.lit(None).cast("bigint").alias("media_id"),
+    ).checkpoint(eager=True)
+    if rows.limit(1).count():
+        catalog.append_sets(rows)
+    return rows.select("backup_id", "dataset", "kind", "as_of_ts", "from_lsn", "to_lsn", "is_tail")
 
 
 def hourly_log_backup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly log segments of the whole window with their lsn bounds."""
+    """Archive the whole feed as hourly LOG segments and register them.
+
+    One job writes all segments (see ``sources.segments``); the index of
+    segment bounds is registered in the catalog and returned.
+    """
     _, feed = load(spark, tables_dir)
-    return hourly_segments(clean_log(feed))
+    run = session.new_run_dir(spark, "hourly_log_backup_run")
+    catalog = orders_catalog(spark, tables_dir, run)
+    index = write_segments(clean_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW)
+    register_segments(catalog, index, ORDERS_DATASET)
+    return index.select("segment_end", "from_lsn", "to_lsn", "change_rows")
+
+
+def backup_catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the feed's hourly segments as LOG sets; returns the appended rows."""
+    _, feed = load(spark, tables_dir)
+    run = session.new_run_dir(spark, "backup_catalog_register")
+    catalog = orders_catalog(spark, tables_dir, run)
+    index = segment_index(clean_log(feed), WINDOW_START, 3600, HOURS_IN_WINDOW)
+    return register_segments(catalog, index, ORDERS_DATASET)
+
+
+def segment_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the hourly segments, then check each against the feed without applying it."""
+    _, feed = load(spark, tables_dir)
+    run = session.new_run_dir(spark, "segment_verify")
+    log = clean_log(feed)
+    path = f"{run}/segments"
+    write_segments(log, path, WINDOW_START, 3600, HOURS_IN_WINDOW)
+    return verify_segments(spark, path, log, WINDOW_START, 3600, HOURS_IN_WINDOW)
+
+
+def capture_write(before: DataFrame, after: DataFrame, keys: list[str], lsn: int, commit_ts) -> DataFrame:
+    """Change rows of one write: I/U with the new row, D with the old one.
+
+    One row per key whose presence or any column differs (null-safe, by
+    value); the commit's number and time are literals.
+    """
+    diff = keyed_diff(before, after, keys)
+    return diff.select(F.lit(lsn).cast("bigint").alias(LSN),
+                       F.lit(commit_ts).cast("timestamp_ntz").alias(COMMIT_TS), "*")
+
+
+def append_changes(changes: DataFrame, log_path: str) -> DataFrame:
+    """Append change rows to a change-log folder; returns the rows as stored."""
+    changes.write.mode("append").parquet(log_path)
+    return changes.sparkSession.read.schema(changes.schema).parquet(log_path)
 
 
 def changelog_validate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,6 +98,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging output)."""
     fs, hpath = _fs_and_path(spark, path)

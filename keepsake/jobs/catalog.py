@@ -346,3 +346,28 @@ def restore_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
               .when(~F.coalesce(F.col("_complete"), F.lit(False)), F.lit("broken_chain"))
               .otherwise(F.lit("ok")))
     return j.select("request_id", status.alias("status"))
+
+
+# -- reference SQL (DuckDB, over the input tables registered as views) ---------------------
+
+LATEST_BACKUPS_SQL = """
+SELECT s.backup_id, s.dataset, s.started_at, s.finished_at, s.kind, s.size_bytes, m.path
+FROM backup_sets s JOIN backup_media m ON s.media_id = m.media_id
+WHERE s.dataset = 'tenant_000000_erp'
+ORDER BY s.finished_at DESC NULLS LAST, s.backup_id DESC LIMIT 10
+"""
+
+LAST_GOOD_BACKUPS_SQL = """
+SELECT dataset,
+       max(finished_at) FILTER (WHERE kind = 'FULL') AS last_full,
+       max(finished_at) FILTER (WHERE kind = 'DIFF') AS last_diff,
+       max(finished_at) FILTER (WHERE kind = 'LOG') AS last_log,
+       count(*) AS good_sets
+FROM backup_sets WHERE finished_at IS NOT NULL GROUP BY dataset
+"""
+
+DATASET_STATUS_SQL = """
+SELECT dataset, state, change_capture,
+       CASE WHEN change_capture THEN 'FULL' ELSE 'SIMPLE' END AS recovery_model
+FROM datasets
+"""

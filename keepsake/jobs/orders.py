@@ -607,3 +607,111 @@ def changed_keys_estimate(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     _, feed = load(spark, tables_dir)
     return (feed.filter(is_valid_op()).groupBy(F.to_date(COMMIT_TS).alias("day"))
             .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("keys_estimate")))
+
+
+# -- reference SQL (DuckDB, over the input tables registered as views) ---------------------
+# Tests run these next to the Spark jobs and compare the results as multisets.
+
+ORDER_COLUMNS = ["order_id", "customer_code", "employee_id", "order_ts", "required_ts", "status",
+                 "ship_city", "ship_to", "tags", "freight", "total", "note"]
+_COLS = ", ".join(ORDER_COLUMNS)
+_VALID = "SELECT DISTINCT * FROM order_changes WHERE _op IN ('I', 'U', 'D')"
+
+
+def _state_sql(cutoff: str | None) -> str:
+    """The orders table as of ``cutoff`` (None: the end of the feed)."""
+    cut = "" if cutoff is None else f"WHERE _commit_ts <= TIMESTAMP '{cutoff}'"
+    return f"""
+    (WITH v AS ({_VALID}),
+     last AS (SELECT * FROM v {cut}
+              QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _lsn DESC) = 1)
+     SELECT {_COLS} FROM order_rows WHERE order_id NOT IN (SELECT order_id FROM last)
+     UNION ALL
+     SELECT {_COLS} FROM last WHERE _op <> 'D')"""
+
+
+ORDERS_AT_CUTOFF_SQL = f"SELECT * FROM {_state_sql('2025-03-21 12:00:00')} s"
+
+ORDERS_DIFFERENTIAL_SQL = f"""
+WITH cur AS (SELECT * FROM {_state_sql('2025-03-15 00:00:00')} s)
+SELECT CASE WHEN c.order_id IS NULL THEN 'D' WHEN b.order_id IS NULL THEN 'I' ELSE 'U' END AS _op,
+       {", ".join(f"CASE WHEN c.order_id IS NULL THEN b.{x} ELSE c.{x} END AS {x}" for x in ORDER_COLUMNS)}
+FROM order_rows b FULL OUTER JOIN cur c ON b.order_id = c.order_id
+WHERE b.order_id IS NULL OR c.order_id IS NULL
+   OR {" OR ".join(f"b.{x} IS DISTINCT FROM c.{x}" for x in ORDER_COLUMNS[1:])}
+"""
+
+ORDERS_DELETED_SINCE_SQL = f"""
+SELECT * FROM {_state_sql('2025-03-21 12:00:00')} t
+WHERE order_id NOT IN (SELECT order_id FROM {_state_sql(None)} n)
+"""
+
+ORDERS_FINAL_STATE_SQL = f"SELECT * FROM {_state_sql(None)} s"
+
+ARCHIVED_INTERVAL_SQL = f"""
+SELECT _lsn, _commit_ts, _op, {_COLS} FROM ({_VALID}) v
+WHERE _commit_ts > TIMESTAMP '2025-03-10 00:00:00' AND _commit_ts <= TIMESTAMP '2025-03-11 00:00:00'
+"""
+
+ALL_VALID_CHANGES_SQL = f"SELECT _lsn, _commit_ts, _op, {_COLS} FROM ({_VALID}) v"
+
+DISTINCT_FEED_ROWS_SQL = "SELECT DISTINCT * FROM order_changes"
+
+NET_CHANGES_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALID}) x
+           WHERE _commit_ts > TIMESTAMP '2025-03-10 00:00:00' AND _commit_ts <= TIMESTAMP '2025-03-20 00:00:00')
+SELECT _lsn, _commit_ts, _op, {_COLS}, count(*) OVER (PARTITION BY order_id) AS changes FROM v
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _lsn DESC) = 1
+"""
+
+MOST_CHANGED_ORDERS_SQL = f"""
+SELECT order_id, count(*) AS changes, min(_commit_ts) AS first_change, max(_commit_ts) AS last_change
+FROM ({_VALID}) v GROUP BY order_id ORDER BY changes DESC, order_id LIMIT 10
+"""
+
+LARGEST_COMMITS_SQL = f"""
+SELECT _lsn, min(_commit_ts) AS _commit_ts, count(*) AS rows,
+       count(*) FILTER (WHERE _op = 'I') AS inserts, count(*) FILTER (WHERE _op = 'U') AS updates,
+       count(*) FILTER (WHERE _op = 'D') AS deletes
+FROM ({_VALID}) v GROUP BY _lsn ORDER BY rows DESC, _lsn LIMIT 5
+"""
+
+_HOUR_OF = ("CAST(ceil((epoch_us(_commit_ts) - epoch_us(TIMESTAMP '2025-03-01 00:00:00')) / 3600000000.0) "
+            "AS BIGINT)")
+
+COMMITS_PER_HOUR_SQL = f"""
+WITH v AS (SELECT *, {_HOUR_OF} AS k FROM ({_VALID}) x),
+hours AS (SELECT range AS k FROM range(1, 721))
+SELECT TIMESTAMP '2025-03-01 00:00:00' + to_hours(h.k) AS hour_end,
+       count(DISTINCT v._lsn) AS commits,
+       count(v._op) FILTER (WHERE v._op = 'I') AS inserts,
+       count(v._op) FILTER (WHERE v._op = 'U') AS updates,
+       count(v._op) FILTER (WHERE v._op = 'D') AS deletes,
+       count(DISTINCT v.order_id) AS distinct_keys
+FROM hours h LEFT JOIN v ON v.k = h.k GROUP BY h.k
+"""
+
+HOURLY_SEGMENT_BOUNDS_SQL = f"""
+WITH v AS (SELECT *, {_HOUR_OF} AS k FROM ({_VALID}) x),
+per AS (SELECT k, count(*) AS n, max(_lsn) AS hi FROM v GROUP BY k),
+hours AS (SELECT range AS k FROM range(1, 721)),
+chain AS (SELECT h.k, coalesce(p.n, 0) AS change_rows,
+                 coalesce(max(p.hi) OVER (ORDER BY h.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS to_lsn
+          FROM hours h LEFT JOIN per p ON p.k = h.k)
+SELECT TIMESTAMP '2025-03-01 00:00:00' + to_hours(k) AS segment_end,
+       coalesce(lag(to_lsn) OVER (ORDER BY k), 0) AS from_lsn, to_lsn, change_rows
+FROM chain
+"""
+
+CHANGES_PER_TEN_MINUTES_SQL = f"""
+SELECT time_bucket(INTERVAL 10 MINUTE, _commit_ts, TIMESTAMP '2025-03-01 00:00:00') AS window_start,
+       _op, count(*) AS changes
+FROM ({_VALID}) v GROUP BY ALL
+"""
+
+LATE_CHANGES_PER_HOUR_SQL = f"""
+WITH v AS (SELECT *, TIMESTAMP '2025-03-01 00:00:00' + to_hours({_HOUR_OF}) AS hour_end FROM ({_VALID}) x)
+SELECT hour_end, count(*) AS changes,
+       count(*) FILTER (WHERE _received_at > hour_end + INTERVAL 1 HOUR) AS late_changes
+FROM v GROUP BY hour_end
+"""

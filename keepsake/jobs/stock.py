@@ -45,3 +45,10 @@ def differential_keyless(base: DataFrame, current: DataFrame) -> DataFrame:
 def restore_keyless(base: DataFrame, diff: DataFrame) -> DataFrame:
     """Base with each row's copy count changed by ``_delta``; refuses negative counts."""
     return apply_keyless_diff(base, diff, check=True)
+
+
+# Reference SQL (DuckDB): repeated whole rows of the ledger, NULLs grouped together.
+REPEATED_MOVES_SQL = """
+SELECT product_id, warehouse, qty, unit_cost, moved_at, ref, count(*) AS copies
+FROM stock_moves GROUP BY ALL HAVING count(*) > 1
+"""

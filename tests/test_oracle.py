@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff_summary, duck_connection, duck_rows, spark_rows
-from keepsake.jobs import catalog, orders, stock, streams
+from keepsake.jobs import catalog, drills, orders, stock, streams
 
 CASES = {
     "restore_point_in_time": (orders.restore_point_in_time, orders.ORDERS_AT_CUTOFF_SQL),
@@ -25,6 +25,7 @@ CASES = {
     "late_change_stream": (streams.late_change_stream, orders.LATE_CHANGES_PER_HOUR_SQL),
     "replica_apply_stream": (streams.replica_apply_stream, orders.ORDERS_FINAL_STATE_SQL),
     "catalog_status_stream": (streams.catalog_status_stream, catalog.LAST_GOOD_BACKUPS_SQL),
+    "disaster_recovery_drill": (drills.disaster_recovery_drill, drills.DRILL_RESULT_SQL),
 }
 
 

@@ -70,9 +70,9 @@ def take_full_backup(spark: SparkSession, tables: dict[str, DataFrame], catalog:
                      media_id: int | None = None, clock=None) -> tuple[DataFrame, int]:
     """Copy ``tables`` to ``dest``, then register one FULL set (and its media).
 
-    Returns the manifest and the new ``backup_id``.
+    Returns the manifest and the new ``backup_id``.  A backup only reads the
+    dataset, so it runs whatever the dataset's state.
     """
-    catalog.require_writable(dataset)
     started = _clock(clock)
     manifest = write_snapshot(spark, tables, dest, {n: KEYS.get(n, []) for n in tables})
     size = int(manifest.agg(F.sum("size_bytes")).first()[0] or 0)
@@ -216,7 +216,6 @@ def replace_backup(spark: SparkSession, tables: dict[str, DataFrame], catalog: B
     if record is None:
         if registered:
             raise RuntimeError(f"{run_id} is registered but its copy record is missing")
-        catalog.require_writable(dataset)
         folder = f"{run_root}/{uuid.uuid4().hex}"
         manifest = write_snapshot(spark, tables, folder, {n: KEYS.get(n, []) for n in tables})
         on_media = F.col("media_id") == F.lit(media_id)

@@ -31,7 +31,9 @@ from keepsake.operators.state import (
 from keepsake import session
 from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
 from keepsake.sources.segments import segment_index, verify_segments, write_segments
-from keepsake.sources.tables import read_table
+from keepsake.sources.differentials import check_base, read_differential, write_differential
+from keepsake.sources.snapshots import publish_tables
+from keepsake.sources.tables import read_table, read_version, write_version
 
 KEY = ["order_id"]
 WINDOW_START = "2025-03-01 00:00:00"   # the snapshot moment and start of the capture window
@@ -63,29 +65,65 @@ def orders_state(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame
 
 def restore_point_in_time(spark: SparkSession, tables_dir: str,
                           cutoff: str = "2025-03-21 12:00:00") -> DataFrame:
-    """The orders table as it stood at ``cutoff`` (inclusive).
+    """Rebuild the orders table as it stood at ``cutoff`` (inclusive) and publish it.
 
-    Refuses a cut-off before the snapshot or after the end of the log.
+    Refuses a cut-off before the snapshot or after the end of the log.  The
+    base restore and the replay form one lazy plan; the result is written
+    once, as a new version of the target table, and the dataset is set
+    ONLINE.  Returns the published table.
     """
     base, feed = load(spark, tables_dir)
     log = replay_log(feed)
     check_cutoff(log, cutoff, WINDOW_START)
-    return state_at(base, log, KEY, cutoff)
+    run = session.new_run_dir(spark, "restore_point_in_time")
+    catalog = orders_catalog(spark, tables_dir, run)
+    restored = publish_tables(spark, {"order_rows": state_at(base, log, KEY, cutoff)},
+                              {"order_rows": f"{run}/restored/order_rows"})
+    catalog.set_state(ORDERS_DATASET, ONLINE)
+    return restored["order_rows"]
 
 
 def snapshot_differential(spark: SparkSession, tables_dir: str,
                           cutoff: str = "2025-03-15 00:00:00") -> DataFrame:
-    """Net changed order rows between the snapshot and the state at ``cutoff``."""
+    """Net changed order rows between the snapshot and the state at ``cutoff``.
+
+    The differential is written with the identity of its base and registered
+    as a DIFF set whose ``from_lsn`` is the snapshot's position; the rows
+    read back are returned.
+    """
     base, feed = load(spark, tables_dir)
-    current = state_at(base, replay_log(feed), KEY, cutoff)
-    return keyed_diff(base, current, KEY)
+    log = replay_log(feed)
+    current = state_at(base, log, KEY, cutoff)
+    run = session.new_run_dir(spark, "snapshot_differential")
+    catalog = orders_catalog(spark, tables_dir, run)
+    to_lsn = lsn_at(log, cutoff)
+    path = f"{run}/media/diff"
+    diff = write_differential(base, keyed_diff(base, current, KEY), path, from_lsn=0, to_lsn=to_lsn)
+    stamp = _ts(cutoff)
+    media_id = catalog.add_media("diff", path)
+    catalog.append_sets(catalog.new_set_row(catalog.next_id(), ORDERS_DATASET, "DIFF", "diff", stamp, stamp,
+                                            stamp, 0, to_lsn, session.total_size(spark, path), media_id))
+    return diff
 
 
 def restore_differential(spark: SparkSession, tables_dir: str,
                          cutoff: str = "2025-03-15 00:00:00") -> DataFrame:
-    """Rebuild the table at ``cutoff`` from the snapshot and its differential."""
+    """Rebuild the table at ``cutoff`` from the snapshot and its stored differential.
+
+    The differential is taken and stored first; applying it checks that the
+    base is the one it was taken against.
+    """
     base, feed = load(spark, tables_dir)
+    run = session.new_run_dir(spark, "restore_differential")
     diff = keyed_diff(base, state_at(base, replay_log(feed), KEY, cutoff), KEY)
+    write_differential(base, diff, f"{run}/media/diff")
+    return apply_stored_differential(spark, base, f"{run}/media/diff")
+
+
+def apply_stored_differential(spark: SparkSession, base: DataFrame, path: str) -> DataFrame:
+    """Apply a stored keyed differential to ``base``; refuses any other base."""
+    diff, recorded = read_differential(spark, path)
+    check_base(base, recorded)
     return apply_keyed_diff(base, diff, KEY)
 
 
@@ -118,12 +156,40 @@ def undo_to_point_diff(spark: SparkSession, tables_dir: str,
 def segment_apply_upsert(spark: SparkSession, tables_dir: str,
                          target_at: str = "2025-03-10 00:00:00",
                          segment_to: str = "2025-03-11 00:00:00") -> DataFrame:
-    """Merge the log segment ``(target_at, segment_to]`` into the table restored at ``target_at``."""
+    """Merge the archived segment ``(target_at, segment_to]`` into the table restored at ``target_at``.
+
+    The target is published with the lsn it holds; the segment is archived
+    with its bounds; the merge is refused unless the segment starts at the
+    table's lsn, and the merged table is written as the next version.
+    """
     base, feed = load(spark, tables_dir)
-    log = replay_log(feed)
-    target = state_at(base, log, KEY, target_at)
-    segment = log.filter(in_interval(target_at, segment_to))
-    return apply_latest(target, latest_changes(segment, KEY), KEY)
+    log = clean_log(feed)
+    run = session.new_run_dir(spark, "segment_apply_upsert")
+    table_lsn = lsn_at(log, target_at)
+    target_dir = f"{run}/restored/order_rows"
+    write_version(spark, state_at(base, log, KEY, target_at), target_dir)
+    seg_to = lsn_at(log, segment_to)
+    segment = archive_segment(log, f"{run}/segments/{table_lsn:020d}-{seg_to:020d}", table_lsn, seg_to)
+    return merge_segment(spark, target_dir, table_lsn, segment, table_lsn)
+
+
+class SegmentMismatch(ValueError):
+    """A log segment does not start where the table's changes end."""
+
+
+def merge_segment(spark: SparkSession, table_dir: str, table_lsn: int, segment: DataFrame,
+                  segment_from_lsn: int) -> DataFrame:
+    """Upsert and delete by key from one segment; publishes the next version of the table.
+
+    Merging is idempotent: each key takes its segment change with the highest
+    ``_lsn``, so merging the same segment again gives the same table.
+    """
+    if segment_from_lsn != table_lsn:
+        raise SegmentMismatch(f"segment starts at lsn {segment_from_lsn}, the table is at {table_lsn}")
+    current = read_version(spark, table_dir)
+    merged = apply_latest(current, latest_changes(segment, KEY), KEY)
+    version = write_version(spark, merged, table_dir)
+    return read_version(spark, table_dir, version, schema=current.schema)
 
 
 def commit_revert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,12 +416,17 @@ def append_changes(changes: DataFrame, log_path: str) -> DataFrame:
 
 
 def changelog_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of the raw feed: invalid ``_op`` rows and redelivered copies.
-
-    Copies are counted with one partial aggregate per change; each extra copy
-    gives one row, produced in the task that owns the change.
+    """Split the raw feed into the clean log and a quarantine with reasons.
+
+    Rows with an invalid ``_op`` are quarantined as ``invalid_op``; among the
+    rest each extra copy of a change is ``redelivered``.  Copies are counted
+    with one partial aggregate per change, and each extra copy gives one row
+    in the task that owns the change.  The clean log and the quarantine are
+    both written; valid plus quarantined rows equal the input.  Returns the
+    quarantine as written.
     """
     _, feed = load(spark, tables_dir)
+    run = session.new_run_dir(spark, "changelog_validate")
     invalid = (feed.filter(~is_valid_op())
                .select(LSN, *KEY, OP, RECEIVED_AT, F.lit("invalid_op").alias("reason")))
     copies = (feed.filter(is_valid_op()).groupBy(LSN, *KEY)
@@ -364,7 +435,10 @@ def changelog_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select(LSN, *KEY, OP, RECEIVED_AT,
                       F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("_n"))).alias("_copy"))
               .select(LSN, *KEY, OP, RECEIVED_AT, F.lit("redelivered").alias("reason")))
-    return invalid.unionByName(copies)
+    quarantine = invalid.unionByName(copies)
+    valid_changes(feed, KEY).sortWithinPartitions(LSN).write.parquet(f"{run}/clean_log")
+    quarantine.write.parquet(f"{run}/quarantine")
+    return spark.read.schema(quarantine.schema).parquet(f"{run}/quarantine")
 
 
 def changelog_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,19 +9,24 @@ them the way the declared table would.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from keepsake import session
 from keepsake.functions.clock import current_time
 from keepsake.operators.tables import (
-    column_default, create_if_absent, delete_where, identity_assign,
+    check_before_write, column_default, create_if_absent, identity_assign,
     length_violations, primary_key_violations,
 )
-from keepsake.sources.tables import read_table
+from keepsake.sources.catalog import ONLINE, BackupCatalog
+from keepsake.sources.live import LiveTable
+from keepsake.sources.tables import read_table, read_version, write_version
 
 TABLE = "vital_records"
+DATASET = "recovery_db"
 SCHEMA = StructType([
     StructField("id", LongType()),
     StructField("data", StringType()),
@@ -42,27 +47,62 @@ def table_create_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return create_if_absent(spark, f"{tables_dir.rstrip('/')}/{TABLE}.parquet", SCHEMA)
 
 
-def insert_rows(table: DataFrame, data_values: list[str | None], clock) -> DataFrame:
-    """Append rows that give only ``data``: numbered, stamped and batched.
+def recovery_table(spark: SparkSession, tables_dir: str, run_dir: str) -> LiveTable:
+    """The recovery table as a live table of a private workspace, capture on."""
+    catalog = BackupCatalog.create(spark, f"{run_dir}/catalog")
+    catalog.set_state(DATASET, ONLINE, change_capture=True)
+    return LiveTable(spark, f"{run_dir}/{TABLE}", DATASET, catalog).create(records(spark, tables_dir))
 
-    Ids continue after the table's last identity, in the given order;
-    ``created_at`` is the clock and ``batch_id`` the next batch number.
+
+def _identity_path(live: LiveTable) -> str:
+    return f"{live.root}/identity.json"
+
+
+def last_identity(live: LiveTable) -> int:
+    """The stored last identity, or the highest id if none was stored yet."""
+    if session.path_exists(live.spark, _identity_path(live)):
+        return int(json.loads(session.read_text(live.spark, _identity_path(live)))["last"])
+    top = live.current().agg(F.max("id")).first()[0]
+    return int(top or 0)
+
+
+def insert_rows(live: LiveTable, data_values: list[str | None], clock) -> DataFrame:
+    """Append rows that give only ``data``: numbered, stamped, batched, checked, captured.
+
+    Ids continue after the stored last identity (so ids of deleted rows are
+    never reused), in the given order; ``created_at`` is the clock and
+    ``batch_id`` the next batch number.  The new rows are checked against
+    the declared key and length before anything is written; the insert is
+    one commit: ``I`` change rows first, then the next table version, then
+    the new last identity.
     """
-    spark = table.sparkSession
-    stats = table.agg(F.max("id").alias("last"), F.max("batch_id").alias("batch")).first()
+    spark = live.spark
+    live.catalog.require_writable(live.dataset)
+    table = live.current()
+    last = last_identity(live)
+    batch = table.agg(F.max("batch_id")).first()[0]
     new = spark.createDataFrame([(i, v) for i, v in enumerate(data_values)], "_ord long, data string")
-    numbered = identity_assign(new, "id", [F.col("_ord")], seed=1, step=1, last=stats["last"] or 0)
+    numbered = identity_assign(new, "id", [F.col("_ord")], seed=1, step=1, last=last)
     filled = column_default(numbered.drop("_ord"), {
         "created_at": current_time(clock),
-        "batch_id": F.lit((stats["batch"] or 0) + 1),
-    }, SCHEMA)
-    return table.unionByName(filled)
+        "batch_id": F.lit((batch or 0) + 1),
+    }, SCHEMA).checkpoint(eager=True)
+    check_before_write(filled, KEY, {"data": DATA_MAX_CHARS})
+    lsn = live.next_lsn()
+    if live.capture:
+        live._append_log(filled.select(F.lit(lsn).cast("bigint").alias("_lsn"),
+                                       current_time(clock).alias("_commit_ts"), F.lit("I").alias("_op"),
+                                       *SCHEMA.fieldNames()), lsn)
+    out = live.publish(table.unionByName(filled))
+    session.write_text(spark, _identity_path(live), json.dumps({"last": last + len(data_values)}), overwrite=True)
+    return out
 
 
 def table_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table after inserting three rows that give only their data."""
     values = ["deneme 1", "deneme 2", "Deneme kaydı ğ"]
-    return insert_rows(records(spark, tables_dir), values, dt.datetime.fromisoformat(LOAD_CLOCK))
+    live = recovery_table(spark, tables_dir, session.new_run_dir(spark, "table_insert"))
+    return insert_rows(live, values, dt.datetime.fromisoformat(LOAD_CLOCK))
 
 
 def identity_assign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +136,14 @@ def string_length_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_delete_where(spark: SparkSession, tables_dir: str,
                        before: str = "2025-03-05 00:00:00") -> DataFrame:
-    """The rows a ``created_at < before`` delete removes (NULL created_at is kept)."""
-    _, deleted = delete_where(records(spark, tables_dir),
-                              F.col("created_at") < F.lit(before).cast("timestamp_ntz"))
-    return deleted
+    """Delete the rows with ``created_at < before`` (NULL created_at is kept); returns them.
+
+    The kept rows become the next table version and the deleted ones are
+    captured as ``D`` change rows; refused while the dataset is restoring.
+    """
+    live = recovery_table(spark, tables_dir, session.new_run_dir(spark, "table_delete_where"))
+    return live.delete_where(F.col("created_at") < F.lit(before).cast("timestamp_ntz"),
+                             dt.datetime.fromisoformat(LOAD_CLOCK))
 
 
 def split_load(raw: DataFrame, clock) -> tuple[DataFrame, DataFrame]:
@@ -119,9 +163,17 @@ def split_load(raw: DataFrame, clock) -> tuple[DataFrame, DataFrame]:
 
 
 def recovery_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows accepted into the declared table; NULL created_at becomes the load clock."""
-    accepted, _ = split_load(records(spark, tables_dir), dt.datetime.fromisoformat(LOAD_CLOCK))
-    return accepted
+    """Load the raw rows into the declared table; rejects go to a quarantine with a reason.
+
+    Accepted rows are written as the table (NULL created_at becomes the load
+    clock) and rejected ones to the quarantine; together they are the input.
+    Returns the table as written.
+    """
+    run = session.new_run_dir(spark, "recovery_table_load")
+    accepted, rejected = split_load(records(spark, tables_dir), dt.datetime.fromisoformat(LOAD_CLOCK))
+    rejected.write.parquet(f"{run}/quarantine")
+    version = write_version(spark, accepted, f"{run}/{TABLE}")
+    return read_version(spark, f"{run}/{TABLE}", version, schema=accepted.schema)
 
 
 def current_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:

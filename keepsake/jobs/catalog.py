@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsake import session
 from keepsake.operators.sequence import ordered_scan
 from keepsake.plans.chain import plan_chains, successful
 from keepsake.plans.ranges import choose_bin_width, overlapping_intervals
@@ -225,8 +226,12 @@ def backup_retention_plan(spark: SparkSession, tables_dir: str, window_days: int
         "dataset", F.coalesce("_a1", "_a2").alias("_anchor_start"))
     failed = F.col("finished_at").isNull()
     keep = ~failed & (F.col("_anchor_start").isNull() | (F.col("started_at") >= F.col("_anchor_start")))
-    return (sets.join(anchors, "dataset", "left")
+    plan = (sets.join(anchors, "dataset", "left")
             .select("backup_id", "dataset", F.when(keep, F.lit("keep")).otherwise(F.lit("delete")).alias("action")))
+    # The plan is written for an operator to act on; nothing is deleted here.
+    path = session.new_run_dir(spark, "backup_retention_plan") + "/plan"
+    plan.write.parquet(path)
+    return spark.read.schema(plan.schema).parquet(path)
 
 
 def capture_setting_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,9 +312,34 @@ def _request_targets(spark, tables_dir):
 
 
 def restore_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The restore chain of every queued request."""
-    chains = plan_chains(_sets(spark, tables_dir), _request_targets(spark, tables_dir))
-    return chains.select(F.col("target_id").alias("request_id"), "step", "backup_id", "kind", "complete")
+    """Plan the restore chain of every queued request; rejected requests are written with a reason.
+
+    A request is rejected when the catalog cannot serve it (see
+    ``restore_coverage_check``) or when its target -- the named one, or the
+    dataset itself for a restore in place -- already exists and the request
+    does not ask to replace it.  The chains of all requests with a FULL by
+    their stop time are returned and written next to the rejections.
+    """
+    sets = _sets(spark, tables_dir)
+    chains = plan_chains(sets, _request_targets(spark, tables_dir)).checkpoint(eager=True)
+    run = session.new_run_dir(spark, "restore_request_batch")
+    request_rejections(spark, tables_dir, sets, chains).write.parquet(f"{run}/rejected")
+    out = chains.select(F.col("target_id").alias("request_id"), "step", "backup_id", "kind", "complete")
+    out.write.parquet(f"{run}/chains")
+    return spark.read.schema(out.schema).parquet(f"{run}/chains")
+
+
+def request_rejections(spark: SparkSession, tables_dir: str, sets: DataFrame, chains: DataFrame) -> DataFrame:
+    """``request_id, reason`` for every request that must not be run as asked."""
+    coverage = _coverage(spark, tables_dir, sets, chains).filter(F.col("status") != "ok")
+    req = read_table(spark, tables_dir, "restore_requests")
+    registry = read_table(spark, tables_dir, "datasets").select(F.col("dataset").alias("_target"),
+                                                                 F.lit(True).alias("_exists"))
+    target = F.coalesce(F.col("target_name"), F.col("dataset"))
+    clash = (req.withColumn("_target", target).join(registry, "_target", "left")
+             .filter(F.col("_exists") & ~F.col("replace_existing"))
+             .select("request_id", F.lit("target_exists").alias("reason")))
+    return coverage.select("request_id", F.col("status").alias("reason")).unionByName(clash)
 
 
 def restore_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,12 +361,15 @@ def restore_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restore_coverage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the catalog can serve each restore request, and if not, why."""
     sets = _sets(spark, tables_dir)
+    return _coverage(spark, tables_dir, sets, plan_chains(sets, _request_targets(spark, tables_dir)))
+
+
+def _coverage(spark: SparkSession, tables_dir: str, sets: DataFrame, chains: DataFrame) -> DataFrame:
     ok = successful(sets)
     req = read_table(spark, tables_dir, "restore_requests")
     known = sets.select("dataset").distinct().withColumn("_known", F.lit(True))
     first_full = ok.filter(F.col("kind") == "FULL").groupBy("dataset").agg(F.min("as_of_ts").alias("_first_full"))
     last_any = ok.groupBy("dataset").agg(F.max("as_of_ts").alias("_last"))
-    chains = plan_chains(sets, _request_targets(spark, tables_dir))
     done = chains.groupBy(F.col("target_id").alias("request_id")).agg(F.bool_and("complete").alias("_complete"))
     j = (req.join(known, "dataset", "left").join(first_full, "dataset", "left")
          .join(last_any, "dataset", "left").join(done, "request_id", "left"))

@@ -489,23 +489,48 @@ def changelog_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("problem").isNotNull()).select(LSN, *KEY, OP, "problem"))
 
 
-def changelog_commit_check(spark: SparkSession, tables_dir: str,
-                           snapshot_ts: str = WINDOW_START) -> DataFrame:
-    """Commits that break the feed's rules, one row per commit and rule."""
-    _, feed = load(spark, tables_dir)
+def commit_rule_violations(feed: DataFrame, snapshot_ts=WINDOW_START) -> DataFrame:
+    """Commits that break the feed's rules, one row per commit and rule.
+
+    One aggregate row per commit (``_lsn``), then an ordered scan over the
+    commits for the running maximum of earlier commit times; nothing runs
+    per change row beyond the aggregate.
+    """
     rows = feed.dropDuplicates()
     per_commit = rows.groupBy(LSN).agg(
         F.min(COMMIT_TS).alias("_min_ts"), F.max(COMMIT_TS).alias("_max_ts"),
         F.count(F.lit(1)).alias("_rows"), F.count_distinct(*KEY).alias("_keys"))
-    one = F.lit(0)
-    seq = ordered_scan(per_commit.withColumn("_all", one), ["_all"], [LSN], max_before=["_max_ts"])
+    seq = ordered_scan(per_commit.withColumn("_all", F.lit(0)), ["_all"], [LSN], max_before=["_max_ts"])
     rules = F.array(
         F.when(F.col("_min_ts") != F.col("_max_ts"), F.lit("commit_ts_varies")),
         F.when(F.col("_min_ts") < F.col("max_before__max_ts"), F.lit("commit_ts_falls")),
         F.when(F.col("_keys") < F.col("_rows"), F.lit("key_repeated")),
         F.when(F.col("_min_ts") < F.lit(snapshot_ts).cast("timestamp_ntz"), F.lit("before_snapshot")),
     )
-    return (seq.select(LSN, F.explode(F.array_compact(rules)).alias("rule")))
+    return seq.select(LSN, F.explode(F.array_compact(rules)).alias("rule"))
+
+
+def changelog_commit_check(spark: SparkSession, tables_dir: str,
+                           snapshot_ts: str = WINDOW_START) -> DataFrame:
+    """Commits of the raw feed that break the commit rules."""
+    _, feed = load(spark, tables_dir)
+    return commit_rule_violations(feed, snapshot_ts)
+
+
+class FeedRuleViolation(ValueError):
+    """The change feed breaks a commit rule and must not be loaded."""
+
+
+def load_feed(feed: DataFrame, dest: str, snapshot_ts=WINDOW_START) -> DataFrame:
+    """Load a raw feed as the clean change log, failing if any commit rule breaks.
+
+    The check runs first and nothing is written when it finds a violation.
+    """
+    bad = commit_rule_violations(feed, snapshot_ts).limit(1).collect()
+    if bad:
+        raise FeedRuleViolation(f"commit {bad[0][LSN]} breaks rule {bad[0]['rule']}")
+    clean_log(feed).sortWithinPartitions(LSN).write.mode("errorifexists").parquet(dest)
+    return feed.sparkSession.read.parquet(dest)
 
 
 def schema_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:

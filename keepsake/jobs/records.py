@@ -51,7 +51,16 @@ def recovery_table(spark: SparkSession, tables_dir: str, run_dir: str) -> LiveTa
     """The recovery table as a live table of a private workspace, capture on."""
     catalog = BackupCatalog.create(spark, f"{run_dir}/catalog")
     catalog.set_state(DATASET, ONLINE, change_capture=True)
-    return LiveTable(spark, f"{run_dir}/{TABLE}", DATASET, catalog).create(records(spark, tables_dir))
+    return open_identity_table(LiveTable(spark, f"{run_dir}/{TABLE}", DATASET, catalog), records(spark, tables_dir))
+
+
+def open_identity_table(live: LiveTable, rows: DataFrame) -> LiveTable:
+    """Create the table from ``rows`` if absent and record its last identity once."""
+    live.create(rows)
+    if not session.path_exists(live.spark, _identity_path(live)):
+        top = live.current().agg(F.max("id")).first()[0]
+        session.write_text(live.spark, _identity_path(live), json.dumps({"last": int(top or 0)}))
+    return live
 
 
 def _identity_path(live: LiveTable) -> str:

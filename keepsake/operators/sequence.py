@@ -16,6 +16,10 @@ stalls the job.  This operator instead:
    partitions, not of rows -- and broadcasts the carry-in of each partition;
 4. finishes each partition with vectorised pandas code in ``mapInPandas``.
 
+Both pandas passes stream the partition's Arrow batches: a batch is treated
+like a small partition whose carry-in is the state after the previous batch,
+so a task holds about two batches in memory whatever the partition size.
+
 Supported outputs per row, all within its key and in ``order``:
 ``prev_<c>`` / ``next_<c>`` (neighbouring row's value), ``max_before_<c>``
 (maximum over strictly earlier rows) and ``last_<c>`` (latest non-NULL value
@@ -86,55 +90,36 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], *,
     summary_cols = sorted(set(prev + nxt + maxb + last))
 
     def summarise(batches):
-        frames = [b for b in batches]
-        frame = pd.concat(frames) if frames else pd.DataFrame()
-        if not len(frame):
+        acc, pid = None, None
+        for b in batches:
+            if not len(b):
+                continue
+            pid = int(b[_PID].iloc[0])
+            part = _chunk_summary(b, keys, summary_cols, maxb, last)
+            acc = part if acc is None else _combine(acc, part, summary_cols, maxb, last)
+        if acc is None:
             return
-        pid = int(frame[_PID].iloc[0])
-        kt = _key_tuple(frame, keys)
-        first_key, last_key = kt[0], kt[-1]
-        tail = frame[[k == last_key for k in kt]]
-        row = {"pid": pid, "first_key": repr(first_key), "last_key": repr(last_key),
-               "single": first_key == last_key}
-        payload = {}
-        for c in summary_cols:
-            payload[f"first_{c}"] = _none_if_na(frame[c].iloc[0])
-            payload[f"last_{c}"] = _none_if_na(frame[c].iloc[-1])
-            nonnull = tail[c].dropna()
-            payload[f"tailmax_{c}"] = _none_if_na(nonnull.max()) if c in maxb and len(nonnull) else None
-            payload[f"taillast_{c}"] = _none_if_na(nonnull.iloc[-1]) if c in last and len(nonnull) else None
-        row["payload"] = base64.b64encode(pickle.dumps(payload)).decode("ascii")
-        yield pd.DataFrame([row])
+        payload = base64.b64encode(pickle.dumps(acc["pay"])).decode("ascii")
+        yield pd.DataFrame([{"pid": pid, "first_key": acc["first_key"], "last_key": acc["last_key"],
+                             "single": acc["single"], "payload": payload}])
 
     sschema = "pid int, first_key string, last_key string, single boolean, payload string"
     summaries = sorted(
         pinned.select(*keys, *summary_cols, _PID).mapInPandas(summarise, sschema).collect(),
         key=lambda r: r["pid"])
 
-    def load(p):
-        return pickle.loads(base64.b64decode(p))
-
     carry_in: dict[int, dict] = {}
     next_first: dict[int, dict] = {}
     running = None  # carry-out of the previous non-empty partition
-    parsed = [(r["pid"], r["first_key"], r["last_key"], r["single"], load(r["payload"])) for r in summaries]
-    for pid, first_key, last_key, single, pay in parsed:
+    parsed = [{"pid": r["pid"], "first_key": r["first_key"], "last_key": r["last_key"], "single": r["single"],
+               "pay": pickle.loads(base64.b64decode(r["payload"]))} for r in summaries]
+    for summ in parsed:
         if running is not None:
-            carry_in[pid] = running
-        out = {"key": last_key}
-        for c in summary_cols:
-            out[f"last_{c}"] = pay[f"last_{c}"]
-        same = running is not None and single and running["key"] == last_key
-        for c in maxb:
-            out[f"max_{c}"] = _max(pay[f"tailmax_{c}"], running.get(f"max_{c}") if same else None)
-        for c in last:
-            own = pay[f"taillast_{c}"]
-            out[f"fill_{c}"] = own if own is not None else (running.get(f"fill_{c}") if same else None)
-        running = out
-    for i, (pid, *_rest) in enumerate(parsed):
-        if i + 1 < len(parsed):
-            npid, nfirst, _, _, npay = parsed[i + 1]
-            next_first[pid] = {"key": nfirst, **{c: npay[f"first_{c}"] for c in nxt}}
+            carry_in[summ["pid"]] = running
+        running = _carry_out(running, summ, summary_cols, maxb, last)
+    for cur, nxt_summ in zip(parsed, parsed[1:]):
+        next_first[cur["pid"]] = {"key": nxt_summ["first_key"],
+                                  **{c: nxt_summ["pay"][f"first_{c}"] for c in nxt}}
 
     carry_b = df.sparkSession.sparkContext.broadcast((carry_in, next_first))
 
@@ -146,45 +131,108 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], *,
              + [StructField(f"last_{c}", types[c]) for c in last])
     out_schema = StructType(out_fields + extra)
     out_names = [f.name for f in out_fields]
+    spec = (keys, out_names, prev, nxt, maxb, last, summary_cols)
 
     def finish(batches):
-        frames = [b for b in batches]
-        frame = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-        if not len(frame):
-            return
-        pid = int(frame[_PID].iloc[0])
-        cin, nf = carry_b.value[0].get(pid), carry_b.value[1].get(pid)
-        kt = _key_tuple(frame, keys)
-        gid = pd.Series(pd.factorize(pd.Series([repr(k) for k in kt]))[0], index=frame.index)
-        first_key, last_key = repr(kt[0]), repr(kt[-1])
-        in_first = gid == gid.iloc[0]
-        head_carry = cin if (cin is not None and cin["key"] == first_key) else None
-        g = frame.groupby(gid, sort=False)
-        res = frame[out_names].copy()
-        for c in prev:
-            col = g[c].shift(1).astype(object)
-            if head_carry is not None:
-                col.iloc[0] = head_carry[f"last_{c}"]
-            res[f"prev_{c}"] = col.where(pd.notna(col), None)
-        for c in nxt:
-            col = g[c].shift(-1).astype(object)
-            if nf is not None and nf["key"] == last_key:
-                col.iloc[-1] = nf[c]
-            res[f"next_{c}"] = col.where(pd.notna(col), None)
-        for c in maxb:
-            cm = g[c].cummax().groupby(gid, sort=False).ffill()
-            before = cm.groupby(gid, sort=False).shift(1).astype(object)
-            if head_carry is not None and head_carry.get(f"max_{c}") is not None:
-                hc = head_carry[f"max_{c}"]
-                vals = before[in_first].map(lambda v: hc if pd.isna(v) else _max(v, hc))
-                before.loc[in_first] = vals
-            res[f"max_before_{c}"] = before.where(pd.notna(before), None)
-        for c in last:
-            filled = g[c].ffill().astype(object)
-            if head_carry is not None and head_carry.get(f"fill_{c}") is not None:
-                hc = head_carry[f"fill_{c}"]
-                filled.loc[in_first] = filled[in_first].map(lambda v: hc if pd.isna(v) else v)
-            res[f"last_{c}"] = filled.where(pd.notna(filled), None)
-        yield res
+        pending, carry, pid = None, None, None
+        for b in batches:
+            if not len(b):
+                continue
+            b = b.reset_index(drop=True)
+            if pending is None:
+                pid = int(b[_PID].iloc[0])
+                carry = carry_b.value[0].get(pid)
+                pending = b
+                continue
+            ahead = {"key": repr(_key_tuple(b.iloc[:1], keys)[0]),
+                     **{c: _none_if_na(b[c].iloc[0]) for c in nxt}}
+            yield _finish_chunk(pending, carry, ahead, spec)
+            carry = _carry_out(carry, _chunk_summary(pending, keys, summary_cols, maxb, last),
+                               summary_cols, maxb, last)
+            pending = b
+        if pending is not None:
+            yield _finish_chunk(pending, carry, carry_b.value[1].get(pid), spec)
 
     return pinned.mapInPandas(finish, out_schema)
+
+
+def _chunk_summary(frame: pd.DataFrame, keys, cols, maxb, last) -> dict:
+    """First and last key and values of a sorted chunk, and aggregates of its last key's rows."""
+    kt = _key_tuple(frame, keys)
+    tail = frame[[k == kt[-1] for k in kt]]
+    pay = {}
+    for c in cols:
+        pay[f"first_{c}"] = _none_if_na(frame[c].iloc[0])
+        pay[f"last_{c}"] = _none_if_na(frame[c].iloc[-1])
+        nonnull = tail[c].dropna()
+        pay[f"tailmax_{c}"] = _none_if_na(nonnull.max()) if c in maxb and len(nonnull) else None
+        pay[f"taillast_{c}"] = _none_if_na(nonnull.iloc[-1]) if c in last and len(nonnull) else None
+    return {"first_key": repr(kt[0]), "last_key": repr(kt[-1]), "single": kt[0] == kt[-1], "pay": pay}
+
+
+def _combine(a: dict, b: dict, cols, maxb, last) -> dict:
+    """Summary of chunk ``a`` followed by chunk ``b``."""
+    joined = b["last_key"] == a["last_key"] and b["single"]
+    pay = {}
+    for c in cols:
+        pay[f"first_{c}"] = a["pay"][f"first_{c}"]
+        pay[f"last_{c}"] = b["pay"][f"last_{c}"]
+        if joined:
+            pay[f"tailmax_{c}"] = _max(a["pay"][f"tailmax_{c}"], b["pay"][f"tailmax_{c}"])
+            own = b["pay"][f"taillast_{c}"]
+            pay[f"taillast_{c}"] = own if own is not None else a["pay"][f"taillast_{c}"]
+        else:
+            pay[f"tailmax_{c}"] = b["pay"][f"tailmax_{c}"]
+            pay[f"taillast_{c}"] = b["pay"][f"taillast_{c}"]
+    return {"first_key": a["first_key"], "last_key": b["last_key"],
+            "single": a["single"] and joined and a["first_key"] == b["last_key"], "pay": pay}
+
+
+def _carry_out(running: dict | None, summ: dict, cols, maxb, last) -> dict:
+    """State after a chunk (last key, its last values, running max and fill), given the state before."""
+    out = {"key": summ["last_key"]}
+    for c in cols:
+        out[f"last_{c}"] = summ["pay"][f"last_{c}"]
+    same = running is not None and summ["single"] and running["key"] == summ["last_key"]
+    for c in maxb:
+        out[f"max_{c}"] = _max(summ["pay"][f"tailmax_{c}"], running.get(f"max_{c}") if same else None)
+    for c in last:
+        own = summ["pay"][f"taillast_{c}"]
+        out[f"fill_{c}"] = own if own is not None else (running.get(f"fill_{c}") if same else None)
+    return out
+
+
+def _finish_chunk(frame: pd.DataFrame, cin: dict | None, nf: dict | None, spec) -> pd.DataFrame:
+    """Neighbour and running columns for one sorted chunk, given its carry-in and the next row."""
+    keys, out_names, prev, nxt, maxb, last, _cols = spec
+    kt = _key_tuple(frame, keys)
+    gid = pd.Series(pd.factorize(pd.Series([repr(k) for k in kt]))[0], index=frame.index)
+    first_key, last_key = repr(kt[0]), repr(kt[-1])
+    in_first = gid == gid.iloc[0]
+    head_carry = cin if (cin is not None and cin["key"] == first_key) else None
+    g = frame.groupby(gid, sort=False)
+    res = frame[out_names].copy()
+    for c in prev:
+        col = g[c].shift(1).astype(object)
+        if head_carry is not None:
+            col.iloc[0] = head_carry[f"last_{c}"]
+        res[f"prev_{c}"] = col.where(pd.notna(col), None)
+    for c in nxt:
+        col = g[c].shift(-1).astype(object)
+        if nf is not None and nf["key"] == last_key:
+            col.iloc[-1] = nf[c]
+        res[f"next_{c}"] = col.where(pd.notna(col), None)
+    for c in maxb:
+        cm = g[c].cummax().groupby(gid, sort=False).ffill()
+        before = cm.groupby(gid, sort=False).shift(1).astype(object)
+        if head_carry is not None and head_carry.get(f"max_{c}") is not None:
+            hc = head_carry[f"max_{c}"]
+            before.loc[in_first] = before[in_first].map(lambda v: hc if pd.isna(v) else _max(v, hc))
+        res[f"max_before_{c}"] = before.where(pd.notna(before), None)
+    for c in last:
+        filled = g[c].ffill().astype(object)
+        if head_carry is not None and head_carry.get(f"fill_{c}") is not None:
+            hc = head_carry[f"fill_{c}"]
+            filled.loc[in_first] = filled[in_first].map(lambda v: hc if pd.isna(v) else v)
+        res[f"last_{c}"] = filled.where(pd.notna(filled), None)
+    return res

@@ -83,7 +83,9 @@ def test_keyless_diff_round_trip_and_refusal(spark):
         apply_keyless_diff(base, too_much)
 
 
-def test_ordered_scan_matches_window_functions_with_a_hot_key(spark):
+@pytest.mark.parametrize("batch_rows", [10000, 37])
+def test_ordered_scan_matches_window_functions_with_a_hot_key(spark, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     rnd = random.Random(5)
     rows = [(0 if rnd.random() < 0.5 else rnd.randint(1, 30), i, rnd.choice([None, rnd.randint(0, 100)]))
             for i in range(3000)]
@@ -96,4 +98,7 @@ def test_ordered_scan_matches_window_functions_with_a_hot_key(spark):
                      F.max("x").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("max_before_x"),
                      F.last("x", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("last_x"))
     cols = ["k", "o", "x", "prev_x", "next_x", "max_before_x", "last_x"]
-    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+    try:
+        assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -404,3 +404,23 @@ SELECT dataset, state, change_capture,
        CASE WHEN change_capture THEN 'FULL' ELSE 'SIMPLE' END AS recovery_model
 FROM datasets
 """
+
+BACKUP_BYTES_PER_DAY_SQL = """
+SELECT dataset, CAST(started_at AS DATE) AS day, kind, count(*) AS sets, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM backup_sets WHERE finished_at IS NOT NULL GROUP BY ALL
+"""
+
+FAILURES_PER_DAY_SQL = """
+SELECT dataset, CAST(started_at AS DATE) AS day, count(*) AS total_sets,
+       count(*) FILTER (WHERE finished_at IS NULL) AS failed_sets,
+       list_sort(list_distinct(list(kind) FILTER (WHERE finished_at IS NULL))) AS failed_kinds
+FROM backup_sets GROUP BY ALL HAVING count(*) FILTER (WHERE finished_at IS NULL) > 0
+"""
+
+ORPHAN_MEDIA_SQL = """
+SELECT media_id, 'missing' AS problem, count(*) AS sets FROM backup_sets
+WHERE media_id NOT IN (SELECT media_id FROM backup_media) GROUP BY media_id
+UNION ALL
+SELECT DISTINCT media_id, 'unused', CAST(0 AS BIGINT) FROM backup_media
+WHERE media_id NOT IN (SELECT media_id FROM backup_sets)
+"""

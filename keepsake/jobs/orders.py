@@ -814,3 +814,51 @@ SELECT hour_end, count(*) AS changes,
        count(*) FILTER (WHERE _received_at > hour_end + INTERVAL 1 HOUR) AS late_changes
 FROM v GROUP BY hour_end
 """
+
+LIVE_ORDERS_PER_DAY_SQL = f"""
+WITH v AS ({_VALID}),
+days AS (SELECT TIMESTAMP '2025-03-01 00:00:00' + to_days(CAST(range AS INTEGER)) AS at FROM range(1, 31)),
+last AS (SELECT d.at, v.order_id, arg_max(v._op, v._lsn) AS op
+         FROM days d JOIN v ON v._commit_ts <= d.at GROUP BY d.at, v.order_id)
+SELECT d.at,
+       (SELECT count(*) FROM order_rows b WHERE b.order_id NOT IN (SELECT order_id FROM last l WHERE l.at = d.at))
+       + (SELECT count(*) FROM last l WHERE l.at = d.at AND l.op <> 'D') AS live_rows
+FROM days d
+"""
+
+UNFITTING_CHANGES_SQL = f"""
+WITH v AS ({_VALID}),
+seq AS (SELECT _lsn, order_id, _op,
+               lag(_op) OVER (PARTITION BY order_id ORDER BY _lsn) AS prev_op FROM v),
+fit AS (SELECT s.*, CASE WHEN s.prev_op IS NOT NULL THEN s.prev_op IN ('I', 'U')
+                         ELSE s.order_id IN (SELECT order_id FROM order_rows) END AS present FROM seq s)
+SELECT _lsn, order_id, _op,
+       CASE WHEN _op = 'I' AND present THEN 'insert_present'
+            WHEN _op = 'U' AND NOT present THEN 'update_absent'
+            WHEN _op = 'D' AND NOT present THEN 'delete_absent' END AS problem
+FROM fit
+WHERE (_op = 'I' AND present) OR (_op IN ('U', 'D') AND NOT present)
+"""
+
+UNDO_TO_POINT_SQL = f"""
+WITH t AS (SELECT * FROM {_state_sql('2025-03-21 12:00:00')} x),
+n AS (SELECT * FROM {_state_sql(None)} y)
+SELECT CASE WHEN n.order_id IS NULL THEN 'I' WHEN t.order_id IS NULL THEN 'D' ELSE 'U' END AS _op,
+       {", ".join(f"CASE WHEN t.order_id IS NULL THEN n.{x} ELSE t.{x} END AS {x}" for x in ORDER_COLUMNS)}
+FROM t FULL OUTER JOIN n ON t.order_id = n.order_id
+WHERE t.order_id IS NULL OR n.order_id IS NULL
+   OR {" OR ".join(f"t.{x} IS DISTINCT FROM n.{x}" for x in ORDER_COLUMNS[1:])}
+"""
+
+STATE_COMPARISON_SQL = f"""
+WITH e AS (SELECT {_COLS}, count(*) AS ne FROM {_state_sql('2025-03-21 12:00:00')} x GROUP BY ALL),
+a AS (SELECT {_COLS}, count(*) AS na FROM {_state_sql(None)} y GROUP BY ALL),
+j AS (SELECT coalesce(ne, 0) AS ne, coalesce(na, 0) AS na FROM e FULL OUTER JOIN a ON
+      {" AND ".join(f"e.{x} IS NOT DISTINCT FROM a.{x}" for x in ORDER_COLUMNS)})
+SELECT CAST(sum(least(ne, na)) AS BIGINT) AS matching, CAST(sum(greatest(ne - na, 0)) AS BIGINT) AS missing,
+       CAST(sum(greatest(na - ne, 0)) AS BIGINT) AS extra FROM j
+"""
+
+STATE_AT_DIFFERENTIAL_SQL = f"SELECT * FROM {_state_sql('2025-03-15 00:00:00')} s"
+
+STATE_AFTER_SEGMENT_SQL = f"SELECT * FROM {_state_sql('2025-03-11 00:00:00')} s"

@@ -188,3 +188,14 @@ def recovery_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every order stamped with one time value taken once for the query."""
     return read_table(spark, tables_dir, "order_rows").select("order_id", current_time().alias("stamped_at"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------------
+
+REPEATED_OR_NULL_IDS_SQL = """
+SELECT id, count(*) AS copies FROM vital_records GROUP BY id HAVING count(*) > 1 OR id IS NULL
+"""
+
+OVERLONG_DATA_SQL = """
+SELECT id, batch_id, CAST(length(data) AS INTEGER) AS data_length FROM vital_records WHERE length(data) > 100
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff_summary, duck_connection, duck_rows, spark_rows
-from keepsake.jobs import catalog, drills, orders, stock, streams
+from keepsake.jobs import catalog, drills, orders, records, stock, streams
 
 CASES = {
     "restore_point_in_time": (orders.restore_point_in_time, orders.ORDERS_AT_CUTOFF_SQL),
@@ -26,6 +26,17 @@ CASES = {
     "replica_apply_stream": (streams.replica_apply_stream, orders.ORDERS_FINAL_STATE_SQL),
     "catalog_status_stream": (streams.catalog_status_stream, catalog.LAST_GOOD_BACKUPS_SQL),
     "disaster_recovery_drill": (drills.disaster_recovery_drill, drills.DRILL_RESULT_SQL),
+    "live_row_count_timeline": (orders.live_row_count_timeline, orders.LIVE_ORDERS_PER_DAY_SQL),
+    "changelog_history_check": (orders.changelog_history_check, orders.UNFITTING_CHANGES_SQL),
+    "undo_to_point_diff": (orders.undo_to_point_diff, orders.UNDO_TO_POINT_SQL),
+    "restore_compare": (orders.restore_compare, orders.STATE_COMPARISON_SQL),
+    "restore_differential": (orders.restore_differential, orders.STATE_AT_DIFFERENTIAL_SQL),
+    "segment_apply_upsert": (orders.segment_apply_upsert, orders.STATE_AFTER_SEGMENT_SQL),
+    "primary_key_check": (records.primary_key_check, records.REPEATED_OR_NULL_IDS_SQL),
+    "string_length_check": (records.string_length_check, records.OVERLONG_DATA_SQL),
+    "backup_size_trend": (catalog.backup_size_trend, catalog.BACKUP_BYTES_PER_DAY_SQL),
+    "backup_failure_daily": (catalog.backup_failure_daily, catalog.FAILURES_PER_DAY_SQL),
+    "media_orphan_check": (catalog.media_orphan_check, catalog.ORPHAN_MEDIA_SQL),
 }
 
 

@@ -34,8 +34,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, naming one only when the session has none.
+
+    The cluster's ``spark.checkpoint.dir`` is always used when set.  Without
+    it the folder goes under the session's warehouse location
+    (``spark.sql.warehouse.dir``), the shared place the session keeps its
+    tables -- never a machine-local temporary folder.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/keepsake_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return checkpoint_dir(spark) or folder
+
+
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder under which the library writes its tables."""
+    ensure_checkpoint_dir(spark)
     root = spark.conf.get(ROOT_CONF, None)
     if root:
         return root.rstrip("/")

@@ -10,7 +10,12 @@ from keepsake import session
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of parts)."""
+    """Read ``<tables_dir>/<name>.parquet`` (a file or a folder of parts).
+
+    Jobs start by reading their inputs, so this is also where the session is
+    given a checkpoint folder if it names none (see ``ensure_checkpoint_dir``).
+    """
+    session.ensure_checkpoint_dir(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

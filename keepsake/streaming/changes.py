@@ -19,7 +19,7 @@ from keepsake.functions.changes import (
 )
 from keepsake.operators.state import latest_changes
 from keepsake.streaming.feed import (
-    ChangeIds, VersionedResult, read_batches, run_file_stream, split_valid, write_batch,
+    BATCH, ChangeIds, VersionedResult, read_batches, run_file_stream, split_valid, write_batch,
 )
 
 
@@ -162,44 +162,80 @@ APPLIED, DELETED = "_applied_lsn", "_deleted"
 
 
 def replica_stream(spark: SparkSession, base: DataFrame, source: str, schema: StructType, out_root: str,
-                   keys: list[str], checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                   keys: list[str], checkpoint: str, max_files_per_trigger: int | None = None,
+                   compact_every: int = 16) -> DataFrame:
     """Keep a replica of a keyed table current by applying the change stream.
 
-    The replica stores each key's row with the ``_lsn`` last applied to it
-    and a delete marker, so a change applies only if its ``_lsn`` exceeds
-    the key's applied one: late, repeated or reordered rows cannot roll a
-    key back.  Version ``v0`` is the base; batch n writes ``v(n+1)`` from
-    ``v(n)`` with one full outer join on the key.  Returns the live rows.
+    The replica is merge-on-read, so a micro-batch costs what its own rows
+    cost, not what the table costs:
+
+    * ``replica/base/v<n>`` -- the whole replica folded up to batch ``n - 1``
+      (``v0`` is the table before the stream), every row with the ``_lsn``
+      last applied to it (0 for untouched rows) and a delete marker, so
+      deleted keys stay as markers;
+    * ``replica/delta/batch=<n>`` -- per key, the decisive change of batch
+      ``n`` (its highest ``_lsn``) as a replica row.
+
+    Reading folds the newest base with the deltas after it: a key's row is
+    the one with the highest applied ``_lsn``, so late, repeated or
+    reordered changes cannot roll a key back.  Every ``compact_every``
+    batches a batch also writes the folded replica as a new base version.
+    Both outputs are keyed by batch id, so a replayed batch rewrites the same
+    rows.  Returns the live rows.
     """
     root = out_root.rstrip("/")
     cols = base.columns
     state_schema = StructType(list(base.schema.fields) + [StructField(APPLIED, LongType()),
                                                           StructField(DELETED, BooleanType())])
-    replica = VersionedResult(spark, f"{root}/replica", state_schema)
-    if not replica._versions():
-        replica.write(base.select(*cols, F.lit(0).cast("bigint").alias(APPLIED), F.lit(False).alias(DELETED)), 0)
+    bases = VersionedResult(spark, f"{root}/replica/base", state_schema)
+    deltas = f"{root}/replica/delta"
+    if not bases._versions():
+        bases.write(base.select(*cols, F.lit(0).cast("bigint").alias(APPLIED), F.lit(False).alias(DELETED)), 0)
     ids = ChangeIds(spark, f"{root}/ids", keys)
     payload = _payload(schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_valid(batch)
         write_batch(bad, f"{root}/quarantine", batch_id)
-        latest = latest_changes(ids.fresh(valid, batch_id).select(*payload), keys).alias("n")
-        cur = replica.before(batch_id + 1).alias("c")
-        cond = None
-        for k in keys:
-            e = F.col(f"c.`{k}`") == F.col(f"n.`{k}`")
-            cond = e if cond is None else cond & e
-        j = cur.join(latest, cond, "full_outer")
-        take = F.col(f"n.{LSN}").isNotNull() & (F.col(f"c.{APPLIED}").isNull()
-                                                | (F.col(f"n.{LSN}") > F.col(f"c.{APPLIED}")))
-        out = j.select(*[F.when(take, F.col(f"n.`{c}`")).otherwise(F.col(f"c.`{c}`")).alias(c) for c in cols],
-                       F.when(take, F.col(f"n.{LSN}")).otherwise(F.col(f"c.{APPLIED}")).alias(APPLIED),
-                       F.when(take, F.col(f"n.{OP}") == "D").otherwise(F.col(f"c.{DELETED}")).alias(DELETED))
-        replica.write(out, batch_id + 1)
+        latest = latest_changes(ids.fresh(valid, batch_id).select(*payload), keys)
+        write_batch(latest.select(*cols, F.col(LSN).alias(APPLIED), (F.col(OP) == "D").alias(DELETED)),
+                    deltas, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            bases.write(_fold(spark, bases, deltas, state_schema, keys, batch_id + 1), batch_id + 1)
 
     run_file_stream(spark, source, schema, checkpoint, handle, max_files_per_trigger)
-    return replica.latest().filter(~F.col(DELETED)).select(*cols)
+    return _fold(spark, bases, deltas, state_schema, keys, None).filter(~F.col(DELETED)).select(*cols)
+
+
+def _fold(spark: SparkSession, bases: VersionedResult, deltas: str, state_schema: StructType,
+          keys: list[str], upto: int | None) -> DataFrame:
+    """The replica rows as of version ``upto`` (None: everything written).
+
+    Takes the newest base older than or at ``upto`` and the deltas of the
+    batches after it; per key the delta rows reduce to the one with the
+    highest applied ``_lsn`` (a partial aggregation, so a hot key does not
+    land whole in one task), which then meets the base in one outer join.
+    """
+    found = [v for v in bases._versions() if upto is None or v < upto]
+    start = found[-1] if found else 0
+    cur = bases.before(start + 1).alias("c")
+    layer = read_batches(spark, deltas, StructType(list(state_schema.fields) + [StructField(BATCH, LongType())]))
+    layer = layer.filter(F.col(BATCH) >= F.lit(start))
+    if upto is not None:
+        layer = layer.filter(F.col(BATCH) < F.lit(upto))
+    others = [c for c in state_schema.fieldNames() if c not in keys]
+    newest = (layer.groupBy(*keys)
+              .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(APPLIED)).alias("_r"))
+              .select(*keys, "_r.*").alias("n"))
+    cond = None
+    for k in keys:
+        e = F.col(f"c.`{k}`") == F.col(f"n.`{k}`")
+        cond = e if cond is None else cond & e
+    take = F.col(f"n.{APPLIED}").isNotNull() & (F.col(f"c.{APPLIED}").isNull()
+                                                | (F.col(f"n.{APPLIED}") > F.col(f"c.{APPLIED}")))
+    return cur.join(newest, cond, "full_outer").select(
+        *[F.when(take, F.col(f"n.`{c}`")).otherwise(F.col(f"c.`{c}`")).alias(c)
+          for c in state_schema.fieldNames()])
 
 
 # -- catalog status ------------------------------------------------------------------------

@@ -77,3 +77,26 @@ def test_replica_and_counts_streams_equal_batch_results(spark):
     late = streams.late_change_stream(spark, f"{root}/in/*/*", schema, f"{root}/late", ["k"],
                                       f"{root}/ckpt-late", T0, max_files_per_trigger=2)
     assert late.agg(F.sum("late_changes")).first()[0] == 1
+
+
+def test_replica_folds_deltas_into_bases_across_restarts(spark):
+    rows = _feed()
+    root = _setup(spark, "replica-fold")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    base = spark.createDataFrame([(0, "base0"), (9, "base9")], "k bigint, v string")
+    log = spark.createDataFrame(rows, SCHEMA).filter(F.col("_op").isin("I", "U", "D")).drop("_received_at")
+    # First run: five out-of-order files with a redelivered copy, folded every two batches.
+    _write_files(spark, f"{root}/in/a", [rows[40:], rows[30:40], rows[10:20], rows[12:14], rows[:5]])
+    first = streams.replica_stream(spark, base, f"{root}/in/*/*", schema, f"{root}/rep", ["k"],
+                                   f"{root}/ckpt", max_files_per_trigger=1, compact_every=2)
+    seen = log.filter(F.col("_lsn").between(1, 5) | F.col("_lsn").between(11, 20)
+                      | F.col("_lsn").between(31, 41))
+    assert sorted(tuple(r) for r in first.collect()) == sorted(
+        tuple(r) for r in state_at(base, seen, ["k"], None).collect())
+    # Second run after a stop: the rest, then an old copy that must not roll keys back.
+    _write_files(spark, f"{root}/in/b", [rows[20:30], rows[5:10], rows[:3]])
+    replica = streams.replica_stream(spark, base, f"{root}/in/*/*", schema, f"{root}/rep", ["k"],
+                                     f"{root}/ckpt", max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{root}/rep/replica/base/v{4:010d}")
+    want = sorted(tuple(r) for r in state_at(base, log, ["k"], None).collect())
+    assert sorted(tuple(r) for r in replica.collect()) == want

@@ -1,5 +1,7 @@
 """Library queries against their DuckDB reference SQL at scale 0.01."""
 
+import os
+
 import pytest
 
 from compare import diff_summary, duck_connection, duck_rows, spark_rows
@@ -20,6 +22,8 @@ CASES = {
     "dataset_last_good_backup": (catalog.dataset_last_good_backup, catalog.LAST_GOOD_BACKUPS_SQL),
     "dataset_status": (catalog.dataset_status, catalog.DATASET_STATUS_SQL),
     "keyless_duplicate_rows": (stock.keyless_duplicate_rows, stock.REPEATED_MOVES_SQL),
+    "stock_moves_as_of": (stock.stock_moves_as_of, stock.ON_HAND_AT_CUTOFF_SQL),
+    "stock_balance_daily": (stock.stock_balance_daily, stock.DAILY_BALANCES_SQL),
     "changelog_archive_stream": (streams.changelog_archive_stream, orders.ALL_VALID_CHANGES_SQL),
     "change_rate_stream": (streams.change_rate_stream, orders.CHANGES_PER_TEN_MINUTES_SQL),
     "late_change_stream": (streams.late_change_stream, orders.LATE_CHANGES_PER_HOUR_SQL),
@@ -45,9 +49,26 @@ def duck(sf001):
     return duck_connection(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scales")
+    return path
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, duck, name):
     job, sql = CASES[name]
     got = spark_rows(job(spark, sf001))
     want = duck_rows(duck, sql)
     assert got == want, diff_summary(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """The same laws on small tables full of NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    got = spark_rows(job(spark, odd_dir))
+    want = duck_rows(duck_connection(odd_dir), sql)
+    assert got == want, diff_summary(got, want)

@@ -329,6 +329,39 @@ def restore_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(f"{run}/chains")
 
 
+# Reference SQL (DuckDB): the restore chain of every request, the log walk as a recursive query.
+RESTORE_CHAINS_SQL = """
+WITH RECURSIVE ok AS (SELECT * FROM backup_sets WHERE finished_at IS NOT NULL),
+full_pick AS (
+  SELECT r.request_id, r.stop_at AS stop, f.dataset, f.backup_id, f.kind, f.as_of_ts, f.to_lsn
+  FROM restore_requests r JOIN ok f ON f.dataset = r.dataset AND f.kind = 'FULL' AND f.as_of_ts <= r.stop_at
+  QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY f.as_of_ts DESC, f.backup_id DESC) = 1),
+diff_pick AS (
+  SELECT fp.request_id, d.backup_id, d.kind, d.as_of_ts, d.to_lsn
+  FROM full_pick fp JOIN ok d ON d.dataset = fp.dataset AND d.kind = 'DIFF' AND d.from_lsn = fp.to_lsn
+       AND d.as_of_ts <= fp.stop
+  QUALIFY row_number() OVER (PARTITION BY fp.request_id ORDER BY d.as_of_ts DESC, d.backup_id DESC) = 1),
+walk(request_id, dataset, stop, step, backup_id, kind, as_of_ts, p) AS (
+  SELECT fp.request_id, fp.dataset, fp.stop, CASE WHEN dp.request_id IS NULL THEN 1 ELSE 2 END,
+         CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMP), coalesce(dp.to_lsn, fp.to_lsn)
+  FROM full_pick fp LEFT JOIN diff_pick dp USING (request_id)
+  UNION ALL
+  SELECT w.request_id, w.dataset, w.stop, w.step + 1, l.backup_id, l.kind, l.as_of_ts, l.to_lsn
+  FROM walk w, LATERAL (SELECT * FROM ok l WHERE l.dataset = w.dataset AND l.kind = 'LOG'
+                        AND l.from_lsn <= w.p AND w.p < l.to_lsn
+                        ORDER BY l.to_lsn, l.backup_id LIMIT 1) l
+  WHERE w.backup_id IS NULL OR NOT coalesce(w.as_of_ts >= w.stop, false)),
+chain AS (
+  SELECT request_id, 1 AS step, backup_id, kind, as_of_ts, stop FROM full_pick
+  UNION ALL SELECT d.request_id, 2, d.backup_id, d.kind, d.as_of_ts, f.stop
+  FROM diff_pick d JOIN full_pick f USING (request_id)
+  UNION ALL SELECT request_id, step, backup_id, kind, as_of_ts, stop FROM walk WHERE backup_id IS NOT NULL)
+SELECT request_id, CAST(step AS INTEGER) AS step, backup_id, kind,
+       coalesce(max_by(as_of_ts, step) OVER (PARTITION BY request_id) >= stop, false) AS complete
+FROM chain
+"""
+
+
 def request_rejections(spark: SparkSession, tables_dir: str, sets: DataFrame, chains: DataFrame) -> DataFrame:
     """``request_id, reason`` for every request that must not be run as asked."""
     coverage = _coverage(spark, tables_dir, sets, chains).filter(F.col("status") != "ok")

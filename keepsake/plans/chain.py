@@ -11,7 +11,9 @@ For a target ``(dataset, stop)`` and the *successful* sets of the catalog
    id), repeated from its ``to_lsn``, stopping after the first LOG with
    ``as_of_ts >= stop`` or when none fits.
 
-The chain is *complete* when its last set has ``as_of_ts >= stop``.
+The chain is *complete* when its last set has ``as_of_ts >= stop``.  A set
+without ``as_of_ts`` is never picked as FULL or DIFF, and a LOG without
+one does not end the walk.
 
 Everything is distributed:
 
@@ -22,7 +24,8 @@ Everything is distributed:
   join (``ranges``);
 * the log walk uses pointer doubling: jump tables for 1, 2, 4 ... steps,
   each level one self-join pinned with ``checkpoint()``, so a chain of n
-  logs costs about log2(n) joins however long it is.
+  logs costs about log2(n) joins however long it is; the descent over the
+  levels is one plan of log2(n) joins, pinned once.
 """
 
 from __future__ import annotations
@@ -44,12 +47,13 @@ def _as_of_pick(sets: DataFrame, targets: DataFrame, keys: list[str], value_name
                 tie_cols: list[str]) -> DataFrame:
     """For each target row, the latest set of the same ``keys`` with ``as_of_ts <= stop``.
 
-    Sets and targets are merged into one stream ordered by time; at equal
+    Sets without a time never qualify.  Sets and targets are merged into
+    one stream ordered by time; at equal
     times sets come first (the bound is inclusive), and among sets of equal
     time the preferred one comes last.  The forward-filled set value at a
     target row is the answer.
     """
-    s = sets.select(*keys, F.col("as_of_ts").alias("_t"), F.lit(0).alias("_side"),
+    s = sets.filter(F.col("as_of_ts").isNotNull()).select(*keys, F.col("as_of_ts").alias("_t"), F.lit(0).alias("_side"),
                     *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie_cols)],
                     F.lit(None).cast(targets.schema["target_id"].dataType).alias("_tid"),
                     F.struct(*[F.col(c) for c in SET_COLS]).alias("_v"))
@@ -134,12 +138,15 @@ def plan_chains(sets: DataFrame, targets: DataFrame) -> DataFrame:
         lv = levels[k].alias("j")
         w = walk.alias("w")
         joined = w.join(lv, (F.col("w.dataset") == F.col("j.dataset")) & (F.col("w.pos") == F.col("j.p")), "left")
-        jump = F.col("j.q").isNotNull() & (F.col("j.mx") < F.col("w.stop"))
+        # A log without a time never ends the walk: only ``as_of_ts >= stop`` does.
+        jump = F.col("j.q").isNotNull() & (F.col("j.mx").isNull() | (F.col("j.mx") < F.col("w.stop")))
         walk = joined.select(
             F.col("w.target_id").alias("target_id"), F.col("w.dataset").alias("dataset"), F.col("w.stop").alias("stop"),
             F.when(jump, F.col("j.q")).otherwise(F.col("w.pos")).alias("pos"),
             (F.col("w.taken") + F.when(jump, F.lit(1 << k)).otherwise(F.lit(0))).alias("taken"))
-        walk = walk.checkpoint(eager=True)
+    # The walk holds one row per target and its lineage is one join per
+    # level, so it runs as one plan and is pinned once.
+    walk = walk.checkpoint(eager=True)
     # One more log, if any, is the first at or after ``stop``.
     fin = (walk.join(succ.withColumnRenamed("p", "pos"), ["dataset", "pos"], "left")
            .select("target_id", "taken", F.col("log").isNotNull().alias("_more")))
@@ -172,5 +179,5 @@ def plan_chains(sets: DataFrame, targets: DataFrame) -> DataFrame:
     rows = rows.select("target_id", step.cast("int").alias("step"), F.col("set.*"), "stop")
     last = rows.groupBy("target_id").agg(F.max_by("as_of_ts", "step").alias("_last_asof"))
     return (rows.join(last, "target_id")
-            .withColumn("complete", F.col("_last_asof") >= F.col("stop"))
+            .withColumn("complete", F.coalesce(F.col("_last_asof") >= F.col("stop"), F.lit(False)))
             .select("target_id", "step", "backup_id", "kind", "as_of_ts", "size_bytes", "complete"))

@@ -19,6 +19,7 @@ CASES = {
     "commit_stats_hourly": (orders.commit_stats_hourly, orders.COMMITS_PER_HOUR_SQL),
     "hourly_log_backup_run": (orders.hourly_log_backup_run, orders.HOURLY_SEGMENT_BOUNDS_SQL),
     "backup_history": (catalog.backup_history, catalog.LATEST_BACKUPS_SQL),
+    "restore_request_batch": (catalog.restore_request_batch, catalog.RESTORE_CHAINS_SQL),
     "dataset_last_good_backup": (catalog.dataset_last_good_backup, catalog.LAST_GOOD_BACKUPS_SQL),
     "dataset_status": (catalog.dataset_status, catalog.DATASET_STATUS_SQL),
     "keyless_duplicate_rows": (stock.keyless_duplicate_rows, stock.REPEATED_MOVES_SQL),

@@ -329,36 +329,76 @@ def restore_request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(f"{run}/chains")
 
 
-# Reference SQL (DuckDB): the restore chain of every request, the log walk as a recursive query.
-RESTORE_CHAINS_SQL = """
+# Reference SQL (DuckDB): restore chains of the targets of ``{targets}`` (``target, dataset,
+# stop``), the log walk as a recursive query; ``chains`` has one row per chosen set.
+CHAIN_WALK_SQL = """
 WITH RECURSIVE ok AS (SELECT * FROM backup_sets WHERE finished_at IS NOT NULL),
+targets AS ({targets}),
 full_pick AS (
-  SELECT r.request_id, r.stop_at AS stop, f.dataset, f.backup_id, f.kind, f.as_of_ts, f.to_lsn
-  FROM restore_requests r JOIN ok f ON f.dataset = r.dataset AND f.kind = 'FULL' AND f.as_of_ts <= r.stop_at
-  QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY f.as_of_ts DESC, f.backup_id DESC) = 1),
+  SELECT r.target, r.stop, f.dataset, f.backup_id, f.kind, f.as_of_ts, f.size_bytes, f.to_lsn
+  FROM targets r JOIN ok f ON f.dataset = r.dataset AND f.kind = 'FULL' AND f.as_of_ts <= r.stop
+  QUALIFY row_number() OVER (PARTITION BY r.target ORDER BY f.as_of_ts DESC, f.backup_id DESC) = 1),
 diff_pick AS (
-  SELECT fp.request_id, d.backup_id, d.kind, d.as_of_ts, d.to_lsn
+  SELECT fp.target, fp.stop, d.backup_id, d.kind, d.as_of_ts, d.size_bytes, d.to_lsn
   FROM full_pick fp JOIN ok d ON d.dataset = fp.dataset AND d.kind = 'DIFF' AND d.from_lsn = fp.to_lsn
        AND d.as_of_ts <= fp.stop
-  QUALIFY row_number() OVER (PARTITION BY fp.request_id ORDER BY d.as_of_ts DESC, d.backup_id DESC) = 1),
-walk(request_id, dataset, stop, step, backup_id, kind, as_of_ts, p) AS (
-  SELECT fp.request_id, fp.dataset, fp.stop, CASE WHEN dp.request_id IS NULL THEN 1 ELSE 2 END,
-         CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMP), coalesce(dp.to_lsn, fp.to_lsn)
-  FROM full_pick fp LEFT JOIN diff_pick dp USING (request_id)
+  QUALIFY row_number() OVER (PARTITION BY fp.target ORDER BY d.as_of_ts DESC, d.backup_id DESC) = 1),
+walk(target, dataset, stop, step, backup_id, kind, as_of_ts, size_bytes, p) AS (
+  SELECT fp.target, fp.dataset, fp.stop, CASE WHEN dp.target IS NULL THEN 1 ELSE 2 END,
+         CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMP), CAST(NULL AS BIGINT),
+         coalesce(dp.to_lsn, fp.to_lsn)
+  FROM full_pick fp LEFT JOIN diff_pick dp USING (target)
   UNION ALL
-  SELECT w.request_id, w.dataset, w.stop, w.step + 1, l.backup_id, l.kind, l.as_of_ts, l.to_lsn
+  SELECT w.target, w.dataset, w.stop, w.step + 1, l.backup_id, l.kind, l.as_of_ts, l.size_bytes, l.to_lsn
   FROM walk w, LATERAL (SELECT * FROM ok l WHERE l.dataset = w.dataset AND l.kind = 'LOG'
                         AND l.from_lsn <= w.p AND w.p < l.to_lsn
                         ORDER BY l.to_lsn, l.backup_id LIMIT 1) l
   WHERE w.backup_id IS NULL OR NOT coalesce(w.as_of_ts >= w.stop, false)),
 chain AS (
-  SELECT request_id, 1 AS step, backup_id, kind, as_of_ts, stop FROM full_pick
-  UNION ALL SELECT d.request_id, 2, d.backup_id, d.kind, d.as_of_ts, f.stop
-  FROM diff_pick d JOIN full_pick f USING (request_id)
-  UNION ALL SELECT request_id, step, backup_id, kind, as_of_ts, stop FROM walk WHERE backup_id IS NOT NULL)
-SELECT request_id, CAST(step AS INTEGER) AS step, backup_id, kind,
-       coalesce(max_by(as_of_ts, step) OVER (PARTITION BY request_id) >= stop, false) AS complete
-FROM chain
+  SELECT target, 1 AS step, backup_id, kind, as_of_ts, size_bytes, stop FROM full_pick
+  UNION ALL SELECT target, 2, backup_id, kind, as_of_ts, size_bytes, stop FROM diff_pick
+  UNION ALL SELECT target, step, backup_id, kind, as_of_ts, size_bytes, stop FROM walk
+  WHERE backup_id IS NOT NULL),
+chains AS (
+  SELECT target, CAST(step AS INTEGER) AS step, backup_id, kind, size_bytes,
+         coalesce(max_by(as_of_ts, step) OVER (PARTITION BY target) >= stop, false) AS complete
+  FROM chain)
+"""
+
+_REQUEST_TARGETS_SQL = "SELECT request_id AS target, dataset, stop_at AS stop FROM restore_requests"
+
+# Reference SQL (DuckDB): the restore chain of every request.
+RESTORE_CHAINS_SQL = CHAIN_WALK_SQL.format(targets=_REQUEST_TARGETS_SQL) + """
+SELECT target AS request_id, step, backup_id, kind, complete FROM chains
+"""
+
+# Reference SQL (DuckDB): the chain of every dataset of the catalog at 2025-03-20 00:00.
+DATASET_CHAINS_SQL = CHAIN_WALK_SQL.format(
+    targets="SELECT DISTINCT dataset AS target, dataset, TIMESTAMP '2025-03-20 00:00:00' AS stop FROM backup_sets") + """
+SELECT target AS dataset, step, backup_id, kind, complete FROM chains
+"""
+
+# Reference SQL (DuckDB): sets, bytes and log sets each request's restore reads.
+RESTORE_COST_SQL = CHAIN_WALK_SQL.format(targets=_REQUEST_TARGETS_SQL) + """
+SELECT r.request_id, CAST(count(c.target) AS INTEGER) AS sets,
+       CAST(coalesce(sum(c.size_bytes), 0) AS BIGINT) AS bytes,
+       CAST(count(c.target) FILTER (WHERE c.kind = 'LOG') AS INTEGER) AS log_sets,
+       coalesce(bool_and(c.complete), false) AS complete
+FROM restore_requests r LEFT JOIN chains c ON c.target = r.request_id
+GROUP BY r.request_id
+"""
+
+# Reference SQL (DuckDB): whether the catalog can serve each request, first failing rule first.
+RESTORE_COVERAGE_SQL = CHAIN_WALK_SQL.format(targets=_REQUEST_TARGETS_SQL) + """
+SELECT r.request_id, CASE
+  WHEN NOT EXISTS (SELECT 1 FROM backup_sets s WHERE s.dataset = r.dataset) THEN 'unknown_dataset'
+  WHEN NOT EXISTS (SELECT 1 FROM ok f WHERE f.dataset = r.dataset AND f.kind = 'FULL'
+                   AND f.as_of_ts <= r.stop_at) THEN 'before_first_full'
+  WHEN r.stop_at > (SELECT max(a.as_of_ts) FROM ok a WHERE a.dataset = r.dataset) THEN 'after_last_backup'
+  WHEN NOT coalesce((SELECT bool_and(c.complete) FROM chains c WHERE c.target = r.request_id), false)
+    THEN 'broken_chain'
+  ELSE 'ok' END AS status
+FROM restore_requests r
 """
 
 
@@ -407,7 +447,7 @@ def _coverage(spark: SparkSession, tables_dir: str, sets: DataFrame, chains: Dat
     j = (req.join(known, "dataset", "left").join(first_full, "dataset", "left")
          .join(last_any, "dataset", "left").join(done, "request_id", "left"))
     status = (F.when(F.col("_known").isNull(), F.lit("unknown_dataset"))
-              .when(F.col("_first_full").isNull() | (F.col("_first_full") > F.col("stop_at")), F.lit("before_first_full"))
+              .when(~F.coalesce(F.col("_first_full") <= F.col("stop_at"), F.lit(False)), F.lit("before_first_full"))
               .when(F.col("_last").isNull() | (F.col("stop_at") > F.col("_last")), F.lit("after_last_backup"))
               .when(~F.coalesce(F.col("_complete"), F.lit(False)), F.lit("broken_chain"))
               .otherwise(F.lit("ok")))

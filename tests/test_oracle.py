@@ -20,6 +20,9 @@ CASES = {
     "hourly_log_backup_run": (orders.hourly_log_backup_run, orders.HOURLY_SEGMENT_BOUNDS_SQL),
     "backup_history": (catalog.backup_history, catalog.LATEST_BACKUPS_SQL),
     "restore_request_batch": (catalog.restore_request_batch, catalog.RESTORE_CHAINS_SQL),
+    "restore_chain_select": (catalog.restore_chain_select, catalog.DATASET_CHAINS_SQL),
+    "restore_cost_estimate": (catalog.restore_cost_estimate, catalog.RESTORE_COST_SQL),
+    "restore_coverage_check": (catalog.restore_coverage_check, catalog.RESTORE_COVERAGE_SQL),
     "dataset_last_good_backup": (catalog.dataset_last_good_backup, catalog.LAST_GOOD_BACKUPS_SQL),
     "dataset_status": (catalog.dataset_status, catalog.DATASET_STATUS_SQL),
     "keyless_duplicate_rows": (stock.keyless_duplicate_rows, stock.REPEATED_MOVES_SQL),

@@ -497,3 +497,59 @@ UNION ALL
 SELECT DISTINCT media_id, 'unused', CAST(0 AS BIGINT) FROM backup_media
 WHERE media_id NOT IN (SELECT media_id FROM backup_sets)
 """
+
+# Reference SQL (DuckDB): sets, bytes and first and last start per media set.
+MEDIA_USAGE_SQL = """
+SELECT m.media_id, m.media_name, m.path, count(s.media_id) AS sets,
+       CAST(coalesce(sum(s.size_bytes), 0) AS BIGINT) AS bytes,
+       min(s.started_at) AS first_started, max(s.started_at) AS last_started
+FROM backup_media m LEFT JOIN backup_sets s ON s.media_id = m.media_id
+GROUP BY m.media_id, m.media_name, m.path
+"""
+
+# Reference SQL (DuckDB): datasets whose capture setting disagrees with their log sets.
+CAPTURE_SETTING_MISMATCH_SQL = """
+WITH logs AS (SELECT dataset, count(*) AS n FROM backup_sets
+              WHERE finished_at IS NOT NULL AND kind = 'LOG' GROUP BY dataset),
+audit AS (
+  SELECT d.dataset, d.change_capture, coalesce(l.n, 0) AS log_sets,
+         CASE WHEN NOT d.change_capture AND coalesce(l.n, 0) > 0 THEN 'capture_off_with_logs'
+              WHEN d.change_capture AND coalesce(l.n, 0) = 0 THEN 'capture_on_without_logs' END AS problem
+  FROM datasets d LEFT JOIN logs l ON l.dataset = d.dataset)
+SELECT * FROM audit WHERE problem IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): catalog dataset names missing from the registry, with their likely name.
+UNREGISTERED_NAMES_SQL = """
+WITH v AS (SELECT dataset AS dataset_value, count(*) AS sets FROM backup_sets s
+           WHERE NOT EXISTS (SELECT 1 FROM datasets d WHERE d.dataset = s.dataset)
+           GROUP BY dataset)
+SELECT v.dataset_value, v.sets,
+       (SELECT min(d.dataset) FROM datasets d
+        WHERE lower(trim(d.dataset)) = lower(trim(v.dataset_value))) AS matched_dataset
+FROM v
+"""
+
+# Reference SQL (DuckDB): lsn ranges no log covers, per dataset.
+LOG_CHAIN_GAPS_SQL = """
+WITH ok AS (SELECT * FROM backup_sets WHERE finished_at IS NOT NULL),
+logs AS (
+  SELECT dataset, from_lsn, max(to_lsn) OVER (PARTITION BY dataset ORDER BY to_lsn, backup_id
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach_before
+  FROM ok WHERE kind = 'LOG'),
+first_full AS (
+  SELECT dataset, to_lsn FROM ok WHERE kind = 'FULL'
+  QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY as_of_ts, backup_id) = 1),
+reach AS (SELECT l.dataset, coalesce(l.reach_before, f.to_lsn) AS reach, l.from_lsn
+          FROM logs l LEFT JOIN first_full f USING (dataset))
+SELECT dataset, reach AS gap_from_lsn, from_lsn AS gap_to_lsn FROM reach WHERE from_lsn > reach
+"""
+
+# Reference SQL (DuckDB): longest stretch between successful sets and stretches over two hours.
+LONGEST_BACKUP_GAPS_SQL = """
+WITH ok AS (SELECT dataset, as_of_ts FROM backup_sets WHERE finished_at IS NOT NULL),
+gaps AS (SELECT dataset, epoch_us(as_of_ts) - epoch_us(lag(as_of_ts) OVER (PARTITION BY dataset ORDER BY as_of_ts))
+                AS gap_us FROM ok)
+SELECT dataset, max(gap_us) / 1e6 AS max_gap_seconds, count(*) FILTER (WHERE gap_us > 7200000000) AS breaches
+FROM gaps GROUP BY dataset HAVING count(*) >= 2
+"""

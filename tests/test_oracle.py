@@ -20,6 +20,11 @@ CASES = {
     "hourly_log_backup_run": (orders.hourly_log_backup_run, orders.HOURLY_SEGMENT_BOUNDS_SQL),
     "backup_history": (catalog.backup_history, catalog.LATEST_BACKUPS_SQL),
     "restore_request_batch": (catalog.restore_request_batch, catalog.RESTORE_CHAINS_SQL),
+    "backup_media_usage": (catalog.backup_media_usage, catalog.MEDIA_USAGE_SQL),
+    "capture_setting_audit": (catalog.capture_setting_audit, catalog.CAPTURE_SETTING_MISMATCH_SQL),
+    "catalog_dataset_name_mismatch": (catalog.catalog_dataset_name_mismatch, catalog.UNREGISTERED_NAMES_SQL),
+    "changelog_gap_check": (catalog.changelog_gap_check, catalog.LOG_CHAIN_GAPS_SQL),
+    "rpo_breach_report": (catalog.rpo_breach_report, catalog.LONGEST_BACKUP_GAPS_SQL),
     "restore_chain_select": (catalog.restore_chain_select, catalog.DATASET_CHAINS_SQL),
     "restore_cost_estimate": (catalog.restore_cost_estimate, catalog.RESTORE_COST_SQL),
     "restore_coverage_check": (catalog.restore_coverage_check, catalog.RESTORE_COVERAGE_SQL),

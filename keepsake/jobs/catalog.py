@@ -62,8 +62,13 @@ def changelog_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each dataset's log segments merged into the lsn ranges they cover."""
-    logs = (successful(_sets(spark, tables_dir)).filter(F.col("kind") == "LOG")
+    """Each dataset's log segments merged into the lsn ranges they cover.
+
+    A set covers ``(from_lsn, to_lsn]``; sets that overlap or touch merge.
+    A set missing either bound covers no known range and is left out.
+    """
+    logs = (successful(_sets(spark, tables_dir))
+            .filter((F.col("kind") == "LOG") & F.col("from_lsn").isNotNull() & F.col("to_lsn").isNotNull())
             .select("dataset", "backup_id", "from_lsn", "to_lsn"))
     order = ["from_lsn", "to_lsn", "backup_id"]
     seq = ordered_scan(logs, ["dataset"], order, max_before=["to_lsn"])
@@ -553,3 +558,34 @@ gaps AS (SELECT dataset, epoch_us(as_of_ts) - epoch_us(lag(as_of_ts) OVER (PARTI
 SELECT dataset, max(gap_us) / 1e6 AS max_gap_seconds, count(*) FILTER (WHERE gap_us > 7200000000) AS breaches
 FROM gaps GROUP BY dataset HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB): successful sets slower than three times their dataset and kind's median.
+SLOW_BACKUPS_SQL = """
+WITH d AS (SELECT backup_id, dataset, kind,
+                  (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS duration_seconds
+           FROM backup_sets WHERE finished_at IS NOT NULL),
+m AS (SELECT *, median(duration_seconds) OVER (PARTITION BY dataset, kind) AS median_seconds FROM d)
+SELECT backup_id, dataset, kind, duration_seconds, median_seconds FROM m
+WHERE duration_seconds > 3 * median_seconds
+"""
+
+# Reference SQL (DuckDB): merged lsn ranges of each dataset's log sets with known bounds.
+LOG_COVERAGE_SQL = """
+WITH l AS (SELECT dataset, from_lsn, to_lsn FROM backup_sets WHERE finished_at IS NOT NULL AND kind = 'LOG'
+           AND from_lsn IS NOT NULL AND to_lsn IS NOT NULL),
+r AS (SELECT *, max(to_lsn) OVER (PARTITION BY dataset ORDER BY from_lsn, to_lsn
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM l),
+i AS (SELECT *, sum(CASE WHEN reach IS NULL OR from_lsn > reach THEN 1 ELSE 0 END)
+                OVER (PARTITION BY dataset ORDER BY from_lsn, to_lsn ROWS UNBOUNDED PRECEDING) AS island FROM r)
+SELECT dataset, min(from_lsn) AS cover_from_lsn, max(to_lsn) AS cover_to_lsn, count(*) AS segments
+FROM i GROUP BY dataset, island
+"""
+
+# Reference SQL (DuckDB): tail logs and the regular logs whose lsn ranges they share.
+TAIL_OVERLAPS_SQL = """
+WITH l AS (SELECT * FROM backup_sets WHERE finished_at IS NOT NULL AND kind = 'LOG')
+SELECT t.backup_id AS tail_id, n.backup_id AS neighbour_id, t.dataset,
+       greatest(t.from_lsn, n.from_lsn) AS overlap_from, least(t.to_lsn, n.to_lsn) AS overlap_to
+FROM l t JOIN l n ON t.dataset = n.dataset AND t.is_tail AND NOT n.is_tail
+     AND greatest(t.from_lsn, n.from_lsn) < least(t.to_lsn, n.to_lsn)
+"""

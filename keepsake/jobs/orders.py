@@ -862,3 +862,12 @@ SELECT CAST(sum(least(ne, na)) AS BIGINT) AS matching, CAST(sum(greatest(ne - na
 STATE_AT_DIFFERENTIAL_SQL = f"SELECT * FROM {_state_sql('2025-03-15 00:00:00')} s"
 
 STATE_AFTER_SEGMENT_SQL = f"SELECT * FROM {_state_sql('2025-03-11 00:00:00')} s"
+
+# Reference SQL (DuckDB): valid changes, late ones and the longest delay per commit day.
+LATE_CHANGES_PER_DAY_SQL = f"""
+WITH v AS ({_VALID})
+SELECT CAST(_commit_ts AS DATE) AS day, count(*) AS changes,
+       count(*) FILTER (WHERE epoch_us(_received_at) - epoch_us(_commit_ts) > 3600000000) AS late_changes,
+       max(epoch_us(_received_at) - epoch_us(_commit_ts)) / 1e6 AS max_delay_seconds
+FROM v GROUP BY CAST(_commit_ts AS DATE)
+"""

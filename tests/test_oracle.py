@@ -20,6 +20,10 @@ CASES = {
     "hourly_log_backup_run": (orders.hourly_log_backup_run, orders.HOURLY_SEGMENT_BOUNDS_SQL),
     "backup_history": (catalog.backup_history, catalog.LATEST_BACKUPS_SQL),
     "restore_request_batch": (catalog.restore_request_batch, catalog.RESTORE_CHAINS_SQL),
+    "backup_duration_outliers": (catalog.backup_duration_outliers, catalog.SLOW_BACKUPS_SQL),
+    "log_coverage_intervals": (catalog.log_coverage_intervals, catalog.LOG_COVERAGE_SQL),
+    "tail_overlap_report": (catalog.tail_overlap_report, catalog.TAIL_OVERLAPS_SQL),
+    "late_arrival_report": (orders.late_arrival_report, orders.LATE_CHANGES_PER_DAY_SQL),
     "backup_media_usage": (catalog.backup_media_usage, catalog.MEDIA_USAGE_SQL),
     "capture_setting_audit": (catalog.capture_setting_audit, catalog.CAPTURE_SETTING_MISMATCH_SQL),
     "catalog_dataset_name_mismatch": (catalog.catalog_dataset_name_mismatch, catalog.UNREGISTERED_NAMES_SQL),

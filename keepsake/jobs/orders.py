@@ -871,3 +871,61 @@ SELECT CAST(_commit_ts AS DATE) AS day, count(*) AS changes,
        max(epoch_us(_received_at) - epoch_us(_commit_ts)) / 1e6 AS max_delay_seconds
 FROM v GROUP BY CAST(_commit_ts AS DATE)
 """
+
+_FEED_COLUMNS = f"_lsn, _commit_ts, _op, {_COLS}, _received_at"
+
+# Reference SQL (DuckDB): every version of every order with its validity interval.
+ORDER_VERSIONS_SQL = f"""
+WITH v AS ({_VALID}),
+versions AS (
+  SELECT order_id, CAST(0 AS BIGINT) AS version_lsn, TIMESTAMP '2025-03-01 00:00:00' AS valid_from,
+         status, ship_city, total FROM order_rows
+  UNION ALL
+  SELECT order_id, _lsn, _commit_ts, status, ship_city, total FROM v WHERE _op IN ('I', 'U'))
+SELECT x.order_id, x.version_lsn, x.valid_from,
+       (SELECT arg_min(c._commit_ts, c._lsn) FROM v c
+        WHERE c.order_id = x.order_id AND c._lsn > x.version_lsn) AS valid_to,
+       x.status, x.ship_city, x.total
+FROM versions x
+"""
+
+# Reference SQL (DuckDB): feed rows with an invalid op, and each extra copy of a valid row.
+QUARANTINED_CHANGES_SQL = f"""
+SELECT _lsn, order_id, _op, _received_at, 'invalid_op' AS reason FROM order_changes
+WHERE _op IS NULL OR _op NOT IN ('I', 'U', 'D')
+UNION ALL
+SELECT _lsn, order_id, _op, _received_at, 'redelivered' FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_FEED_COLUMNS}) AS copy FROM order_changes
+  WHERE _op IN ('I', 'U', 'D')) x
+WHERE copy > 1
+"""
+
+# Reference SQL (DuckDB): commits breaking a rule of the feed, one row per rule.
+BROKEN_COMMIT_RULES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_changes),
+c AS (SELECT _lsn, min(_commit_ts) AS lo, count(DISTINCT _commit_ts) AS times,
+             max(_commit_ts) AS hi FROM d GROUP BY _lsn),
+f AS (SELECT *, max(hi) OVER (ORDER BY _lsn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hi_before FROM c),
+k AS (SELECT DISTINCT _lsn FROM d GROUP BY _lsn, order_id HAVING count(*) > 1)
+SELECT _lsn, 'commit_ts_varies' AS rule FROM c WHERE times > 1
+UNION ALL SELECT _lsn, 'commit_ts_falls' FROM f WHERE lo < hi_before
+UNION ALL SELECT _lsn, 'key_repeated' FROM k
+UNION ALL SELECT _lsn, 'before_snapshot' FROM c WHERE lo < TIMESTAMP '2025-03-01 00:00:00'
+"""
+
+# Reference SQL (DuckDB): order 10000007 as it stood at every hour of the window.
+ORDER_HOURLY_STATE_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALID}) x WHERE order_id = 10000007),
+hours AS (SELECT TIMESTAMP '2025-03-01 00:00:00' + k * INTERVAL 1 HOUR AS at FROM range(1, 721) t(k)),
+decided AS (
+  SELECT h.at, v._lsn, v._op, v.status, v.total FROM hours h JOIN v ON v._commit_ts <= h.at
+  QUALIFY row_number() OVER (PARTITION BY h.at ORDER BY v._lsn DESC) = 1),
+base AS (SELECT status, total FROM order_rows WHERE order_id = 10000007)
+SELECT h.at,
+       CASE WHEN d.at IS NULL THEN EXISTS (SELECT 1 FROM base) ELSE d._op <> 'D' END AS present,
+       CASE WHEN d.at IS NULL THEN CASE WHEN EXISTS (SELECT 1 FROM base) THEN CAST(0 AS BIGINT) END
+            WHEN d._op <> 'D' THEN d._lsn END AS version_lsn,
+       CASE WHEN d.at IS NULL THEN (SELECT status FROM base) WHEN d._op <> 'D' THEN d.status END AS status,
+       CASE WHEN d.at IS NULL THEN (SELECT total FROM base) WHEN d._op <> 'D' THEN d.total END AS total
+FROM hours h LEFT JOIN decided d ON d.at = h.at
+"""

@@ -24,6 +24,10 @@ CASES = {
     "log_coverage_intervals": (catalog.log_coverage_intervals, catalog.LOG_COVERAGE_SQL),
     "tail_overlap_report": (catalog.tail_overlap_report, catalog.TAIL_OVERLAPS_SQL),
     "late_arrival_report": (orders.late_arrival_report, orders.LATE_CHANGES_PER_DAY_SQL),
+    "row_version_history": (orders.row_version_history, orders.ORDER_VERSIONS_SQL),
+    "changelog_validate": (orders.changelog_validate, orders.QUARANTINED_CHANGES_SQL),
+    "changelog_commit_check": (orders.changelog_commit_check, orders.BROKEN_COMMIT_RULES_SQL),
+    "order_as_of_lookup": (orders.order_as_of_lookup, orders.ORDER_HOURLY_STATE_SQL),
     "backup_media_usage": (catalog.backup_media_usage, catalog.MEDIA_USAGE_SQL),
     "capture_setting_audit": (catalog.capture_setting_audit, catalog.CAPTURE_SETTING_MISMATCH_SQL),
     "catalog_dataset_name_mismatch": (catalog.catalog_dataset_name_mismatch, catalog.UNREGISTERED_NAMES_SQL),

@@ -731,8 +731,10 @@ def _state_sql(cutoff: str | None) -> str:
 
 ORDERS_AT_CUTOFF_SQL = f"SELECT * FROM {_state_sql('2025-03-21 12:00:00')} s"
 
-ORDERS_DIFFERENTIAL_SQL = f"""
-WITH cur AS (SELECT * FROM {_state_sql('2025-03-15 00:00:00')} s)
+def _differential_sql(cutoff: str) -> str:
+    """Changed order rows between the snapshot and the state at ``cutoff``, with ``_op``."""
+    return f"""
+WITH cur AS (SELECT * FROM {_state_sql(cutoff)} s)
 SELECT CASE WHEN c.order_id IS NULL THEN 'D' WHEN b.order_id IS NULL THEN 'I' ELSE 'U' END AS _op,
        {", ".join(f"CASE WHEN c.order_id IS NULL THEN b.{x} ELSE c.{x} END AS {x}" for x in ORDER_COLUMNS)}
 FROM order_rows b FULL OUTER JOIN cur c ON b.order_id = c.order_id
@@ -740,6 +742,9 @@ WHERE b.order_id IS NULL OR c.order_id IS NULL
    OR {" OR ".join(f"b.{x} IS DISTINCT FROM c.{x}" for x in ORDER_COLUMNS[1:])}
 """
 
+
+ORDERS_DIFFERENTIAL_SQL = _differential_sql("2025-03-15 00:00:00")
+
 ORDERS_DELETED_SINCE_SQL = f"""
 SELECT * FROM {_state_sql('2025-03-21 12:00:00')} t
 WHERE order_id NOT IN (SELECT order_id FROM {_state_sql(None)} n)
@@ -929,3 +934,10 @@ SELECT h.at,
        CASE WHEN d.at IS NULL THEN (SELECT total FROM base) WHEN d._op <> 'D' THEN d.total END AS total
 FROM hours h LEFT JOIN decided d ON d.at = h.at
 """
+
+# Reference SQL (DuckDB): size of the differential against the snapshot at each day of the window.
+DIFFERENTIAL_GROWTH_SQL = "\nUNION ALL\n".join(
+    f"""SELECT TIMESTAMP '{at}' AS at, count(*) FILTER (WHERE _op = 'I') AS inserted,
+       count(*) FILTER (WHERE _op = 'U') AS updated, count(*) FILTER (WHERE _op = 'D') AS deleted
+FROM ({_differential_sql(at)}) d"""
+    for at in [f"2025-03-{day:02d} 00:00:00" for day in range(2, 32)])

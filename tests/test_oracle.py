@@ -24,6 +24,7 @@ CASES = {
     "log_coverage_intervals": (catalog.log_coverage_intervals, catalog.LOG_COVERAGE_SQL),
     "tail_overlap_report": (catalog.tail_overlap_report, catalog.TAIL_OVERLAPS_SQL),
     "late_arrival_report": (orders.late_arrival_report, orders.LATE_CHANGES_PER_DAY_SQL),
+    "differential_growth_daily": (orders.differential_growth_daily, orders.DIFFERENTIAL_GROWTH_SQL),
     "row_version_history": (orders.row_version_history, orders.ORDER_VERSIONS_SQL),
     "changelog_validate": (orders.changelog_validate, orders.QUARANTINED_CHANGES_SQL),
     "changelog_commit_check": (orders.changelog_commit_check, orders.BROKEN_COMMIT_RULES_SQL),

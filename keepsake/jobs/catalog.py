@@ -216,7 +216,8 @@ def backup_retention_plan(spark: SparkSession, tables_dir: str, window_days: int
     The anchor is the latest successful FULL complete at least
     ``window_days`` before the dataset's newest successful set (else its
     earliest successful FULL); successful sets started at or after the
-    anchor are kept.
+    anchor are kept.  A FULL without ``as_of_ts`` counts as the earliest, so
+    an unknown time makes the plan keep more sets, never fewer.
     """
     sets = _sets(spark, tables_dir)
     ok = successful(sets)
@@ -589,3 +590,21 @@ SELECT t.backup_id AS tail_id, n.backup_id AS neighbour_id, t.dataset,
 FROM l t JOIN l n ON t.dataset = n.dataset AND t.is_tail AND NOT n.is_tail
      AND greatest(t.from_lsn, n.from_lsn) < least(t.to_lsn, n.to_lsn)
 """
+
+# Reference SQL (DuckDB): keep or delete per set so the last seven days stay restorable.
+RETENTION_PLAN_SQL = """
+WITH ok AS (SELECT * FROM backup_sets WHERE finished_at IS NOT NULL),
+latest AS (SELECT dataset, max(as_of_ts) AS last FROM ok GROUP BY dataset),
+fulls AS (SELECT f.*, l.last FROM ok f JOIN latest l USING (dataset) WHERE f.kind = 'FULL'),
+older AS (SELECT dataset, started_at FROM fulls WHERE as_of_ts <= last - INTERVAL 7 DAY
+          QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY as_of_ts DESC, backup_id DESC) = 1),
+earliest AS (SELECT dataset, started_at FROM fulls
+             QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY as_of_ts ASC NULLS FIRST, backup_id) = 1),
+anchors AS (SELECT e.dataset, coalesce(o.started_at, e.started_at) AS anchor_start
+            FROM earliest e LEFT JOIN older o USING (dataset))
+SELECT s.backup_id, s.dataset,
+       CASE WHEN s.finished_at IS NULL THEN 'delete'
+            WHEN a.anchor_start IS NULL OR s.started_at >= a.anchor_start THEN 'keep'
+            ELSE 'delete' END AS action
+FROM backup_sets s LEFT JOIN anchors a ON a.dataset = s.dataset
+"""

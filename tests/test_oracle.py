@@ -20,6 +20,7 @@ CASES = {
     "hourly_log_backup_run": (orders.hourly_log_backup_run, orders.HOURLY_SEGMENT_BOUNDS_SQL),
     "backup_history": (catalog.backup_history, catalog.LATEST_BACKUPS_SQL),
     "restore_request_batch": (catalog.restore_request_batch, catalog.RESTORE_CHAINS_SQL),
+    "backup_retention_plan": (catalog.backup_retention_plan, catalog.RETENTION_PLAN_SQL),
     "backup_duration_outliers": (catalog.backup_duration_outliers, catalog.SLOW_BACKUPS_SQL),
     "log_coverage_intervals": (catalog.log_coverage_intervals, catalog.LOG_COVERAGE_SQL),
     "tail_overlap_report": (catalog.tail_overlap_report, catalog.TAIL_OVERLAPS_SQL),

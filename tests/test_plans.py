@@ -6,7 +6,7 @@ from hypothesis import given, settings, strategies as st
 
 from keepsake.functions.changes import is_valid_op
 from keepsake.functions.digest import count_and_digest
-from keepsake.jobs import orders
+from keepsake.jobs import orders, stock
 from keepsake.operators.state import apply_latest, latest_changes, state_at
 
 
@@ -34,6 +34,20 @@ def test_digest_is_a_partial_aggregate_without_python(spark, sf001):
     assert plan.count("HashAggregate") >= 2 and "Python" not in plan
 
 
+def test_on_hand_pushes_the_cutoff_and_combines_map_side(spark, sf001):
+    plan = _plan(stock.stock_moves_as_of(spark, sf001))
+    assert "PushedFilters: [IsNotNull(moved_at), LessThanOrEqual(moved_at,2025-03-21T12:00)" in plan
+    assert "ReadSchema: struct<product_id:int,warehouse:string,qty:int,moved_at:timestamp" in plan
+    assert "partial_sum" in plan and "Window" not in plan and "Python" not in plan
+
+
+def test_daily_balances_window_over_days_not_moves(spark, sf001):
+    plan = _plan(stock.stock_balance_daily(spark, sf001))
+    # The running total's window sits above the per-day aggregate, never on raw moves.
+    assert plan.index("Window") < plan.rindex("partial_sum")
+    assert "Python" not in plan
+
+
 LOG_SCHEMA = "_lsn bigint, _commit_ts timestamp_ntz, _op string, k bigint, v string"
 T0 = dt.datetime(2025, 3, 1)
 

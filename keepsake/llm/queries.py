@@ -106,9 +106,8 @@ def quality_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents to keep: not too short or repetitive, and not odd by an isolation forest over their statistics."""
     counts = _counts(spark, tables_dir)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    inputs = [c for c in traits.shares() if c not in ("log_words", "word_length")]
-    judged = counts.withColumn("base_failed", failed).withColumns(traits.shares())
-    forest = anomalies.fit(judged.where(~failed), inputs)
+    judged = counts.withColumn("base_failed", failed).withColumns(traits.excesses())
+    forest = anomalies.fit(judged.where(~failed), list(traits.excesses()))
     scored = anomalies.score(judged, forest).select("row.*", "oddness")
     limit = anomalies.threshold(scored.where("not base_failed").join(_labels(spark, tables_dir, "quality"), "doc_id"))
     kept = ~F.col("base_failed") & (F.col("oddness") < limit)

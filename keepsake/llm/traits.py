@@ -103,3 +103,13 @@ def shares() -> dict[str, Column]:
         "log_words": F.log1p("n_words"), "word_length": per("word_chars", "n_words"), "symbols": per("n_symbols", "n_words"), "repeat_lines": per("n_dup_lines", "n_lines"),
         "repeat_words": per("n_repeat_words", "n_words"), "upper": per("n_upper", "word_chars"), "digits": per("n_digits", "word_chars"), "marks": per("n_marks", "n_words"),
     }
+
+
+#: What each share of ordinary prose stays below.
+LIMITS = {"symbols": 0.1, "upper": 0.3, "digits": 0.3, "marks": 0.2, "word_length": 20.0}
+
+
+def excesses() -> dict[str, Column]:
+    """By how much a text breaks each of the LIMITS; all zero for prose, so what isn't stands apart."""
+    given = shares()
+    return {f"over_{name}": F.greatest(given[name] - limit, F.lit(0.0)) for name, limit in LIMITS.items()}

@@ -134,7 +134,7 @@ def _branches(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     """A scan over texts with their entries that finds the single windows of paths that branch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.filter(b["entries"].is_valid()) for b in batches):
             ids, parts = batch["doc"].to_numpy(), []
             for begin, to, words in blocks(batch["text"]):
                 at, _, low, high, path = _paths(words, window)
@@ -245,9 +245,10 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
     _by_document(found, F.when(copied | F.col("met"), _entry(~copied)), "entries").write.parquet(folder)
     entries = spark.read.parquet(folder)
 
-    # Both joins read one shuffle of the texts: the branches' scan takes all columns for that reason.
+    # Both joins read one shuffle of the texts.  For that reason this one keeps all rows and columns of it,
+    # and the scan behind it leaves out texts that have no branches.
     branching = entries.where(F.exists("entries", lambda x: x.bitwiseAND(F.lit(1 << 31).cast("bigint")) != 0))
-    edges = texts.join(branching, "doc").mapInArrow(_branches(window), FOUND).repartition("key")
+    edges = texts.join(branching, "doc", "left").mapInArrow(_branches(window), FOUND).repartition("key")
     edges = edges.withColumn("first", F.min("doc").over(same_key))
     single = _by_document(edges, F.when(F.col("first") < F.col("doc"), _entry(F.lit(False))), "edges")
     schema = T.StructType([

@@ -74,7 +74,8 @@ def _links(radius: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         nodes = np.concatenate([left, right])
         step = max(1, CELLS // len(right))
         for at in range(0, len(left), step):
-            near = np.bitwise_count(left[at : at + step, None] ^ right[None, :]) <= radius
+            # Of a signed number, numpy counts the bits of its absolute value.
+            near = np.bitwise_count((left[at : at + step, None] ^ right[None, :]).view(np.uint64)) <= radius
             for i in np.flatnonzero(near.any(axis=1)):
                 met = np.unique(root[np.append(len(left) + np.flatnonzero(near[i]), at + i)])
                 if len(met) > 1:

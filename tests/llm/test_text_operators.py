@@ -88,6 +88,13 @@ def test_near_duplicates_are_linked_through_chains(docs, rows):
     assert collections.Counter(map(tuple, got)) == collections.Counter(want)
 
 
+def test_every_bit_of_a_fingerprint_counts(spark):
+    made = [0, 1 << 63, 1 << 63 | 7, 0b11111 << 20, (1 << 64) - 1]
+    prints = spark.createDataFrame([(int(np.uint64(x).astype(np.int64)),) for x in made], "print bigint")
+    found = {frozenset(int(np.int64(x).astype(np.uint64)) for x in r) for r in simhash.link(prints, 3).collect()}
+    assert found == {frozenset((0, 1 << 63)), frozenset((1 << 63, 1 << 63 | 7))}
+
+
 def test_one_row_of_each_text_stays_and_later_loads_meet_the_index(spark, docs, rows):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     index = f"digests_{uuid.uuid4().hex}"

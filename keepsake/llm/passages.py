@@ -130,13 +130,13 @@ def _anchored(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return scan
 
 
-def _branches(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _branches(window: int, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A scan over texts with their entries that finds the single windows of paths that branch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.filter(b["entries"].is_valid()) for b in batches):
             ids, parts = batch["doc"].to_numpy(), []
-            for begin, to, words in blocks(batch["text"]):
+            for begin, to, words in blocks(batch["row"].field(text_col)):
                 at, _, low, high, path = _paths(words, window)
                 there = _checked(words, at, path, batch["entries"].slice(begin, to - begin), branch=True)
                 edges, inside = window_hashes(words.hashes(), words.first, window)
@@ -181,13 +181,13 @@ def _checked(words: Words, at: np.ndarray, path: np.ndarray, entries: pa.Array,
     return np.unique(spot[fits])
 
 
-def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut(window: int, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A scan over texts with their entries that drops the words of repeated windows."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for begin, to, words in blocks(batch["text"]):
+            for begin, to, words in blocks(batch["row"].field(text_col)):
                 gone = np.zeros(len(words.start), dtype=bool)
                 paths, edges = (batch[c].slice(begin, to - begin) for c in ("entries", "edges"))
                 if paths.null_count < len(paths) or edges.null_count < len(edges):
@@ -233,9 +233,9 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     ensure_on_executors(spark)
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
-    found = texts.select("doc", "text").mapInArrow(_anchored(window), FOUND).repartition("key")
+    found = texts.select("doc", F.col("row")[text_col].alias("text")).mapInArrow(_anchored(window), FOUND).repartition("key")
     same_path, same_key = Window.partitionBy("key", "path"), Window.partitionBy("key")
     found = found.withColumn("first", F.min("doc").over(same_path)).withColumn(
         "met", (F.min("doc").over(same_key) < F.max("doc").over(same_key)) | F.max("shared").over(same_key)
@@ -248,11 +248,11 @@ def cut_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_
     # Both joins read one shuffle of the texts.  For that reason this one keeps all rows and columns of it,
     # and the scan behind it leaves out texts that have no branches.
     branching = entries.where(F.exists("entries", lambda x: x.bitwiseAND(F.lit(1 << 31).cast("bigint")) != 0))
-    edges = texts.join(branching, "doc", "left").mapInArrow(_branches(window), FOUND).repartition("key")
+    edges = texts.join(branching, "doc", "left").mapInArrow(_branches(window, text_col), FOUND).repartition("key")
     edges = edges.withColumn("first", F.min("doc").over(same_key))
     single = _by_document(edges, F.when(F.col("first") < F.col("doc"), _entry(F.lit(False))), "edges")
     schema = T.StructType([
         T.StructField("doc", T.LongType()), T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()),
         T.StructField("n_removed", T.LongType()), texts.schema["row"],
     ])
-    return texts.join(entries, "doc", "left").join(single, "doc", "left").mapInArrow(_cut(window), schema)
+    return texts.join(entries, "doc", "left").join(single, "doc", "left").mapInArrow(_cut(window, text_col), schema)

@@ -150,13 +150,13 @@ def _best_cut(margins: np.ndarray, labels: np.ndarray) -> float:
     return float((margins[best] + margins[min(best + 1, len(margins) - 1)]) / 2)
 
 
-def _scored(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scored(model: Model, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.zeros(1 << model.bits, dtype=np.float32)
         weights[model.features] = model.weights
         for batch in batches:
             sums = np.full(batch.num_rows, model.bias)
-            for begin, to, words in _scans(batch["text"]):
+            for begin, to, words in _scans(batch["row"].field(text_col)):
                 row, feature = _features(words, model.bits)
                 telling = weights[feature] != 0
                 both = np.unique((row[telling] << model.bits) | feature[telling])
@@ -170,5 +170,5 @@ def _scored(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``row``, a struct of all columns of ``docs``, and ``score`` from 0 to 1 (likelier toxic)."""
     ensure_on_executors(docs.sparkSession)
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_scored(model), T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.mapInArrow(_scored(model, text_col), T.StructType([rows.schema["row"], T.StructField("score", T.DoubleType())]))

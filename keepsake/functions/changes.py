@@ -19,11 +19,16 @@ VALID_OPS = ("I", "U", "D")
 
 
 def is_valid_op(col: Column | None = None) -> Column:
-    """True for exactly ``I``, ``U`` or ``D`` (case matters, NULL is invalid)."""
+    """True for exactly ``I``, ``U`` or ``D`` (case matters), false for others and NULL."""
     c = F.col(OP) if col is None else col
     return F.coalesce(c.isin(*VALID_OPS), F.lit(False))
 
 
+def only_valid(feed: DataFrame) -> DataFrame:
+    """The rows with a valid ``_op``, by a filter that Parquet scans can apply."""
+    return feed.filter(F.col(OP).isin(*VALID_OPS))
+
+
 def payload_columns(feed: DataFrame) -> list[str]:
     """The table columns carried by a change feed."""
     return [c for c in feed.columns if c not in CHANGE_META + FEED_ONLY]
@@ -36,7 +41,7 @@ def valid_changes(feed: DataFrame, keys: list[str]) -> DataFrame:
     far cheaper than comparing whole rows; the aggregate is partial, so a hot
     key is combined map-side before the shuffle.
     """
-    return feed.filter(is_valid_op()).dropDuplicates([LSN, *keys])
+    return only_valid(feed).dropDuplicates([LSN, *keys])
 
 
 def change_log(feed: DataFrame, keys: list[str]) -> DataFrame:

@@ -44,7 +44,7 @@ def comparable(col: Column, dtype: DataType) -> Column:
 
 
 def hashable(col: Column, dtype: DataType) -> Column:
-    """Hash-ready form of ``col``: NULL flags at every level, maps sorted."""
+    """Hash-ready form of ``col``: NULL flags at every level, lengths of arrays and maps, maps sorted."""
     if isinstance(dtype, MapType):
         inner = F.array_sort(F.transform(
             F.map_entries(col),
@@ -58,6 +58,9 @@ def hashable(col: Column, dtype: DataType) -> Column:
                            for f in dtype.fields])
     else:
         inner = col
+    if isinstance(dtype, (ArrayType, MapType)):
+        # Without the length, a value could move from one array to the next unseen.
+        return F.struct(F.when(col.isNotNull(), F.size(col)).alias("n"), inner.alias("v"))
     return F.struct(col.isNull().alias("n"), inner.alias("v"))
 
 

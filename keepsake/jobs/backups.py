@@ -227,7 +227,7 @@ def replace_backup(spark: SparkSession, tables: dict[str, DataFrame], catalog: B
         started = _clock(clock)
         new_row = catalog.new_set_row(catalog.next_id(), dataset, "FULL", run_id, started, started, started,
                                       None, _log_position(catalog, dataset), record["size_bytes"], media_id)
-        kept = catalog.sets().filter(F.col("media_id") != F.lit(media_id))
+        kept = catalog.sets().filter(~F.col("media_id").eqNullSafe(F.lit(media_id)))
         catalog.replace_sets(kept.unionByName(new_row))
     return read_manifest(spark, record["folder"]).select(
         "table_name", F.col("row_count").alias("rows"), F.lit(int(record["retired"])).cast("bigint").alias("retired"))

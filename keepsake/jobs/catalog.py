@@ -10,7 +10,7 @@ that differs in case or white space is a different dataset, which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepsake import session
@@ -52,7 +52,7 @@ def changelog_gap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breaks in each dataset's log chain: a segment starting beyond the coverage so far."""
     ok = successful(_sets(spark, tables_dir))
     logs = ok.filter(F.col("kind") == "LOG").select("dataset", "backup_id", "from_lsn", "to_lsn")
-    first_full = (ok.filter(F.col("kind") == "FULL").groupBy("dataset")
+    first_full = (ok.filter((F.col("kind") == "FULL") & F.col("as_of_ts").isNotNull()).groupBy("dataset")
                   .agg(F.min_by("to_lsn", F.struct("as_of_ts", "backup_id")).alias("_full_lsn")))
     seq = ordered_scan(logs, ["dataset"], ["to_lsn", "backup_id"], max_before=["to_lsn"])
     reach = F.coalesce(F.col("max_before_to_lsn"), F.col("_full_lsn"))
@@ -82,28 +82,30 @@ def log_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
             .drop("_i"))
 
 
-def log_chain_resolve(spark: SparkSession, tables_dir: str, max_rounds: int = 64) -> DataFrame:
+def log_chain_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every log segment: hops back to its chain start, the start, and the FULL it grows from.
 
     Pointer jumping: every round doubles how far each segment has walked, so
-    a chain of n segments needs about log2(n) joins.  A segment is never its
-    own predecessor; a walk still open after ``max_rounds`` rounds (a loop of
-    empty segments) gets NULL results.
+    a chain of n segments needs about log2(n) joins.  A chain of any length
+    holds all shorter ones, so once a round completes no walk, those still
+    open run in a loop (of empty segments at one lsn); they get NULL results.
     """
     ok = successful(_sets(spark, tables_dir))
     logs = ok.filter(F.col("kind") == "LOG").select("dataset", "backup_id", "from_lsn", "to_lsn")
-    cand = logs.alias("s").join(
-        logs.alias("p"),
-        (F.col("s.dataset") == F.col("p.dataset")) & (F.col("p.to_lsn") == F.col("s.from_lsn"))
-        & (F.col("p.backup_id") != F.col("s.backup_id")))
-    pred = cand.groupBy(F.col("s.backup_id").alias("backup_id")).agg(F.min(F.col("p.backup_id")).alias("_pred"))
+    # A segment is never its own predecessor, so the two lowest ids that end at an lsn are enough.
+    at_end = Window.partitionBy("dataset", "to_lsn").orderBy("backup_id")
+    ends = (logs.filter(F.col("to_lsn").isNotNull()).withColumn("_place", F.row_number().over(at_end))
+            .filter(F.col("_place") <= 2)
+            .select("dataset", F.col("to_lsn").alias("from_lsn"), F.col("backup_id").alias("_before")))
+    pred = (logs.join(ends, ["dataset", "from_lsn"]).filter(F.col("_before") != F.col("backup_id"))
+            .groupBy("backup_id").agg(F.min("_before").alias("_pred")))
     walk = (logs.join(pred, "backup_id", "left")
             .select("backup_id", F.coalesce("_pred", "backup_id").alias("anc"),
                     F.when(F.col("_pred").isNull(), F.lit(1)).otherwise(F.lit(2)).cast("bigint").alias("hops"),
                     F.col("_pred").isNull().alias("done"))
             .checkpoint(eager=True))
-    rounds = 0
-    while rounds < max_rounds and walk.filter(~F.col("done")).limit(1).count():
+    before, still_open = None, walk.filter(~F.col("done")).count()
+    while still_open and still_open != before:
         a = walk.alias("w")
         b = walk.alias("x")
         walk = (a.join(b, F.col("w.anc") == F.col("x.backup_id"), "left")
@@ -113,7 +115,7 @@ def log_chain_resolve(spark: SparkSession, tables_dir: str, max_rounds: int = 64
                         .otherwise(F.col("w.hops") + F.col("x.hops") - 1).alias("hops"),
                         (F.col("w.done") | F.col("x.done")).alias("done"))
                 .checkpoint(eager=True))
-        rounds += 1
+        before, still_open = still_open, walk.filter(~F.col("done")).count()
     starts = logs.select(F.col("backup_id").alias("anc"), "dataset", F.col("from_lsn").alias("_start_from"))
     roots = (ok.filter(F.col("kind") == "FULL").groupBy("dataset", F.col("to_lsn").alias("_start_from"))
              .agg(F.min("backup_id").alias("root_backup_id")))

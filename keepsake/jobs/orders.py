@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keepsake.functions.changes import (
     CHANGE_META, COMMIT_TS, LSN, OP, RECEIVED_AT, change_log, in_interval,
-    is_valid_op, payload_columns, period_bound, period_index, valid_changes,
+    is_valid_op, only_valid, payload_columns, period_bound, period_index, valid_changes,
 )
 from keepsake.functions.normalize import null_safe_equal
 from keepsake.operators.diff import keyed_diff, apply_keyed_diff, multiset_compare
@@ -30,7 +30,7 @@ from keepsake.operators.state import (
 )
 from keepsake import session
 from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
-from keepsake.sources.segments import segment_index, verify_segments, write_segments
+from keepsake.sources.segments import verify_segments, write_segments
 from keepsake.sources.differentials import check_base, read_differential, write_differential
 from keepsake.sources.snapshots import publish_tables
 from keepsake.sources.tables import read_table, read_version, write_version
@@ -48,7 +48,7 @@ def load(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def replay_log(feed: DataFrame) -> DataFrame:
     """Valid changes for replay: copies need no removal, being identical."""
-    return feed.filter(is_valid_op()).select(*CHANGE_META, *payload_columns(feed))
+    return only_valid(feed).select(*CHANGE_META, *payload_columns(feed))
 
 
 def clean_log(feed: DataFrame) -> DataFrame:
@@ -268,11 +268,14 @@ def archive_segment(log: DataFrame, path: str, from_lsn: int, to_lsn: int | None
 
 
 def register_log_set(catalog: BackupCatalog, dataset: str, name: str, path: str, segment: DataFrame,
-                     from_lsn: int, to_lsn: int | None, as_of_ts, is_tail: bool = False) -> int:
-    """Register an archived segment as a LOG set; returns its backup_id."""
+                     from_lsn: int, to_lsn: int | None, as_of_ts, is_tail: bool = False, empty_at=None) -> int:
+    """Register an archived segment as a LOG set; returns its backup_id.
+
+    Without ``as_of_ts`` the set is complete up to its last change, or to ``empty_at`` if it has none.
+    """
     stats = segment.agg(F.max(LSN).alias("hi"), F.max(COMMIT_TS).alias("last")).first()
     upper = to_lsn if to_lsn is not None else (int(stats["hi"]) if stats["hi"] is not None else from_lsn)
-    stamp = as_of_ts if as_of_ts is not None else stats["last"]
+    stamp = as_of_ts or stats["last"] or empty_at or dt.datetime.now()
     media_id = catalog.add_media(name, path)
     backup_id = catalog.next_id()
     catalog.append_sets(catalog.new_set_row(
@@ -287,13 +290,15 @@ def changelog_archive(spark: SparkSession, tables_dir: str,
 
     The bounds become commit numbers (the last valid ``_lsn`` at each time);
     the segment is written once and registered as a LOG set, and the rows
-    read back from it are returned.
+    read back from it are returned.  The interval's rows with an invalid
+    ``_op`` go to a quarantine beside the segments.
     """
     _, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "changelog_archive")
     catalog = orders_catalog(spark, tables_dir, run)
     log = clean_log(feed)
-    lo, hi = lsn_at(log, after), lsn_at(log, upto)
+    lo, hi = lsn_at(replay_log(feed), after), lsn_at(replay_log(feed), upto)
+    feed.filter(in_interval(after, upto) & ~is_valid_op()).write.parquet(f"{run}/quarantine")
     path = f"{run}/segments/{lo:020d}-{hi:020d}"
     seg = archive_segment(log, path, lo, hi)
     register_log_set(catalog, ORDERS_DATASET, f"log-{lo}-{hi}", path, seg, lo, hi, _ts(upto))
@@ -309,12 +314,12 @@ def archive_tail(log: DataFrame, catalog: BackupCatalog, dataset: str, path: str
     published.
     """
     catalog.require_writable(dataset)
-    start = (catalog.sets().filter((F.col("dataset") == F.lit(dataset)) & (F.col("kind") == "LOG")
+    start, covered_to = (catalog.sets().filter((F.col("dataset") == F.lit(dataset)) & (F.col("kind") == "LOG")
                                    & F.col("finished_at").isNotNull())
-             .agg(F.max("to_lsn")).first()[0])
-    start = 0 if start is None else int(start)
+             .agg(F.max("to_lsn"), F.max("as_of_ts")).first())
+    start = int(start or 0)
     seg = archive_segment(log, path, start, None)
-    register_log_set(catalog, dataset, "tail", path, seg, start, None, None, is_tail=True)
+    register_log_set(catalog, dataset, "tail", path, seg, start, None, None, is_tail=True, empty_at=covered_to)
     catalog.set_state(dataset, RESTORING)
     return seg
 
@@ -338,8 +343,8 @@ def changelog_archive_tail(spark: SparkSession, tables_dir: str,
     return archive_tail(log, catalog, ORDERS_DATASET, f"{run}/segments/tail")
 
 
-def register_segments(catalog: BackupCatalog, index: DataFrame, dataset: str) -> DataFrame:
-    """Append a LOG set for every indexed segment not yet registered; returns the new rows.
+def register_segments(catalog: BackupCatalog, index: DataFrame, dataset: str, path: str) -> DataFrame:
+    """Append a LOG set for every segment of the archive ``path`` not yet registered; returns the new rows.
 
     A segment counts as registered when the dataset has a LOG set with
     ``as_of_ts`` equal to its end, so a rerun appends nothing.  New ids
@@ -350,7 +355,7 @@ def register_segments(catalog: BackupCatalog, index: DataFrame, dataset: str) ->
     existing = (catalog.sets().filter((F.col("dataset") == F.lit(dataset)) & (F.col("kind") == "LOG"))
                 .select(F.col("as_of_ts").alias("segment_end")).distinct())
     fresh = index.join(existing, "segment_end", "left_anti")
-    base = catalog.next_id()
+    base, media_id = catalog.next_id(), catalog.add_media("log segments", path)
     numbered = fresh.withColumn("_n", F.row_number().over(Window.orderBy("segment_end")))
     rows = numbered.select(
         (F.lit(base) + F.col("_n") - 1).cast("bigint").alias("backup_id"),
@@ -358,7 +363,7 @@ def register_segments(catalog: BackupCatalog, index: DataFrame, dataset: str) ->
         F.concat(F.lit("log-"), F.date_format("segment_end", "yyyyMMddHH")).alias("name"),
         F.col("segment_end").alias("started_at"), F.col("segment_end").alias("finished_at"),
         F.col("segment_end").alias("as_of_ts"), "from_lsn", "to_lsn", F.lit(False).alias("is_tail"),
-        F.lit(None).cast("bigint").alias("size_bytes"), F.lit(None).cast("bigint").alias("media_id"),
+        F.lit(None).cast("bigint").alias("size_bytes"), F.lit(media_id).cast("bigint").alias("media_id"),
     ).checkpoint(eager=True)
     if rows.limit(1).count():
         catalog.append_sets(rows)
@@ -375,17 +380,17 @@ def hourly_log_backup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = session.new_run_dir(spark, "hourly_log_backup_run")
     catalog = orders_catalog(spark, tables_dir, run)
     index = write_segments(clean_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW)
-    register_segments(catalog, index, ORDERS_DATASET)
+    register_segments(catalog, index, ORDERS_DATASET, f"{run}/segments")
     return index.select("segment_end", "from_lsn", "to_lsn", "change_rows")
 
 
 def backup_catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the feed's hourly segments as LOG sets; returns the appended rows."""
+    """Archive the feed's hourly segments and register them as LOG sets; returns the appended rows."""
     _, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "backup_catalog_register")
     catalog = orders_catalog(spark, tables_dir, run)
-    index = segment_index(clean_log(feed), WINDOW_START, 3600, HOURS_IN_WINDOW)
-    return register_segments(catalog, index, ORDERS_DATASET)
+    index = write_segments(clean_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW)
+    return register_segments(catalog, index, ORDERS_DATASET, f"{run}/segments")
 
 
 def segment_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -395,7 +400,7 @@ def segment_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = clean_log(feed)
     path = f"{run}/segments"
     write_segments(log, path, WINDOW_START, 3600, HOURS_IN_WINDOW)
-    return verify_segments(spark, path, log, WINDOW_START, 3600, HOURS_IN_WINDOW)
+    return verify_segments(spark, path, log)
 
 
 def capture_write(before: DataFrame, after: DataFrame, keys: list[str], lsn: int, commit_ts) -> DataFrame:
@@ -451,7 +456,7 @@ def changelog_net_changes(spark: SparkSession, tables_dir: str,
                           after: str = "2025-03-10 00:00:00", upto: str = "2025-03-20 00:00:00") -> DataFrame:
     """Per key changed in ``(after, upto]``: its last change and how many it had."""
     _, feed = load(spark, tables_dir)
-    log = clean_log(feed).filter(in_interval(after, upto))
+    log = clean_log(feed.filter(in_interval(after, upto)))
     others = [c for c in log.columns if c not in KEY]
     return (log.groupBy(*KEY)
             .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(LSN)).alias("_r"),

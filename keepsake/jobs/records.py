@@ -68,11 +68,15 @@ def _identity_path(live: LiveTable) -> str:
 
 
 def last_identity(live: LiveTable) -> int:
-    """The stored last identity, or the highest id if none was stored yet."""
+    """The stored last identity or the highest id, whichever is larger.
+
+    An insert publishes its rows before it stores their last identity, so after a crash in between
+    the table is ahead.
+    """
+    top = int(live.current().agg(F.max("id")).first()[0] or 0)
     if session.path_exists(live.spark, _identity_path(live)):
-        return int(json.loads(session.read_text(live.spark, _identity_path(live)))["last"])
-    top = live.current().agg(F.max("id")).first()[0]
-    return int(top or 0)
+        return max(top, int(json.loads(session.read_text(live.spark, _identity_path(live)))["last"]))
+    return top
 
 
 def insert_rows(live: LiveTable, data_values: list[str | None], clock) -> DataFrame:

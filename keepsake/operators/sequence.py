@@ -7,18 +7,12 @@ with every row of a key in one task, so a key holding a third of the data
 stalls the job.  This operator instead:
 
 1. range-partitions the rows by ``(key, order)``: range bounds include the
-   order columns, so a hot key is spread over many partitions, and pins that
-   layout with ``checkpoint()`` (lineage is cut on the shared checkpoint
-   folder, and both passes see the same partitions);
-2. summarises every partition in one small row (its first and last key,
-   boundary values and running aggregates of its last key);
-3. chains the summaries in partition order -- their number is the number of
-   partitions, not of rows -- and broadcasts the carry-in of each partition;
-4. finishes each partition with vectorised pandas code in ``mapInPandas``.
-
-Both pandas passes stream the partition's Arrow batches: a batch is treated
-like a small partition whose carry-in is the state after the previous batch,
-so a task holds about two batches in memory whatever the partition size.
+   order columns, so a hot key is spread over many parts, and pins that
+   layout with ``checkpoint()`` on the shared checkpoint folder;
+2. runs the window functions within ``(part, key)``;
+3. carries values over the edges of parts.  Only the first and the last key
+   of a part can continue in another one, so what is carried has two rows per
+   part at most, whatever the number of rows.
 
 Supported outputs per row, all within its key and in ``order``:
 ``prev_<c>`` / ``next_<c>`` (neighbouring row's value), ``max_before_<c>``
@@ -28,46 +22,13 @@ up to and including the row).
 
 from __future__ import annotations
 
-import base64
-import pickle
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
-
-from keepsake.session import ensure_on_executors
-
-_PID = "__pid"
-
-
-def _target_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, n)
-
-
-def _key_tuple(frame: pd.DataFrame, keys: list[str]):
-    return list(zip(*[frame[k].tolist() for k in keys])) if len(frame) else []
 
-
-def _none_if_na(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        return v
-    return v
-
-
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a if a >= b else b
+_PART = "__part"
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], *,
@@ -79,160 +40,47 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], *,
     ``order`` must make rows of a key totally ordered for the result to be
     deterministic.  ``max_before`` columns must be orderable scalars.
     """
-    prev, nxt, maxb, last = list(prev), list(next), list(max_before), list(last)
-    ensure_on_executors(df.sparkSession)
-    n = num_partitions or _target_partitions(df)
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
-              .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order])
-              .withColumn(_PID, F.spark_partition_id()))
-    pinned = ranged.checkpoint(eager=True)
-
-    summary_cols = sorted(set(prev + nxt + maxb + last))
-
-    def summarise(batches):
-        acc, pid = None, None
-        for b in batches:
-            if not len(b):
-                continue
-            pid = int(b[_PID].iloc[0])
-            part = _chunk_summary(b, keys, summary_cols, maxb, last)
-            acc = part if acc is None else _combine(acc, part, summary_cols, maxb, last)
-        if acc is None:
-            return
-        payload = base64.b64encode(pickle.dumps(acc["pay"])).decode("ascii")
-        yield pd.DataFrame([{"pid": pid, "first_key": acc["first_key"], "last_key": acc["last_key"],
-                             "single": acc["single"], "payload": payload}])
-
-    sschema = "pid int, first_key string, last_key string, single boolean, payload string"
-    summaries = sorted(
-        pinned.select(*keys, *summary_cols, _PID).mapInPandas(summarise, sschema).collect(),
-        key=lambda r: r["pid"])
-
-    carry_in: dict[int, dict] = {}
-    next_first: dict[int, dict] = {}
-    running = None  # carry-out of the previous non-empty partition
-    parsed = [{"pid": r["pid"], "first_key": r["first_key"], "last_key": r["last_key"], "single": r["single"],
-               "pay": pickle.loads(base64.b64decode(r["payload"]))} for r in summaries]
-    for summ in parsed:
-        if running is not None:
-            carry_in[summ["pid"]] = running
-        running = _carry_out(running, summ, summary_cols, maxb, last)
-    for cur, nxt_summ in zip(parsed, parsed[1:]):
-        next_first[cur["pid"]] = {"key": nxt_summ["first_key"],
-                                  **{c: nxt_summ["pay"][f"first_{c}"] for c in nxt}}
-
-    carry_b = df.sparkSession.sparkContext.broadcast((carry_in, next_first))
-
-    out_fields = list(pinned.drop(_PID).schema.fields)
-    types = {f.name: f.dataType for f in pinned.schema.fields}
-    extra = ([StructField(f"prev_{c}", types[c]) for c in prev]
-             + [StructField(f"next_{c}", types[c]) for c in nxt]
-             + [StructField(f"max_before_{c}", types[c]) for c in maxb]
-             + [StructField(f"last_{c}", types[c]) for c in last])
-    out_schema = StructType(out_fields + extra)
-    out_names = [f.name for f in out_fields]
-    spec = (keys, out_names, prev, nxt, maxb, last, summary_cols)
-
-    def finish(batches):
-        pending, carry, pid = None, None, None
-        for b in batches:
-            if not len(b):
-                continue
-            b = b.reset_index(drop=True)
-            if pending is None:
-                pid = int(b[_PID].iloc[0])
-                carry = carry_b.value[0].get(pid)
-                pending = b
-                continue
-            ahead = {"key": repr(_key_tuple(b.iloc[:1], keys)[0]),
-                     **{c: _none_if_na(b[c].iloc[0]) for c in nxt}}
-            yield _finish_chunk(pending, carry, ahead, spec)
-            carry = _carry_out(carry, _chunk_summary(pending, keys, summary_cols, maxb, last),
-                               summary_cols, maxb, last)
-            pending = b
-        if pending is not None:
-            yield _finish_chunk(pending, carry, carry_b.value[1].get(pid), spec)
-
-    return pinned.mapInPandas(finish, out_schema)
-
-
-def _chunk_summary(frame: pd.DataFrame, keys, cols, maxb, last) -> dict:
-    """First and last key and values of a sorted chunk, and aggregates of its last key's rows."""
-    kt = _key_tuple(frame, keys)
-    tail = frame[[k == kt[-1] for k in kt]]
-    pay = {}
-    for c in cols:
-        pay[f"first_{c}"] = _none_if_na(frame[c].iloc[0])
-        pay[f"last_{c}"] = _none_if_na(frame[c].iloc[-1])
-        nonnull = tail[c].dropna()
-        pay[f"tailmax_{c}"] = _none_if_na(nonnull.max()) if c in maxb and len(nonnull) else None
-        pay[f"taillast_{c}"] = _none_if_na(nonnull.iloc[-1]) if c in last and len(nonnull) else None
-    return {"first_key": repr(kt[0]), "last_key": repr(kt[-1]), "single": kt[0] == kt[-1], "pay": pay}
-
-
-def _combine(a: dict, b: dict, cols, maxb, last) -> dict:
-    """Summary of chunk ``a`` followed by chunk ``b``."""
-    joined = b["last_key"] == a["last_key"] and b["single"]
-    pay = {}
-    for c in cols:
-        pay[f"first_{c}"] = a["pay"][f"first_{c}"]
-        pay[f"last_{c}"] = b["pay"][f"last_{c}"]
-        if joined:
-            pay[f"tailmax_{c}"] = _max(a["pay"][f"tailmax_{c}"], b["pay"][f"tailmax_{c}"])
-            own = b["pay"][f"taillast_{c}"]
-            pay[f"taillast_{c}"] = own if own is not None else a["pay"][f"taillast_{c}"]
-        else:
-            pay[f"tailmax_{c}"] = b["pay"][f"tailmax_{c}"]
-            pay[f"taillast_{c}"] = b["pay"][f"taillast_{c}"]
-    return {"first_key": a["first_key"], "last_key": b["last_key"],
-            "single": a["single"] and joined and a["first_key"] == b["last_key"], "pay": pay}
-
-
-def _carry_out(running: dict | None, summ: dict, cols, maxb, last) -> dict:
-    """State after a chunk (last key, its last values, running max and fill), given the state before."""
-    out = {"key": summ["last_key"]}
-    for c in cols:
-        out[f"last_{c}"] = summ["pay"][f"last_{c}"]
-    same = running is not None and summ["single"] and running["key"] == summ["last_key"]
-    for c in maxb:
-        out[f"max_{c}"] = _max(summ["pay"][f"tailmax_{c}"], running.get(f"max_{c}") if same else None)
-    for c in last:
-        own = summ["pay"][f"taillast_{c}"]
-        out[f"fill_{c}"] = own if own is not None else (running.get(f"fill_{c}") if same else None)
-    return out
-
-
-def _finish_chunk(frame: pd.DataFrame, cin: dict | None, nf: dict | None, spec) -> pd.DataFrame:
-    """Neighbour and running columns for one sorted chunk, given its carry-in and the next row."""
-    keys, out_names, prev, nxt, maxb, last, _cols = spec
-    kt = _key_tuple(frame, keys)
-    gid = pd.Series(pd.factorize(pd.Series([repr(k) for k in kt]))[0], index=frame.index)
-    first_key, last_key = repr(kt[0]), repr(kt[-1])
-    in_first = gid == gid.iloc[0]
-    head_carry = cin if (cin is not None and cin["key"] == first_key) else None
-    g = frame.groupby(gid, sort=False)
-    res = frame[out_names].copy()
-    for c in prev:
-        col = g[c].shift(1).astype(object)
-        if head_carry is not None:
-            col.iloc[0] = head_carry[f"last_{c}"]
-        res[f"prev_{c}"] = col.where(pd.notna(col), None)
-    for c in nxt:
-        col = g[c].shift(-1).astype(object)
-        if nf is not None and nf["key"] == last_key:
-            col.iloc[-1] = nf[c]
-        res[f"next_{c}"] = col.where(pd.notna(col), None)
-    for c in maxb:
-        cm = g[c].cummax().groupby(gid, sort=False).ffill()
-        before = cm.groupby(gid, sort=False).shift(1).astype(object)
-        if head_carry is not None and head_carry.get(f"max_{c}") is not None:
-            hc = head_carry[f"max_{c}"]
-            before.loc[in_first] = before[in_first].map(lambda v: hc if pd.isna(v) else _max(v, hc))
-        res[f"max_before_{c}"] = before.where(pd.notna(before), None)
-    for c in last:
-        filled = g[c].ffill().astype(object)
-        if head_carry is not None and head_carry.get(f"fill_{c}") is not None:
-            hc = head_carry[f"fill_{c}"]
-            filled.loc[in_first] = filled[in_first].map(lambda v: hc if pd.isna(v) else v)
-        res[f"last_{c}"] = filled.where(pd.notna(filled), None)
-    return res
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [F.col(c).asc_nulls_first() for c in order]
+    rows = (df.repartitionByRange(max(1, n), *[F.col(c).asc_nulls_first() for c in keys], *by)
+            .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True))
+
+    own = Window.partitionBy(_PART, *keys).orderBy(*by)
+    before = own.rowsBetween(Window.unboundedPreceding, -1)
+    upto = own.rowsBetween(Window.unboundedPreceding, 0)
+    seen = rows.select(
+        "*", F.lag(F.lit(False), 1, True).over(own).alias("__first"), F.lead(F.lit(False), 1, True).over(own).alias("__last"),
+        *[F.lag(c).over(own).alias(f"prev_{c}") for c in prev],
+        *[F.lead(c).over(own).alias(f"next_{c}") for c in next],
+        *[F.max(c).over(before).alias(f"max_before_{c}") for c in max_before],
+        *[F.last(c, ignorenulls=True).over(upto).alias(f"last_{c}") for c in last])
+
+    key = F.struct(*keys)
+    ends = rows.groupBy(_PART).agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    ends = ends.select(_PART, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("__key")).select(
+        F.col(_PART).alias("__at"), *[F.col("__key")[c].alias(f"__{c}") for c in keys])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in keys]
+    edge = seen.filter("__first or __last").join(F.broadcast(ends), reduce(and_, same, F.col(_PART) == F.col("__at")))
+    nothing = F.lit(None)
+    parts = edge.groupBy("__at", *[f"__{c}" for c in keys]).agg(
+        F.lit(0).alias("__"),
+        *[F.max(F.when(F.col("__last"), F.struct(F.col(c).alias("v")))).alias(f"p_{c}") for c in prev],
+        *[F.max(F.when(F.col("__first"), F.struct(F.col(c).alias("v")))).alias(f"n_{c}") for c in next],
+        *[F.max(F.when(F.col("__last"), F.greatest(c, f"max_before_{c}"))).alias(f"m_{c}") for c in max_before],
+        *[F.max(F.when(F.col("__last"), F.struct(F.col(f"last_{c}").alias("v")))).alias(f"l_{c}") for c in last])
+    along = Window.partitionBy(*[f"__{c}" for c in keys]).orderBy("__at")
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(
+        "__at", *[f"__{c}" for c in keys],
+        *[F.lag(f"p_{c}").over(along)["v"].alias(f"p_{c}") for c in prev],
+        *[F.lead(f"n_{c}").over(along)["v"].alias(f"n_{c}") for c in next],
+        *[F.max(f"m_{c}").over(earlier).alias(f"m_{c}") for c in max_before],
+        *[F.last(F.col(f"l_{c}")["v"], ignorenulls=True).over(earlier).alias(f"l_{c}") for c in last])
+
+    met = seen.join(F.broadcast(carried), reduce(and_, same, F.col(_PART) == F.col("__at")), "left")
+    return met.select(
+        *df.columns,
+        *[F.when(F.col("__first"), F.col(f"p_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in prev],
+        *[F.when(F.col("__last"), F.col(f"n_{c}")).otherwise(F.col(f"next_{c}")).alias(f"next_{c}") for c in next],
+        *[F.greatest(f"max_before_{c}", f"m_{c}").alias(f"max_before_{c}") for c in max_before],
+        *[F.coalesce(f"last_{c}", f"l_{c}").alias(f"last_{c}") for c in last])

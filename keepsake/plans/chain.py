@@ -83,7 +83,7 @@ def successor_table(sets: DataFrame, positions: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("log"), F.struct(F.col("log.to_lsn"), F.col("log.backup_id"))).alias("log")))
 
 
-def _jump_levels(succ: DataFrame, max_levels: int = 40) -> list[DataFrame]:
+def _jump_levels(succ: DataFrame) -> list[DataFrame]:
     """Jump tables: level k maps ``(dataset, p)`` to the position 2^k logs on.
 
     Columns: ``dataset, p, q`` (position after the jump) and ``mx`` (largest
@@ -93,7 +93,7 @@ def _jump_levels(succ: DataFrame, max_levels: int = 40) -> list[DataFrame]:
     lvl = succ.select("dataset", "p", F.col("log.to_lsn").alias("q"), F.col("log.as_of_ts").alias("mx"))
     lvl = lvl.checkpoint(eager=True)
     levels = [lvl]
-    while len(levels) < max_levels:
+    while True:  # every log moves its position forward, so jumps run out
         a = levels[-1].alias("a")
         b = levels[-1].alias("b")
         nxt = (a.join(b, (F.col("a.dataset") == F.col("b.dataset")) & (F.col("a.q") == F.col("b.p")))

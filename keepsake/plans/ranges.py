@@ -5,9 +5,10 @@ this lsn" or "which segments overlap".  An equi-join on the dataset alone
 would pair every segment of a dataset with every other one.  Instead each
 interval is split into fixed-width bins of the lsn axis, the join runs on
 ``(key, bin)`` and the exact condition is applied after it.  The bin width
-comes from the data (a high percentile of interval lengths, one aggregate
-value), so a typical interval touches one or two bins, and a hot dataset is
-spread over as many join keys as it has bins.
+comes from the data (a high percentile of interval lengths, and at least
+their mean), so a typical interval touches one or two bins, all intervals
+together touch three times their number at most, however long some are, and
+a hot dataset is spread over as many join keys as it has bins.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ BIN = "_bin"
 
 
 def choose_bin_width(intervals: DataFrame, lo: str, hi: str, quantile: float = 0.9) -> int:
-    """Bin width from the ``quantile`` of interval lengths (at least 1)."""
-    v = intervals.agg(F.percentile_approx(F.col(hi) - F.col(lo) + F.lit(1), quantile, 1000)).first()[0]
-    return max(1, int(v or 1))
+    """Bin width: the ``quantile`` of interval lengths or their mean, whichever is larger (at least 1)."""
+    length = F.when(F.col(hi) >= F.col(lo), F.col(hi) - F.col(lo) + F.lit(1))
+    usual, mean = intervals.agg(F.percentile_approx(length, quantile, 1000), F.ceil(F.avg(length))).first()
+    return max(1, int(usual or 1), int(mean or 1))
 
 
 def _bin_of(col: Column, width: int) -> Column:

@@ -40,12 +40,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The cluster's ``spark.checkpoint.dir`` is always used when set.  Without
     it the folder goes under the session's warehouse location
     (``spark.sql.warehouse.dir``), the shared place the session keeps its
-    tables -- never a machine-local temporary folder.
+    tables.  On a cluster a warehouse on the local disk is refused, as other
+    machines could not read it.
     """
     found = checkpoint_dir(spark)
     if found:
         return found
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    on_disk = warehouse.startswith("file:") or "://" not in warehouse
+    if on_disk and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     folder = f"{warehouse}/keepsake_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return checkpoint_dir(spark) or folder

@@ -23,7 +23,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from keepsake import session
 from keepsake.functions.changes import COMMIT_TS, LSN, period_bound, period_index
+from keepsake.functions.digest import count_and_digest
 from keepsake.operators.diff import _group_columns
+from keepsake.plans.ranges import choose_bin_width, points_in_intervals
 
 SEGMENT = "segment"
 
@@ -55,9 +57,11 @@ def segment_index(log: DataFrame, origin, width_seconds: int, count: int) -> Dat
 
 
 def with_segment(log: DataFrame, origin, width_seconds: int, count: int) -> DataFrame:
-    """The changes that fall in segments 1..count, tagged with their segment."""
-    return (log.withColumn(SEGMENT, period_index(COMMIT_TS, origin, width_seconds))
-            .filter((F.col(SEGMENT) >= 1) & (F.col(SEGMENT) <= count)))
+    """The changes tagged with their segment; one outside segments 1..count makes the job fail."""
+    k = period_index(COMMIT_TS, origin, width_seconds)
+    outside = F.raise_error(F.concat(F.lit(f"outside the {count} segments from {origin}: a change of "),
+                                     F.coalesce(F.col(COMMIT_TS).cast("string"), F.lit("no commit time"))))
+    return log.withColumn(SEGMENT, F.when((k >= 1) & (k <= count), k).otherwise(outside.cast("bigint")))
 
 
 def write_segments(log: DataFrame, path: str, origin, width_seconds: int, count: int,
@@ -70,7 +74,7 @@ def write_segments(log: DataFrame, path: str, origin, width_seconds: int, count:
     tagged = with_segment(log, origin, width_seconds, count)
     (tagged.repartitionByRange(n, SEGMENT, LSN).sortWithinPartitions(SEGMENT, LSN)
      .write.mode("errorifexists").partitionBy(SEGMENT).parquet(f"{path}/data"))
-    index = segment_index(log, origin, width_seconds, count)
+    index = segment_index(read_segments(spark, path, log.schema), origin, width_seconds, count)
     index.coalesce(1).write.mode("errorifexists").parquet(f"{path}/index")
     return read_index(spark, path)
 
@@ -103,26 +107,28 @@ def _readable_segments(spark: SparkSession, path: str, schema: StructType) -> tu
             continue
         k = int(name.split("=", 1)[1])
         try:
-            spark.read.schema(schema).parquet(f"{path}/data/{name}").count()
+            # A count would read the footers only; the digest reads every page.
+            count_and_digest(spark.read.schema(schema).parquet(f"{path}/data/{name}")).collect()
             ok.append(k)
         except Exception:
             bad.append(k)
     return ok, bad
 
 
-def verify_segments(spark: SparkSession, path: str, expected_log: DataFrame, origin,
-                    width_seconds: int, count: int) -> DataFrame:
+def verify_segments(spark: SparkSession, path: str, expected_log: DataFrame) -> DataFrame:
     """Per segment: expected and actual rows, ok and reason, without applying anything.
 
-    The expected rows are ``expected_log`` cut by the same boundaries.  Both
+    The expected rows are those of ``expected_log`` with ``from_lsn < _lsn <= to_lsn``
+    of the stored index, so a wrong bound shows as well as a wrong row.  Both
     sides are compared as multisets of whole rows in one aggregation keyed
     by (segment, row).  The archive is first read in one job; if a file is
     damaged that job fails, and only then is each segment read on its own
     to tell the unreadable ones apart.
     """
     schema = expected_log.schema
-    expected = with_segment(expected_log, origin, width_seconds, count)
-    index = segment_index(expected_log, origin, width_seconds, count).select(SEGMENT, "segment_end")
+    index = read_index(spark, path)
+    ranges = index.select(SEGMENT, (F.col("from_lsn") + 1).alias("_lo"), F.col("to_lsn").alias("_hi"))
+    expected = points_in_intervals(expected_log, LSN, ranges, "_lo", "_hi", [], choose_bin_width(ranges, "_lo", "_hi"))
     present = [int(n.split("=", 1)[1]) for n in session.list_dir(spark, f"{path}/data")
                if n.startswith(f"{SEGMENT}=")]
     cols = schema.fieldNames()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,31 +30,42 @@ def write_new(df: DataFrame, path: str) -> str:
     return path
 
 
-def version_path(table_dir: str, version: int) -> str:
+def _commit_file(table_dir: str, version: int) -> str:
     return f"{table_dir.rstrip('/')}/v{version:08d}"
 
 
+def version_path(spark: SparkSession, table_dir: str, version: int) -> str:
+    """The folder that holds the rows of a published version."""
+    return f"{table_dir.rstrip('/')}/{session.read_text(spark, _commit_file(table_dir, version))}"
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(n[1:]) for n in session.list_dir(spark, table_dir) if n.startswith("v") and n[1:].isdigit())
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     """Highest published version of a versioned table, or None."""
-    versions = [int(n[1:]) for n in session.list_dir(spark, table_dir)
-                if n.startswith("v") and n[1:].isdigit()]
-    return max(versions) if versions else None
+    # A commit file that is still empty belongs to a writer that is just publishing.
+    done = (v for v in reversed(_versions(spark, table_dir)) if session.read_text(spark, _commit_file(table_dir, v)))
+    return next(done, None)
 
 
 def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
     """Write ``df`` as the next version of a versioned table.
 
-    The rows are written to a staging folder first and published with one
-    rename, so readers never see a half-written version and a failed write
-    leaves the previous version current.
+    The rows go to a folder with a name of its own.  A small commit file that
+    names the folder publishes them; it is created without overwriting, so of
+    two writers that aim at the same version one fails and neither loses rows.
+    A write that fails leaves the previous version current and the way free.
     """
-    current = latest_version(spark, table_dir)
-    nxt = 0 if current is None else current + 1
-    staging = f"{table_dir.rstrip('/')}/_staging_{nxt:08d}"
-    df.write.mode("errorifexists").parquet(staging)
-    if not session.rename(spark, staging, version_path(table_dir, nxt)):
-        session.delete_own(spark, staging)
-        raise RuntimeError(f"version {nxt} of {table_dir} was published by another writer")
+    nxt = max(_versions(spark, table_dir), default=-1) + 1
+    folder = f"rows-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/{folder}")
+    try:
+        session.write_text(spark, _commit_file(table_dir, nxt), folder)
+    except Exception as error:
+        session.delete_own(spark, f"{table_dir.rstrip('/')}/{folder}")
+        raise RuntimeError(f"version {nxt} of {table_dir} was published by another writer") from error
     return nxt
 
 
@@ -66,4 +79,4 @@ def read_version(spark: SparkSession, table_dir: str, version: int | None = None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(version_path(table_dir, version))
+    return reader.parquet(version_path(spark, table_dir, version))

@@ -17,7 +17,8 @@ def _plan(df) -> str:
 def test_point_in_time_plan_pushes_the_cutoff_and_avoids_windows(spark, sf001):
     base, feed = orders.load(spark, sf001)
     plan = _plan(state_at(base, orders.replay_log(feed), orders.KEY, "2025-03-21 12:00:00"))
-    assert "PushedFilters: [IsNotNull(_commit_ts), LessThanOrEqual(_commit_ts,2025-03-21T12:00)" in plan
+    pushed = [line.split("PushedFilters: ")[1] for line in plan.splitlines() if "_lsn" in line and "PushedFilters: " in line]
+    assert pushed and all("LessThanOrEqual(_commit_ts,2025-03-21T12:00)" in x and "In(_op, [" in x for x in pushed)
     assert "Window" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 

@@ -67,9 +67,11 @@ def _log_position(catalog: BackupCatalog, dataset: str) -> int:
 
 def take_full_backup(spark: SparkSession, tables: dict[str, DataFrame], catalog: BackupCatalog,
                      dataset: str, dest: str, name: str, media_name: str | None = None,
-                     media_id: int | None = None, clock=None) -> tuple[DataFrame, int]:
+                     media_id: int | None = None, clock=None, to_lsn: int | None = None) -> tuple[DataFrame, int]:
     """Copy ``tables`` to ``dest``, then register one FULL set (and its media).
 
+    ``to_lsn`` is the last commit that the tables hold, by default the newest one registered.
+
     Returns the manifest and the new ``backup_id``.  A backup only reads the
     dataset, so it runs whatever the dataset's state.
     """
@@ -81,7 +83,7 @@ def take_full_backup(spark: SparkSession, tables: dict[str, DataFrame], catalog:
     backup_id = catalog.next_id()
     catalog.append_sets(catalog.new_set_row(
         backup_id, dataset, "FULL", name, started, started, started,
-        None, _log_position(catalog, dataset), size, media_id))
+        None, _log_position(catalog, dataset) if to_lsn is None else to_lsn, size, media_id))
     return manifest, backup_id
 
 

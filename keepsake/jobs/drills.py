@@ -60,11 +60,14 @@ def run_drill(spark: SparkSession, table: DataFrame, run_dir: str, snapshot_at,
     live.delete_where(accident, _ts(accident_at))
 
     log = live.log()
-    tail = orders.archive_tail(log, catalog, DRILL_DATASET, f"{run_dir}/media/tail")
+    tail = orders.archive_tail(log, catalog, DRILL_DATASET, f"{run_dir}/media/tail", taken_at=_ts(tail_at))
 
     base = restore_snapshot(spark, snap, publish=False)[DRILL_TABLE]
     restored = replay_keyless(base, tail, _ts(stop_at)) if replay else base
     out = live.publish(restored)
+    # A new chain starts after the undone commits, so that no later restore replays them.
+    backups.take_full_backup(spark, {DRILL_TABLE: out}, catalog, DRILL_DATASET, f"{run_dir}/media/full-after-restore",
+                             "after restore", "after restore", clock=_ts(tail_at))
     catalog.set_state(DRILL_DATASET, ONLINE)
     return out
 

@@ -29,6 +29,7 @@ from keepsake.operators.state import (
     apply_latest, check_cutoff, latest_changes, state_at,
 )
 from keepsake import session
+from keepsake.jobs.backups import take_full_backup
 from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
 from keepsake.sources.segments import verify_segments, write_segments
 from keepsake.sources.differentials import check_base, read_differential, write_differential
@@ -61,6 +62,19 @@ def orders_state(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame
     return state_at(base, replay_log(feed), KEY, cutoff)
 
 
+def changed_since_base(base: DataFrame, log: DataFrame, cutoff) -> DataFrame:
+    """Net changes from ``base`` to its state at ``cutoff``; only keys in the log are compared."""
+    latest = latest_changes(log, KEY, upto=cutoff)
+    touched = base.join(latest.select(*KEY), KEY, "left_semi").select(*base.columns)
+    return keyed_diff(touched, latest.filter(F.col(OP) != "D").select(*base.columns), KEY)
+
+
+def touched_after(base: DataFrame, log: DataFrame, moment) -> tuple[DataFrame, DataFrame]:
+    """The base rows and changes of keys that changed after ``moment``; the others are now as they were then."""
+    keys = log.filter(in_interval(moment, None)).select(*KEY).distinct()
+    return tuple(df.join(keys, KEY, "left_semi").select(*df.columns) for df in (base, log))
+
+
 # -- restores ----------------------------------------------------------------
 
 def restore_point_in_time(spark: SparkSession, tables_dir: str,
@@ -87,18 +101,21 @@ def snapshot_differential(spark: SparkSession, tables_dir: str,
                           cutoff: str = "2025-03-15 00:00:00") -> DataFrame:
     """Net changed order rows between the snapshot and the state at ``cutoff``.
 
-    The differential is written with the identity of its base and registered
-    as a DIFF set whose ``from_lsn`` is the snapshot's position; the rows
-    read back are returned.
+    The snapshot is stored and registered first, as a FULL set at position 0.
+    The differential is refused unless its base is that set's table; it is
+    registered as a DIFF set that starts there, and the rows read back are
+    returned.
     """
     base, feed = load(spark, tables_dir)
     log = replay_log(feed)
-    current = state_at(base, log, KEY, cutoff)
     run = session.new_run_dir(spark, "snapshot_differential")
     catalog = orders_catalog(spark, tables_dir, run)
+    full, _ = take_full_backup(spark, {"order_rows": base}, catalog, ORDERS_DATASET, f"{run}/media/full", "full",
+                               "full", clock=WINDOW_START, to_lsn=0)
     to_lsn = lsn_at(log, cutoff)
     path = f"{run}/media/diff"
-    diff = write_differential(base, keyed_diff(base, current, KEY), path, from_lsn=0, to_lsn=to_lsn)
+    diff = write_differential(base, changed_since_base(base, log, cutoff), path, full.first().asDict(),
+                              from_lsn=0, to_lsn=to_lsn)
     stamp = _ts(cutoff)
     media_id = catalog.add_media("diff", path)
     catalog.append_sets(catalog.new_set_row(catalog.next_id(), ORDERS_DATASET, "DIFF", "diff", stamp, stamp,
@@ -115,7 +132,7 @@ def restore_differential(spark: SparkSession, tables_dir: str,
     """
     base, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "restore_differential")
-    diff = keyed_diff(base, state_at(base, replay_log(feed), KEY, cutoff), KEY)
+    diff = changed_since_base(base, replay_log(feed), cutoff)
     write_differential(base, diff, f"{run}/media/diff")
     return apply_stored_differential(spark, base, f"{run}/media/diff")
 
@@ -131,7 +148,7 @@ def recover_deleted_rows(spark: SparkSession, tables_dir: str,
                          safe_point: str = "2025-03-21 12:00:00") -> DataFrame:
     """Orders that existed at ``safe_point`` and are gone at the end of the log."""
     base, feed = load(spark, tables_dir)
-    log = replay_log(feed)
+    base, log = touched_after(base, replay_log(feed), safe_point)
     then = state_at(base, log, KEY, safe_point)
     now = state_at(base, log, KEY, None)
     return then.join(now.select(*KEY), KEY, "left_anti")
@@ -149,7 +166,7 @@ def undo_to_point_diff(spark: SparkSession, tables_dir: str,
                        target: str = "2025-03-21 12:00:00") -> DataFrame:
     """Changes that turn the current table back into its state at ``target``."""
     base, feed = load(spark, tables_dir)
-    log = replay_log(feed)
+    base, log = touched_after(base, replay_log(feed), target)
     return keyed_diff(state_at(base, log, KEY, None), state_at(base, log, KEY, target), KEY)
 
 
@@ -305,9 +322,11 @@ def changelog_archive(spark: SparkSession, tables_dir: str,
     return seg
 
 
-def archive_tail(log: DataFrame, catalog: BackupCatalog, dataset: str, path: str) -> DataFrame:
+def archive_tail(log: DataFrame, catalog: BackupCatalog, dataset: str, path: str, taken_at=None) -> DataFrame:
     """Save every change after the dataset's archived log, register it as a tail, close the dataset.
 
+    The set is complete up to ``taken_at``, or to its last change if that isn't given.
+
     The start is the highest ``to_lsn`` of the dataset's successful LOG sets
     (one aggregate row); the segment has no upper bound.  The dataset is set
     to RESTORING, in which write jobs refuse to run until a restore is
@@ -319,7 +338,7 @@ def archive_tail(log: DataFrame, catalog: BackupCatalog, dataset: str, path: str
              .agg(F.max("to_lsn"), F.max("as_of_ts")).first())
     start = int(start or 0)
     seg = archive_segment(log, path, start, None)
-    register_log_set(catalog, dataset, "tail", path, seg, start, None, None, is_tail=True, empty_at=covered_to)
+    register_log_set(catalog, dataset, "tail", path, seg, start, None, taken_at, is_tail=True, empty_at=covered_to)
     catalog.set_state(dataset, RESTORING)
     return seg
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
@@ -38,9 +39,12 @@ PROGRESS_SCHEMA = StructType([
 
 def archive_stream(spark: SparkSession, source: str, schema: StructType, out_root: str,
                    keys: list[str], checkpoint: str, origin, lateness_hours: int = 36,
-                   max_files_per_trigger: int | None = None) -> None:
+                   max_files_per_trigger: int | None = None, processing_time: str | None = None) -> StreamingQuery:
     """Archive valid changes as one segment per micro-batch.
 
+    With ``processing_time`` (such as ``"15 minutes"``) the stream goes on at that interval until
+    the returned query is stopped; without it, it ends when it has archived what is there.
+
     Outputs under ``out_root``: ``segments/batch=<n>`` (the new valid changes
     of batch n, without ``_received_at``, sorted by ``_lsn``),
     ``quarantine/batch=<n>`` (rows with an invalid ``_op``), ``ids`` (change
@@ -77,7 +81,7 @@ def archive_stream(spark: SparkSession, source: str, schema: StructType, out_roo
             to_lsn = max(int(to_lsn or 0), int(done or 0))
         registered.write(spark.createDataFrame([(batch_id, top, to_lsn)], PROGRESS_SCHEMA), batch_id)
 
-    run_file_stream(spark, source, schema, checkpoint, handle, max_files_per_trigger)
+    return run_file_stream(spark, source, schema, checkpoint, handle, max_files_per_trigger, processing_time)
 
 
 def archived_changes(spark: SparkSession, out_root: str, schema: StructType) -> DataFrame:
@@ -191,13 +195,12 @@ def replica_stream(spark: SparkSession, base: DataFrame, source: str, schema: St
     deltas = f"{root}/replica/delta"
     if not bases._versions():
         bases.write(base.select(*cols, F.lit(0).cast("bigint").alias(APPLIED), F.lit(False).alias(DELETED)), 0)
-    ids = ChangeIds(spark, f"{root}/ids", keys)
     payload = _payload(schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, bad = split_valid(batch)
         write_batch(bad, f"{root}/quarantine", batch_id)
-        latest = latest_changes(ids.fresh(valid, batch_id).select(*payload), keys)
+        latest = latest_changes(valid.select(*payload), keys)
         write_batch(latest.select(*cols, F.col(LSN).alias(APPLIED), (F.col(OP) == "D").alias(DELETED)),
                     deltas, batch_id)
         if (batch_id + 1) % compact_every == 0:

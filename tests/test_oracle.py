@@ -5,10 +5,11 @@ import os
 import pytest
 
 from compare import diff_summary, duck_connection, duck_rows, spark_rows
-from keepsake.jobs import catalog, drills, orders, records, stock, streams
+from keepsake.jobs import catalog, chains, drills, orders, records, stock, streams
 
 CASES = {
     "restore_point_in_time": (orders.restore_point_in_time, orders.ORDERS_AT_CUTOFF_SQL),
+    "restore_chain_apply": (chains.restore_chain_apply, orders.ORDERS_AT_CUTOFF_SQL),
     "snapshot_differential": (orders.snapshot_differential, orders.ORDERS_DIFFERENTIAL_SQL),
     "recover_deleted_rows": (orders.recover_deleted_rows, orders.ORDERS_DELETED_SINCE_SQL),
     "changelog_archive": (orders.changelog_archive, orders.ARCHIVED_INTERVAL_SQL),

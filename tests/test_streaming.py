@@ -58,6 +58,21 @@ def test_archive_stream_restarts_without_loss_or_repeats(spark):
     assert streams.registered_to_lsn(spark, f"{root}/out") == 41
 
 
+def test_archive_stream_runs_on_an_interval_and_resumes(spark):
+    rows = _feed()
+    root = _setup(spark, "interval")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for name, part in (("a", rows[:20]), ("b", rows[18:])):  # two changes come twice
+        _write_files(spark, f"{root}/in/{name}", [part])
+        query = streams.archive_stream(spark, f"{root}/in/*/*", schema, f"{root}/out", ["k"], f"{root}/ckpt", T0,
+                                       processing_time="1 second")
+        assert query.isActive
+        query.processAllAvailable()
+        query.stop()
+    got = sorted(tuple(r) for r in streams.archived_changes(spark, f"{root}/out", schema).collect())
+    assert got == sorted({r[:5] for r in rows if r[2] in ("I", "U", "D")})
+
+
 def test_replica_and_counts_streams_equal_batch_results(spark):
     rows = _feed()
     root = _setup(spark, "replica")

@@ -11,6 +11,7 @@ later moments start there and can't replay what was undone.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,19 @@ from keepsake import session
 from keepsake.functions.changes import COMMIT_TS, LSN, OP
 from keepsake.jobs.backups import take_full_backup
 from keepsake.jobs.orders import (
-    DAYS_IN_WINDOW, KEY, ORDERS_DATASET, WINDOW_START, changed_since_base, clean_log, load, lsn_at, register_segments,
+    HOURS_IN_WINDOW, KEY, ORDERS_DATASET, WINDOW_START, changed_since_base, clean_log, load, lsn_at, register_segments, replay_log,
 )
 from keepsake.operators.diff import apply_keyed_diff
 from keepsake.operators.state import state_at
 from keepsake.plans.chain import plan_chains, successful
 from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
-from keepsake.sources.differentials import check_base, read_differential, write_differential
+from keepsake.sources.differentials import check_base, read_differential, table_identity, write_differential
 from keepsake.sources.segments import write_segments
 from keepsake.sources.snapshots import read_snapshot
 from keepsake.sources.tables import read_version, write_version
 
 TABLE = "order_rows"
+STOPS = ("2025-03-10 12:30:00", "2025-03-21 12:00:00", "2025-03-29 23:45:00")
 
 
 class ChainIncomplete(ValueError):
@@ -103,7 +105,7 @@ def restore_from_sets(spark: SparkSession, catalog: BackupCatalog, dataset: str,
 
 
 def archive_orders(spark: SparkSession, tables_dir: str, run_dir: str, diff_at: str) -> BackupCatalog:
-    """A FULL of the orders, a DIFF at ``diff_at`` and a LOG segment for each day, in a new catalog."""
+    """A FULL of the orders, a DIFF at ``diff_at`` and a LOG segment for each hour, in a new catalog."""
     base, feed = load(spark, tables_dir)
     log = clean_log(feed)
     catalog = BackupCatalog.create(spark, f"{run_dir}/catalog")
@@ -113,15 +115,26 @@ def archive_orders(spark: SparkSession, tables_dir: str, run_dir: str, diff_at:
     media_id = catalog.add_media("diff", path)
     catalog.append_sets(catalog.new_set_row(
         catalog.next_id(), ORDERS_DATASET, "DIFF", "diff", stamp, stamp, stamp, 0, to_lsn, session.total_size(spark, path), media_id))
-    index = write_segments(log, f"{run_dir}/media/log", WINDOW_START, 86400, DAYS_IN_WINDOW)
+    index = write_segments(log, f"{run_dir}/media/log", WINDOW_START, 3600, HOURS_IN_WINDOW)
     register_segments(catalog, index, ORDERS_DATASET, f"{run_dir}/media/log")
     return catalog
 
 
-def restore_chain_apply(spark: SparkSession, tables_dir: str, cutoff: str = "2025-03-21 12:00:00",
-                        restored_at: str = "2025-03-31 02:00:00") -> DataFrame:
-    """Archive the orders as FULL, DIFF and daily LOG sets, then rebuild them at ``cutoff`` from those sets alone."""
+def restore_chain_apply(spark: SparkSession, tables_dir: str, stops: tuple[str, ...] = STOPS) -> DataFrame:
+    """The orders at each of ``stops``, rebuilt from archived FULL, DIFF and hourly LOG sets alone.
+
+    Each result is written and compared with a replay of the feed; a difference makes the job fail.
+    Returns the order columns behind ``stop_at``.
+    """
     run = session.new_run_dir(spark, "restore_chain_apply")
     catalog = archive_orders(spark, tables_dir, run, "2025-03-15 00:00:00")
-    return restore_from_sets(spark, catalog, ORDERS_DATASET, TABLE, KEY, dt.datetime.fromisoformat(cutoff),
-                             f"{run}/restored/{TABLE}", f"{run}/media/full-after-restore", dt.datetime.fromisoformat(restored_at))
+    base, feed = load(spark, tables_dir)
+    found = []
+    for i, stop in enumerate(map(dt.datetime.fromisoformat, stops)):
+        rebuilt = read_chain(spark, chain_sets(catalog, ORDERS_DATASET, stop), TABLE, KEY, stop)
+        rebuilt.write.parquet(f"{run}/restored/{i}")
+        restored = spark.read.schema(base.schema).parquet(f"{run}/restored/{i}")
+        if table_identity(restored) != table_identity(state_at(base, replay_log(feed), KEY, stop)):
+            raise RuntimeError(f"the archived sets don't give the orders of {stop}")
+        found.append(restored.select(F.lit(stop).cast("timestamp_ntz").alias("stop_at"), "*"))
+    return reduce(DataFrame.unionByName, found)

@@ -49,9 +49,12 @@ def _usual(n: int) -> float:
 
 
 def fit(rows: DataFrame, inputs: list[str], sample: int = 20_000, trees: int = 200, size: int = 256, seed: int = 8) -> Forest:
-    """Fit trees of ``size`` rows each on ``sample`` rows of ``rows`` at most, those with the least seeded hashes."""
-    picked = rows.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs]).orderBy(F.xxhash64(F.lit(seed), *inputs)).limit(sample)
-    x = picked.toPandas().sort_values(inputs).to_numpy()
+    """Fit trees of ``size`` rows each on ``sample`` rows of ``rows`` at most, those with the least seeded hashes.
+
+    The hash is over all columns of ``rows``.  With an id among them, rows with equal inputs are drawn one by one.
+    """
+    picked = rows.select(F.xxhash64(F.lit(seed), *rows.columns).alias("_draw"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs])
+    x = picked.orderBy("_draw").limit(sample).drop("_draw").toPandas().sort_values(inputs).to_numpy()
     rng, size = np.random.default_rng(seed), min(size, len(x))
     limit, made = int(np.ceil(np.log2(max(size, 2)))) + 4, []
     for _ in range(trees if len(x) else 1):

@@ -82,10 +82,12 @@ def _holds(x: np.ndarray, rule: tuple[Test, ...]) -> np.ndarray:
 def learn(labelled: DataFrame, inputs: list[str], label: str = "label", settings: Settings = Settings()) -> Model:
     """Fit rules on the columns ``inputs`` of rows whose ``label`` is 0 or 1; others are left out.
 
-    Of more than ``settings.rows`` rows, those with the least seeded hashes are read.
+    Of more than ``settings.rows`` rows, those with the least seeded hashes of all their columns are read.
+    With an id among the columns, rows with equal inputs are drawn one by one.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(*[F.col(c).cast("double").alias(c) for c in inputs], F.col(label).cast("int").alias("y"))
-    table = rows.orderBy(F.xxhash64(F.lit(settings.seed), *inputs)).limit(settings.rows).toPandas().sort_values([*inputs, "y"])
+    draw = F.xxhash64(F.lit(settings.seed), *labelled.columns).alias("_draw")
+    rows = labelled.where(F.col(label).isNotNull()).select(draw, *[F.col(c).cast("double").alias(c) for c in inputs], F.col(label).cast("int").alias("y"))
+    table = rows.orderBy("_draw").limit(settings.rows).drop("_draw").toPandas().sort_values([*inputs, "y"])
     x, y = table[inputs].to_numpy(), table["y"].to_numpy(float)
     if not len(y) or y.min() == y.max():
         return Model(tuple(inputs), (), (), 0.0 if not len(y) else 4.0 * (2 * float(y[0]) - 1))

@@ -95,13 +95,15 @@ def _sampled(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def learn(labelled: DataFrame, settings: Settings = Settings()) -> Model:
     """Fit the weights on columns ``text`` and ``label`` (1: toxic); rows without a label are left out.
 
-    Of more than ``settings.rows`` rows, those with the least seeded text hashes are read.
+    Of more than ``settings.rows`` rows, those with the least seeded hashes of all their columns are read.
+    With an id among the columns, copies of a text are drawn one by one.
     The rows reach the driver one partition at a time, as numbers of features.
     """
     ensure_on_executors(labelled.sparkSession)
-    rows = labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"))
-    sample = rows.orderBy(F.xxhash64("text", F.lit(settings.seed))).limit(settings.rows) if rows.count() > settings.rows else rows
-    sample = sample.mapInArrow(_sampled(settings.bits), "features binary, label int")
+    draw = F.xxhash64(F.lit(settings.seed), *labelled.columns).alias("_draw")
+    rows = labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"), draw)
+    sample = rows.orderBy("_draw").limit(settings.rows) if rows.count() > settings.rows else rows
+    sample = sample.select("text", "label").mapInArrow(_sampled(settings.bits), "features binary, label int")
     examples = [(np.frombuffer(r.features, np.uint32), r.label) for r in sample.toLocalIterator()]
     if not examples:
         return Model(settings.bits, -30.0, np.zeros(0, np.int64), np.zeros(0))

@@ -201,6 +201,15 @@ def test_odd_rows_stand_out_in_the_forest(spark):
     assert scored.where(F.col("oddness") >= limit).where("label = 1").count() <= 4
 
 
+def test_samples_draw_equal_rows_one_by_one(spark):
+    made = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("label"))
+    assert (anomalies.fit(made, ["a"], sample=400).feature[0] >= 0).any()
+    assert rules.learn(made, ["a"], settings=rules.Settings(rows=400)).rules
+    texts = made.withColumn("text", F.when(F.col("label") == 1, "so vile").otherwise("so fine"))
+    model = toxicity.learn(texts, toxicity.Settings(rows=400))
+    assert [r.score >= 0.7 for r in toxicity.score(texts.where("doc_id < 2").orderBy("doc_id"), model).collect()] == [False, True]
+
+
 def test_empty_tables_give_empty_results(empty):
     folder = Path(os.environ["TOKENIZER_DIR"])
     vocabulary = (folder / "byte_bpe_50k.json").read_text()

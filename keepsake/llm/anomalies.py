@@ -93,13 +93,20 @@ def score(rows: DataFrame, forest: Forest) -> DataFrame:
     return given.mapInArrow(_scored(forest), T.StructType([given.schema["row"], T.StructField("oddness", T.DoubleType())]))
 
 
-def threshold(labelled: DataFrame, keep: float = 0.999, sample: int = 50_000) -> float:
+def threshold(labelled: DataFrame, keep: float = 0.999) -> float:
     """The least ``oddness`` that ``keep`` of the rows with ``label`` 1 stay below, which drops the most of the others.
 
-    Reads ``sample`` labelled rows at most; infinity, which drops nothing, if either label is missing.
+    Counts all labelled rows; only the highest values, which the other 1 - ``keep`` of label 1 have, reach the driver.
+    Infinity, which drops nothing, if either label is missing.
     """
-    rows = labelled.where("label is not null").select("oddness", F.col("label").cast("int").alias("label")).orderBy(F.xxhash64("oddness")).limit(sample).toPandas()
-    good, bad = (np.sort(rows["oddness"][rows["label"] == k].to_numpy()) for k in (1, 0))
-    if not len(good) or not len(bad):
+    counts = labelled.where("label is not null").groupBy("oddness", F.col("label").cast("int").alias("label")).count()
+    total = {r.label: r.n for r in counts.groupBy("label").agg(F.sum("count").alias("n")).collect()}
+    good = total.get(1, 0)
+    if not good or not total.get(0):
         return float("inf")
-    return float(np.nextafter(good[min(len(good) - 1, int(np.ceil(keep * len(good))))], np.inf))
+    above = good - min(good - 1, int(np.ceil(keep * good)))
+    for r in counts.where("label = 1").orderBy(F.desc("oddness")).limit(above).collect():
+        above -= r["count"]
+        if above <= 0:
+            break
+    return float(np.nextafter(r.oddness, np.inf))

@@ -201,6 +201,13 @@ def test_odd_rows_stand_out_in_the_forest(spark):
     assert scored.where(F.col("oddness") >= limit).where("label = 1").count() <= 4
 
 
+def test_the_threshold_counts_every_labelled_row(spark):
+    made = spark.range(120_000).select((F.col("id") % 2).cast("int").alias("label"), F.when(F.col("id") % 2 == 1, 0.4).otherwise(0.6).cast("double").alias("oddness"))
+    assert anomalies.threshold(made) == np.nextafter(0.4, 1)
+    rows = spark.range(4000).select(F.when(F.col("id") < 3000, 1).otherwise(0).alias("label"), (F.col("id") / 4000).alias("oddness"))
+    assert anomalies.threshold(rows) == np.nextafter(2997 / 4000, 1)
+
+
 def test_samples_draw_equal_rows_one_by_one(spark):
     made = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("label"))
     assert (anomalies.fit(made, ["a"], sample=400).feature[0] >= 0).any()

@@ -1,7 +1,9 @@
-"""An isolation forest over text statistics: documents that few random splits set apart are odd.
+"""An isolation forest over text statistics: documents that few random cuts set apart are odd.
 
-The forest is fitted on a bounded sample.  Every document is scored by its mean path length, and the
-score beyond which a document is dropped comes from labelled rows.
+The trees are grown on a bounded sample of ordinary rows, and every node knows the box that its rows
+fill.  A random cut may part a row from that box: the farther outside the row lies, the likelier.
+So a value that no ordinary row has counts, too, even where all of those are equal.  Each document's
+oddness comes from its expected path length, and the score beyond which it is dropped from labelled rows.
 
 Defined results: a null statistic counts as zero.
 """
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,26 +23,42 @@ from keepsake.session import ensure_on_executors
 
 
 @dataclass(frozen=True)
-class Forest:
-    """Trees as arrays: the input that a node tests, its cut, its children, and the path length at a leaf."""
+class Tree:
+    """Nodes as arrays: the input that each tests (-1: a leaf), its cut, its first child, the path length left at a leaf, and its box."""
 
-    inputs: tuple[str, ...]
     feature: np.ndarray
     cut: np.ndarray
     below: np.ndarray
-    depth: np.ndarray
+    rest: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees over ``inputs`` divided by ``scale``; ``usual`` is the mean path length of a random tree."""
+
+    inputs: tuple[str, ...]
+    scale: np.ndarray
+    trees: tuple[Tree, ...]
     usual: float
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """From 0 to 1; ordinary rows have about 0.5 or less."""
-        total = np.zeros(len(x))
-        for feature, cut, below, depth in zip(self.feature, self.cut, self.below, self.depth, strict=True):
-            node = np.zeros(len(x), dtype=np.int64)
-            while (inner := feature[node] >= 0).any():
-                at = node[inner]
-                node[inner] = below[at] + (x[inner, feature[at]] > cut[at])
-            total += depth[node]
-        return 2 ** (-total / len(self.feature) / self.usual)
+        x, total = x / self.scale, np.zeros(len(x))
+        for tree in self.trees:
+            width = (tree.high - tree.low).sum(axis=1)
+            row, node, inside = np.arange(len(x)), np.zeros(len(x), dtype=np.int64), np.ones(len(x))
+            own = x
+            while len(row):
+                outside = (np.maximum(tree.low[node] - own, 0) + np.maximum(own - tree.high[node], 0)).sum(axis=1)
+                parted = outside / np.maximum(outside + width[node], 1e-300)
+                leaf = tree.feature[node] < 0
+                total[row] += inside * np.where(leaf, parted + (1 - parted) * tree.rest[node], 1.0)
+                on = ~leaf & (parted < 1)
+                row, node, own, inside = row[on], node[on], own[on], (inside * (1 - parted))[on]
+                node = tree.below[node] + (own[np.arange(len(own)), tree.feature[node]] > tree.cut[node])
+        return 2 ** (-total / len(self.trees) / self.usual)
 
 
 def _usual(n: int) -> float:
@@ -48,33 +66,50 @@ def _usual(n: int) -> float:
     return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
 
 
-def fit(rows: DataFrame, inputs: list[str], sample: int = 20_000, trees: int = 200, size: int = 256, seed: int = 8) -> Forest:
-    """Fit trees of ``size`` rows each on ``sample`` rows of ``rows`` at most, those with the least seeded hashes.
-
+def _grown(x: np.ndarray, limit: int, rng: np.random.Generator) -> Tree:
+    """Cut the rows at random until each is alone; wide inputs are cut more often."""
+    feature, cut, below, rest, boxes = [-1], [0.0], [0], [0.0], [(x.min(axis=0), x.max(axis=0))]
+    open_nodes = [(0, x, 0)]
+    while open_nodes:
+        node, own, level = open_nodes.pop()
+        low, high = boxes[node]
+        ends = np.cumsum(high - low)
+        if level >= limit or ends[-1] <= 0:
+            rest[node] = _usual(len(own))
+            continue
+        pick = int(np.searchsorted(ends, rng.uniform(0, ends[-1]), "right"))
+        at = float(rng.uniform(low[pick], high[pick]))
+        feature[node], cut[node], below[node] = pick, at, len(feature)
+        for part in (own[own[:, pick] <= at], own[own[:, pick] > at]):
+            open_nodes.append((len(feature), part, level + 1))
+            boxes.append((part.min(axis=0), part.max(axis=0)))
+            for values, empty in ((feature, -1), (cut, 0.0), (below, 0), (rest, 0.0)):
+                values.append(empty)
+    low, high = (np.array(side) for side in zip(*boxes, strict=True))
+    return Tree(np.array(feature), np.array(cut), np.array(below), np.array(rest), low, high)
+
+
+def fit(rows: DataFrame, inputs: list[str], ordinary: Column | None = None, sample: int = 20_000, trees: int = 200, size: int = 256, seed: int = 8) -> Forest:
+    """Grow trees of ``size`` rows each from ``sample`` rows of ``rows`` at most, those with the least seeded hashes.
+
+    The trees hold the rows that are ``ordinary``, or all.  An input's unit is the range of these rows, or the mean
+    distance of all rows from their median if that is more, as it is where ordinary rows are all alike.
     The hash is over all columns of ``rows``.  With an id among them, rows with equal inputs are drawn one by one.
     """
-    picked = rows.select(F.xxhash64(F.lit(seed), *rows.columns).alias("_draw"), *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs])
-    x = picked.orderBy("_draw").limit(sample).drop("_draw").toPandas().sort_values(inputs).to_numpy()
-    rng, size = np.random.default_rng(seed), min(size, len(x))
-    limit, made = int(np.ceil(np.log2(max(size, 2)))) + 4, []
-    for _ in range(trees if len(x) else 1):
-        feature, cut, below, depth = [-1], [0.0], [0], [0.0]
-        open_nodes = [(0, x[rng.choice(len(x), size, replace=False)] if len(x) else x, 0)]
-        while open_nodes:
-            node, own, level = open_nodes.pop()
-            varied = np.flatnonzero(own.max(axis=0) > own.min(axis=0)) if len(own) > 1 else []
-            if level >= limit or not len(varied):
-                depth[node] = level + _usual(len(own))
-                continue
-            pick = int(rng.choice(varied))
-            at = float(rng.uniform(own[:, pick].min(), own[:, pick].max()))
-            feature[node], cut[node], below[node] = pick, at, len(feature)
-            for part in (own[own[:, pick] <= at], own[own[:, pick] > at]):
-                open_nodes.append((len(feature), part, level + 1))
-                for values, empty in ((feature, -1), (cut, 0.0), (below, 0), (depth, 0.0)):
-                    values.append(empty)
-        made.append([np.array(v) for v in (feature, cut, below, depth)])
-    return Forest(tuple(inputs), *([m[k] for m in made] for k in range(4)), max(_usual(size), 1.0))
+    draw, usual = F.xxhash64(F.lit(seed), *rows.columns).alias("_draw"), F.coalesce(F.lit(True) if ordinary is None else ordinary, F.lit(False)).alias("_usual")
+    picked = rows.select(draw, usual, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs])
+    table = picked.orderBy("_draw").limit(sample).drop("_draw").toPandas().sort_values(inputs)
+    x = table[inputs].to_numpy(float)
+    own = x[table["_usual"].to_numpy(bool)]
+    own = own if len(own) else x if len(x) else np.zeros((1, len(inputs)))
+    scale = np.ptp(own, axis=0)
+    if len(x):
+        scale = np.maximum(scale, np.abs(x - np.median(own, axis=0)).mean(axis=0))
+    scale[scale == 0] = 1.0
+    rng, size = np.random.default_rng(seed), min(size, len(own))
+    limit = int(np.ceil(np.log2(max(size, 2)))) + 4
+    made = tuple(_grown(own[rng.choice(len(own), size, replace=False)] / scale, limit, rng) for _ in range(trees))
+    return Forest(tuple(inputs), scale, made, max(_usual(size), 1.0))
 
 
 def _scored(forest: Forest) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

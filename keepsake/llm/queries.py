@@ -106,12 +106,13 @@ def quality_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents to keep: not too short or repetitive, and not odd by an isolation forest over their statistics."""
     counts = _counts(spark, tables_dir)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = counts.withColumn("base_failed", failed).withColumns(traits.excesses())
-    forest = anomalies.fit(judged.where(~failed), list(traits.excesses()))
+    judged = counts.withColumn("base_failed", failed).withColumns(traits.statistics())
+    labels = _labels(spark, tables_dir, "quality")
+    forest = anomalies.fit(judged.where(~failed).join(labels, "doc_id"), list(traits.statistics()), ordinary=F.col("label") == 1)
     folder = new_run_dir(spark, "oddness")
     anomalies.score(judged, forest).select("row.*", "oddness").write.parquet(folder)
     scored = spark.read.parquet(folder)
-    limit = anomalies.threshold(scored.where("not base_failed").join(_labels(spark, tables_dir, "quality"), "doc_id"))
+    limit = anomalies.threshold(scored.where("not base_failed").join(labels, "doc_id"))
     kept = ~F.col("base_failed") & (F.col("oddness") < limit)
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "oddness")
 

@@ -17,7 +17,7 @@ from keepsake.session import ensure_on_executors
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks", "n_echoes")
 
 _LINE_BYTE = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LINE_BASE = np.uint64(0xE7037ED1A0B428DB)
@@ -65,6 +65,12 @@ def _repeated(words: Words) -> np.ndarray:
     return np.bincount(row[covered(start[order[twice]], REPEAT_WINDOW, len(row))], minlength=len(words.offsets) - 1)
 
 
+def _echoes(words: Words) -> np.ndarray:
+    """For each text: its words that equal the word before."""
+    row, own = words.rows(), words.hashes()
+    return np.bincount(row[1:][(own[1:] == own[:-1]) & (row[1:] == row[:-1])], minlength=len(words.offsets) - 1)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -77,7 +83,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines, copies = _lines(words)
             found.append([
                 words.counts, _per_text(_BEGINS_CHAR[data] & in_word, at), _per_text(_IS_SYMBOL[data], at), copies, _repeated(words),
-                lines, _per_text(_IS_UPPER[data], at), _per_text(_IS_DIGIT[data], at), _per_text(_IS_MARK[data], at),
+                lines, _per_text(_IS_UPPER[data], at), _per_text(_IS_DIGIT[data], at), _per_text(_IS_MARK[data], at), _echoes(words),
             ])
         if found:
             counts = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found, strict=True)]
@@ -88,7 +94,8 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """``id`` and the COUNTS of each row's whole text; a null text has none of anything.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the text,
-    ``n_repeat_words`` the words in windows of eight that the text holds twice or more.
+    ``n_repeat_words`` the words in windows of eight that the text holds twice or more, and
+    ``n_echoes`` the words that equal the word before.
     """
     ensure_on_executors(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -96,20 +103,18 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return rows.mapInArrow(_count, schema)
 
 
+def _per(a: str, b: str) -> Column:
+    return F.coalesce(F.col(a) / F.when(F.col(b) > 0, F.col(b)), F.lit(0.0))
+
+
 def shares() -> dict[str, Column]:
     """What the counts say about a text whatever its length, from 0 up; 0 for a text without words."""
-    per = lambda a, b: F.coalesce(F.col(a) / F.when(F.col(b) > 0, F.col(b)), F.lit(0.0))
     return {
-        "log_words": F.log1p("n_words"), "word_length": per("word_chars", "n_words"), "symbols": per("n_symbols", "n_words"), "repeat_lines": per("n_dup_lines", "n_lines"),
-        "repeat_words": per("n_repeat_words", "n_words"), "upper": per("n_upper", "word_chars"), "digits": per("n_digits", "word_chars"), "marks": per("n_marks", "n_words"),
+        "log_words": F.log1p("n_words"), "word_length": _per("word_chars", "n_words"), "symbols": _per("n_symbols", "n_words"), "repeat_lines": _per("n_dup_lines", "n_lines"),
+        "repeat_words": _per("n_repeat_words", "n_words"), "upper": _per("n_upper", "word_chars"), "digits": _per("n_digits", "word_chars"), "marks": _per("n_marks", "n_words"),
     }
 
 
-#: What each share of ordinary prose stays below.
-LIMITS = {"symbols": 0.1, "upper": 0.3, "digits": 0.3, "marks": 0.2, "word_length": 20.0}
-
-
-def excesses() -> dict[str, Column]:
-    """By how much a text breaks each of the LIMITS; all zero for prose, so what isn't stands apart."""
-    given = shares()
-    return {f"over_{name}": F.greatest(given[name] - limit, F.lit(0.0)) for name, limit in LIMITS.items()}
+def statistics() -> dict[str, Column]:
+    """The shares, and that of words which equal the word before."""
+    return shares() | {"echoes": _per("n_echoes", "n_words")}

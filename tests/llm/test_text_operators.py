@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from keepsake.llm import anomalies, bpe, digests, packing, passages, rollup, rules, shards, simhash, toxicity, traits
+from keepsake.llm import anomalies, bpe, digests, packing, passages, queries, rollup, rules, shards, simhash, toxicity, traits
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id bigint, row string, key string, label int, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -201,6 +201,22 @@ def test_odd_rows_stand_out_in_the_forest(spark):
     assert scored.where(F.col("oddness") >= limit).where("label = 1").count() <= 4
 
 
+def test_texts_that_are_odd_in_any_way_are_dropped(spark, tmp_path):
+    rng = random.Random(7)
+    pool = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(300)]
+    lines = lambda n: [" ".join(rng.choices(pool, k=9)) for _ in range(n)]
+    # Made-up faults: stuttered words, a short line again and again, and symbols between words.
+    faults = [lambda: " ".join(w for w in rng.sample(pool, 12) for _ in range(5)), lambda: "\n".join(x for line in lines(6) for x in (line, "so it goes")), lambda: " # ".join(rng.sample(pool, 40))]
+    made = [(k, "\n".join(lines(rng.randrange(4, 12))), 1) for k in range(600)] + [(600 + k, faults[k % 3](), 0) for k in range(30)]
+    table = spark.createDataFrame(made, "doc_id bigint, text string, quality int")
+    table.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    table.select("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    got = queries.quality_anomalies(spark, str(tmp_path)).where("not base_failed").collect()
+    assert sum(r.doc_id >= 600 for r in got) == 30
+    assert not [r.doc_id for r in got if r.kept and r.doc_id >= 600]
+    assert sum(r.kept for r in got) >= 598
+
+
 def test_the_threshold_counts_every_labelled_row(spark):
     made = spark.range(120_000).select((F.col("id") % 2).cast("int").alias("label"), F.when(F.col("id") % 2 == 1, 0.4).otherwise(0.6).cast("double").alias("oddness"))
     assert anomalies.threshold(made) == np.nextafter(0.4, 1)
@@ -210,7 +226,7 @@ def test_the_threshold_counts_every_labelled_row(spark):
 
 def test_samples_draw_equal_rows_one_by_one(spark):
     made = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("label"))
-    assert (anomalies.fit(made, ["a"], sample=400).feature[0] >= 0).any()
+    assert (anomalies.fit(made, ["a"], sample=400).trees[0].feature >= 0).any()
     assert rules.learn(made, ["a"], settings=rules.Settings(rows=400)).rules
     texts = made.withColumn("text", F.when(F.col("label") == 1, "so vile").otherwise("so fine"))
     model = toxicity.learn(texts, toxicity.Settings(rows=400))

@@ -1,8 +1,9 @@
 """Exact dedup against a persistent index of text digests.
 
 The index is a table bucketed and sorted by digest.  A load digests its texts, finds the digests that
-the index lacks by a sort-merge anti-join, and appends them.  The index side of that join is never
-shuffled, so a load costs what its own rows cost, however large the index has grown.
+the index lacks by a sort-merge anti-join, and appends them; a first load meets an empty index.  The
+index side of that join is never shuffled, so a load costs what its own rows cost, however large the
+index has grown.
 
 Texts are equal if they are the same after A-Z are lower-cased.  Defined results: a null text counts
 as an empty one; of rows that agree in id and text one stays; a row without an id stays only if no
@@ -44,13 +45,12 @@ def mark_copies(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "d
     texts = rows.groupBy("digest").agg(last.alias("last"), F.count("*").alias("group_size"))
     texts = texts.select("digest", "group_size", F.col("last.id").alias("keep_id"), F.col("last.number").alias("number"))
     new_folder = new_run_dir(spark, "new_digests")
-    if spark.catalog.tableExists(index):
-        known = spark.table(index).select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
-        fresh = texts.join(known.hint("merge"), "digest", "left_anti")
-        old = texts.join(known.hint("merge"), "digest").select("digest", "group_size", F.col("known_id").alias("keep_id"), F.lit(None).cast("bigint").alias("number"))
-        fresh.unionByName(old).write.parquet(new_folder)
-    else:
-        texts.write.parquet(new_folder)
+    id_type = rows.schema["id"].dataType.simpleString()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {index} (digest BINARY, keep_id {id_type}) USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS")
+    known = spark.table(index).select("digest", F.col("keep_id").alias("known_id"))
+    fresh = texts.join(known.hint("merge"), "digest", "left_anti")
+    old = texts.join(known.hint("merge"), "digest").select("digest", "group_size", F.col("known_id").alias("keep_id"), F.lit(None).cast("bigint").alias("number"))
+    fresh.unionByName(old).write.parquet(new_folder)
     texts = spark.read.parquet(new_folder)
     added = texts.where("number is not null").select("digest", "keep_id").repartition(buckets, "digest")
     added.write.bucketBy(buckets, "digest").sortBy("digest").mode("append").format("parquet").saveAsTable(index)

@@ -113,6 +113,13 @@ def test_one_row_of_each_text_stays_and_later_loads_meet_the_index(spark, docs,
     assert spark.table(index).count() == len(by_text) + 1
 
 
+def test_a_first_load_meets_the_index_too(docs, monkeypatch):
+    kinds, join = [], type(docs).join
+    monkeypatch.setattr(type(docs), "join", lambda self, other, on=None, how=None: kinds.append(how) or join(self, other, on, how))
+    digests.mark_copies(docs, f"digests_{uuid.uuid4().hex}", buckets=4)
+    assert "left_anti" in kinds
+
+
 def test_counts_of_a_text(docs, rows):
     def count(text):
         w, lines, copies = words(text), set(), 0

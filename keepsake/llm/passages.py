@@ -10,8 +10,9 @@ Shuffling every window would cost more than the texts, so the graph is compacted
 2. Documents that share an anchor meet through a shuffle on it.  If an earlier document has
    the same path, the path is repeated as a whole.  Where documents agree on the anchor
    but not on the path, the graph branches, and the path's windows are looked up one by one.
-3. Results come back as coordinates (document, word), are joined to the texts and checked
-   against the words found there before anything is removed.
+3. Results come back as coordinates (document, word) and are joined to the texts.  Words go
+   where the hash found there fits.  Equal hashes alone decide: the words of the earlier
+   document are not compared.
 
 Copies inside one batch of rows are settled before the shuffle, so an anchor that a third of
 all documents share sends a few rows per batch.

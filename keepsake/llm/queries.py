@@ -12,10 +12,10 @@ import os
 import uuid
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepsake.llm import anomalies, bpe, digests, packing, passages, rollup, rules, shards, simhash, toxicity, traits
+from keepsake.llm import anomalies, bpe, digests, mixture, packing, passages, rollup, rules, shards, simhash, toxicity, traits
 from keepsake.session import new_run_dir
 
 
@@ -130,3 +130,12 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each text stays, from a first load into a new digest index."""
     marked = digests.mark_copies(documents(spark, tables_dir), f"text_digests_{uuid.uuid4().hex}")
     return marked.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is taken into a mix of half as many words again, with sources weighted 3, 1 and 2 in turn."""
+    docs = documents(spark, tables_dir)
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (number - 1) % 3 + 1).alias("weight"))
+    mixed = mixture.mix(docs, weights, times=1.5, most=2, seed=11)
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")

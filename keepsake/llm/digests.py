@@ -5,6 +5,9 @@ the index lacks by a sort-merge anti-join, and appends them; a first load meets
 index side of that join is never shuffled, so a load costs what its own rows cost, however large the
 index has grown.
 
+Digests are stored with the name of their load.  A load that is repeated, because its result was lost before
+it was written, disregards what it stored itself and marks the same rows as the first time.
+
 Texts are equal if they are the same after A-Z are lower-cased.  Defined results: a null text counts
 as an empty one; of rows that agree in id and text one stays; a row without an id stays only if no
 equal text has one.
@@ -12,6 +15,8 @@ equal text has one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +32,14 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(lowered.cast("binary"), 256))
 
 
-def mark_copies(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+def mark_copies(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "doc_id", text_col: str = "text", carry: bool = False, load: str | None = None) -> DataFrame:
     """Find copies among ``docs`` and in the table ``index``, and add what is new to that table.
 
     Returns for each row ``id``, ``digest``, ``kept`` (it is the one of its text that stays),
     ``keep_id`` (the id of the row that stays) and ``group_size`` (rows of this load with its text).
     Of new texts the row with the largest id stays; a text that the index has keeps its earlier row.
-    With ``carry`` there is also ``row``, a struct of all columns of ``docs``.
+    With ``carry`` there is also ``row``, a struct of all columns of ``docs``.  ``load`` names this load: give a
+    repeated one the same name and rows.  Without it every call is a load of its own.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "text_digests")
@@ -46,13 +52,16 @@ def mark_copies(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "d
     texts = texts.select("digest", "group_size", F.col("last.id").alias("keep_id"), F.col("last.number").alias("number"))
     new_folder = new_run_dir(spark, "new_digests")
     id_type = rows.schema["id"].dataType.simpleString()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {index} (digest BINARY, keep_id {id_type}) USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS")
-    known = spark.table(index).select("digest", F.col("keep_id").alias("known_id"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {index} (digest BINARY, keep_id {id_type}, load STRING) USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS")
+    load = load or uuid.uuid4().hex
+    known = spark.table(index).where(F.col("load") != load).select("digest", F.col("keep_id").alias("known_id"))
     fresh = texts.join(known.hint("merge"), "digest", "left_anti")
     old = texts.join(known.hint("merge"), "digest").select("digest", "group_size", F.col("known_id").alias("keep_id"), F.lit(None).cast("bigint").alias("number"))
     fresh.unionByName(old).write.parquet(new_folder)
     texts = spark.read.parquet(new_folder)
-    added = texts.where("number is not null").select("digest", "keep_id").repartition(buckets, "digest")
+    stored = spark.table(index).where(F.col("load") == load).select("digest")
+    added = texts.where("number is not null").join(stored.hint("merge"), "digest", "left_anti")
+    added = added.select("digest", "keep_id", F.lit(load).alias("load")).repartition(buckets, "digest")
     added.write.bucketBy(buckets, "digest").sortBy("digest").mode("append").format("parquet").saveAsTable(index)
     kept = F.coalesce(F.col("number") == F.col("stays"), F.lit(False)).alias("kept")
     return rows.join(texts.withColumnRenamed("number", "stays"), "digest").select("id", "digest", kept, "keep_id", "group_size", *(["row"] if carry else []))

@@ -20,19 +20,27 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import pairwise
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keepsake.llm.ranking import ranked
+from keepsake.llm.words import LOWER, text_bytes
 from keepsake.session import ensure_on_executors, new_run_dir
 
 SEEN = 400_000
+BLOCK_BYTES = 1 << 23
+
+WORD_END, PUNCTUATION = (np.isin(np.arange(256), list(x.encode())) for x in (ascii_letters + digits, punctuation))
 
 
 @cache
@@ -46,48 +54,78 @@ def _tokenizer(spec: str):
     return tokenizer, {}
 
 
+def _split(texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Parts of texts that the vocabulary never joins, with A-Z in lower case, and how many precede each text.
+
+    Parts end at a space or line break, and between a letter or digit and a punctuation mark.  Texts that
+    may hold a special token are only split at spaces and keep their case.
+    """
+    plain = LOWER[data]
+    apart = np.zeros(len(data) + 1, dtype=bool)
+    apart[1:-1] = WORD_END[plain[:-1]] & PUNCTUATION[plain[1:]]
+    latin = (plain[:-2] == 0xC3) & (plain[1:-1] != 0x97) & (plain[1:-1] != 0xB7)
+    apart[2:-1] |= latin & PUNCTUATION[plain[2:]]
+    special = pc.match_substring(texts, "<|").fill_null(False).to_numpy(zero_copy_only=False)
+    if special.any():
+        whole = np.repeat(special, np.diff(offsets))
+        plain = np.where(whole, data, plain)
+        apart[:-1] &= ~whole
+    apart[offsets] = True
+    inside = (plain != 0x20) & (plain != 0x0A)
+    apart[1:-1] |= ~inside[:-1]
+    starts = np.flatnonzero(inside & apart[:-1])
+    sizes = np.add.reduceat(inside, starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
+    places = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(plain[inside]))
+    return parts, np.searchsorted(starts, offsets)
+
+
+def _token_ids(parts: pa.Array, first: np.ndarray, ids_of: Callable[[list[str]], list[bytes]], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts, each closed by ``end``, and where each text's begin."""
+    coded = parts.dictionary_encode()
+    ids = [*ids_of(coded.dictionary.to_pylist()), np.array([end], "<u4").tobytes()]
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    firsts = np.cumsum(lengths) - lengths
+    order = np.insert(coded.indices.to_numpy(), first[1:], len(ids) - 1)
+    upto = np.cumsum(lengths[order])
+    places = np.arange(upto[-1]) + np.repeat(firsts[order] - upto + lengths[order], lengths[order])
+    return np.frombuffer(b"".join(ids), "<u4")[places], np.concatenate([[0], upto[first[1:] + np.arange(len(first) - 1)]])
+
+
 def _pieces(spec, capacity: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A scan that tokenizes texts and cuts those beyond the capacity.
 
-    The vocabulary never joins characters across a space, so each different word is tokenized once
-    in a batch of rows, and the first SEEN words once in a worker.
+    Each different part of the texts is tokenized once in a block of rows, and the first SEEN parts once in a worker.
     """
-    closing = np.array([end], "<u4").tobytes()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, seen = _tokenizer(spec.value)
+
+        def ids_of(parts: list[str]) -> list[bytes]:
+            new = [part for part in parts if part not in seen]
+            own = {part: array("I", x.ids).tobytes() for part, x in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
+            if len(seen) < SEEN:
+                seen.update(own)
+            return [own[part] if part in own else seen[part] for part in parts]
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
-                texts = [(x or "").replace("\n", " ").split(" ") for x in rows["text"].to_pylist()]
-                new = list(set().union(*texts) - seen.keys())
-                own = dict(zip(new, (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-                room = max(0, SEEN - len(seen))
-                seen.update(list(own.items())[:room])
-                ids_of = _Either(seen, own) if len(own) > room else seen
+            data, offsets = text_bytes(batch["text"])
+            at = 0
+            while at < batch.num_rows:
+                to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+                ids, firsts = _token_ids(*_split(batch["text"].slice(at, to - at), data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at]), ids_of, end)
                 found = []
-                for k, words in enumerate(texts):
-                    ids = b"".join(map(ids_of.__getitem__, words)) + closing
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[start : start + 4 * capacity]
-                        found.append((k, piece, start // 4, len(part) // 4, zlib.crc32(part)))
+                for k, (first, last) in enumerate(pairwise(firsts.tolist()), at):
+                    for piece, start in enumerate(range(first, last, capacity)):
+                        part = ids[start : min(start + capacity, last)]
+                        found.append((k, piece, start - first, len(part), zlib.crc32(part)))
                 row, *columns = np.array(found, dtype=np.int64).reshape(-1, 5).T
-                yield pa.RecordBatch.from_arrays([rows["id"].take(pa.array(row)), *map(pa.array, columns)], names=["id", "piece", "start", "length", "crc"])
+                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row)), *map(pa.array, columns)], names=["id", "piece", "start", "length", "crc"])
+                at = to
 
     return scan
 
 
-class _Either(dict):
-    """One dict, and another for keys that it lacks."""
-
-    def __init__(self, first: dict, second: dict) -> None:
-        super().__init__(second)
-        self.first = first
-
-    def __missing__(self, key: str) -> bytes:
-        return self.first[key]
-
-
 def _configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """How often to use which numbers of each size, from a linear program solved by column generation."""
     basis = np.diag(np.maximum(capacity // sizes, 1)).astype(float)

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import uuid
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -113,6 +114,14 @@ def test_one_row_of_each_text_stays_and_later_loads_meet_the_index(spark, docs,
     assert spark.table(index).count() == len(by_text) + 1
 
 
+def test_a_repeated_load_keeps_the_same_rows(spark, docs):
+    index = f"digests_{uuid.uuid4().hex}"
+    kept = [{(r.id, bytes(r.digest), r.kept, r.keep_id, r.group_size) for r in digests.mark_copies(docs, index, buckets=4, load="monday").collect()} for _ in range(2)]
+    assert kept[0] == kept[1] and any(r[2] for r in kept[0])
+    assert spark.table(index).count() == len({r[1] for r in kept[0]})
+    assert not any(r.kept for r in digests.mark_copies(docs, index, buckets=4, load="tuesday").collect())
+
+
 def test_a_first_load_meets_the_index_too(docs, monkeypatch):
     kinds, join = [], type(docs).join
     monkeypatch.setattr(type(docs), "join", lambda self, other, on=None, how=None: kinds.append(how) or join(self, other, on, how))
@@ -145,12 +154,31 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, rows):
     assert collections.Counter((r.id, bytes(r.tokens), r.text) for r in got) == collections.Counter(want)
 
 
+def test_parts_of_odd_words_have_the_tokens_of_the_whole(spark):
+    """Accents that combine, letters of other scripts, special tokens and contractions, all made up."""
+    from tokenizers import Tokenizer
+
+    file, rng = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(5)
+    library = Tokenizer.from_file(str(file))
+    signs = [*"abCs'TéÉİßÆ×÷Σς.,!<|>=\u0338\u0301\t\x85²٣中 1_-", "<|endoftext|>", "'LL", "ΑΣ", "e\u0301"]
+    made = [(k, "".join(rng.choices(signs, k=rng.randrange(12)))) for k in range(3000)]
+    got = packing.pack(spark.createDataFrame(made, "doc_id long, text string"), file.read_text(), capacity=256).collect()
+    ids = {k: np.array([*library.encode(x, add_special_tokens=False).ids, 0], "<u4") for k, x in made}
+    assert {r.id: r.crc for r in got} == {k: zlib.crc32(x) for k, x in ids.items()}
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, rows):
     from tokenizers import Tokenizer
 
     file = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(str(file))
     got = packing.pack(docs, file.read_text(), capacity=256).toPandas()
+    want = collections.Counter()
+    for r in rows:
+        ids = np.array([*library.encode(r[1] or "", add_special_tokens=False).ids, 0], "<u4")
+        want.update((r[0], k // 256, k, len(ids[k : k + 256]), zlib.crc32(ids[k : k + 256])) for k in range(0, len(ids), 256))
+    plain = lambda r: (None if np.isnan(r[0]) else int(r[0]), *map(int, r[1:]))
+    assert collections.Counter(plain(r) for r in got[["id", "piece", "start", "length", "crc"]].to_numpy(float)) == want
     total = sum(len(library.encode(r[1] or "", add_special_tokens=False).ids) + 1 for r in rows)
     assert got.length.sum() == total
     placed = got.sort_values(["sequence", "offset"])

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keepsake.session import ensure_on_executors
+from keepsake.llm.ranking import least
+from keepsake.session import ensure_on_executors, new_run_dir
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ def fit(rows: DataFrame, inputs: list[str], ordinary: Column | None = None, samp
     """
     draw, usual = F.xxhash64(F.lit(seed), *rows.columns).alias("_draw"), F.coalesce(F.lit(True) if ordinary is None else ordinary, F.lit(False)).alias("_usual")
     picked = rows.select(draw, usual, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs])
-    table = picked.orderBy("_draw").limit(sample).drop("_draw").toPandas().sort_values(inputs)
+    table = least(picked, "_draw", sample).drop("_draw").toPandas().sort_values(inputs)
     x = table[inputs].to_numpy(float)
     own = x[table["_usual"].to_numpy(bool)]
     own = own if len(own) else x if len(x) else np.zeros((1, len(inputs)))
@@ -128,20 +129,30 @@ def score(rows: DataFrame, forest: Forest) -> DataFrame:
     return given.mapInArrow(_scored(forest), T.StructType([given.schema["row"], T.StructField("oddness", T.DoubleType())]))
 
 
-def threshold(labelled: DataFrame, keep: float = 0.999) -> float:
+def threshold(labelled: DataFrame, keep: float = 0.999, bins: int = 4096) -> float:
     """The least ``oddness`` that ``keep`` of the rows with ``label`` 1 stay below, which drops the most of the others.
 
-    Counts all labelled rows; only the highest values, which the other 1 - ``keep`` of label 1 have, reach the driver.
+    Counts all labelled rows.  Rows of label 1 are counted by ranges of oddness, and those of the range that holds the
+    limit by smaller ones, until one value is left; so the driver gets ``bins`` numbers at a time.
     Infinity, which drops nothing, if either label is missing.
     """
-    counts = labelled.where("label is not null").groupBy("oddness", F.col("label").cast("int").alias("label")).count()
+    rows = labelled.where("label is not null").groupBy("oddness", F.col("label").cast("int").alias("label")).count()
+    folder = new_run_dir(labelled.sparkSession, "oddness_counts")
+    rows.write.parquet(folder)
+    counts = labelled.sparkSession.read.parquet(folder)
     total = {r.label: r.n for r in counts.groupBy("label").agg(F.sum("count").alias("n")).collect()}
     good = total.get(1, 0)
     if not good or not total.get(0):
         return float("inf")
     above = good - min(good - 1, int(np.ceil(keep * good)))
-    for r in counts.where("label = 1").orderBy(F.desc("oddness")).limit(above).collect():
-        above -= r["count"]
-        if above <= 0:
-            break
-    return float(np.nextafter(r.oddness, np.inf))
+    part = counts.where("label = 1")
+    low, high = part.agg(F.min("oddness"), F.max("oddness")).first()
+    while low < high:
+        place = F.least(F.lit(bins - 1), F.floor((F.col("oddness") - low) / (high - low) * bins)).alias("place")
+        ranges = part.where(F.col("oddness").between(low, high)).groupBy(place).agg(F.sum("count").alias("n"), F.min("oddness").alias("low"), F.max("oddness").alias("high"))
+        for r in sorted(ranges.collect(), key=lambda r: -r.place):
+            low, high = r.low, r.high
+            if r.n >= above:
+                break
+            above -= r.n
+    return float(np.nextafter(high, np.inf))

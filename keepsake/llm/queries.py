@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keepsake.llm import anomalies, bpe, digests, mixture, packing, passages, rollup, rules, shards, simhash, toxicity, traits
+from keepsake.llm.ranking import least
 from keepsake.session import new_run_dir
 
 
@@ -90,7 +91,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame, wanted: Column) -> toxicity.Model:
     """Learn from labelled documents; a bounded sample of their ids is broadcast, so texts aren't shuffled."""
     settings = toxicity.Settings()
-    labels = _labels(spark, tables_dir, "toxic").where(wanted).orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.rows)
+    labels = _labels(spark, tables_dir, "toxic").where(wanted).withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id"))
+    labels = least(labels, "draw", settings.rows).drop("draw")
     return toxicity.learn(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), settings)
 
 

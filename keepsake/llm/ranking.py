@@ -1,4 +1,4 @@
-"""Ranks within groups of any size, without a task that holds a whole group."""
+"""Ranks within groups of any size, without a task that holds a whole group, and samples by rank."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def ranked(rows: DataFrame, group: list[str], key: str, ties: list[str], n: int)
     starts = rows.groupBy(*group, "cell").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
     within = Window.partitionBy(*group, "cell").orderBy(key, *ties)
     return rows.join(starts, [*group, "cell"]).withColumn("rank", F.col("before") + F.row_number().over(within) - 1).drop("before", "cell")
+
+
+def least(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` rows with the least ``key``, a hash, or all if there are fewer.
+
+    A cut that about ``n`` rows lie below comes first, so that partitions don't each hand over ``n`` rows to choose from.
+    """
+    total = rows.count()
+    if total <= n:
+        return rows
+    share = (n + 8 * isqrt(n) + 50) / total  # n rows lie below the cut, but for a chance of less than one in a billion
+    return (rows.where(F.col(key) < int(share * 2**64) - 2**63) if share < 1 else rows).orderBy(key).limit(n)

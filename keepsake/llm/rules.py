@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keepsake.llm.ranking import least
+
 #: A comparison: input number, threshold, and whether the input must lie above it.
 Test = tuple[int, float, bool]
 
@@ -87,7 +89,7 @@ def learn(labelled: DataFrame, inputs: list[str], label: str = "label", settings
     """
     draw = F.xxhash64(F.lit(settings.seed), *labelled.columns).alias("_draw")
     rows = labelled.where(F.col(label).isNotNull()).select(draw, *[F.col(c).cast("double").alias(c) for c in inputs], F.col(label).cast("int").alias("y"))
-    table = rows.orderBy("_draw").limit(settings.rows).drop("_draw").toPandas().sort_values([*inputs, "y"])
+    table = least(rows, "_draw", settings.rows).drop("_draw").toPandas().sort_values([*inputs, "y"])
     x, y = table[inputs].to_numpy(), table["y"].to_numpy(float)
     if not len(y) or y.min() == y.max():
         return Model(tuple(inputs), (), (), 0.0 if not len(y) else 4.0 * (2 * float(y[0]) - 1))

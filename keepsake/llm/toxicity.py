@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keepsake.llm.ranking import least
 from keepsake.llm.words import LOWER, Words, find_words, mixed, text_bytes
 from keepsake.session import ensure_on_executors
 
@@ -102,8 +103,7 @@ def learn(labelled: DataFrame, settings: Settings = Settings()) -> Model:
     ensure_on_executors(labelled.sparkSession)
     draw = F.xxhash64(F.lit(settings.seed), *labelled.columns).alias("_draw")
     rows = labelled.where(F.col("label").isNotNull()).select("text", F.col("label").cast("int").alias("label"), draw)
-    sample = rows.orderBy("_draw").limit(settings.rows) if rows.count() > settings.rows else rows
-    sample = sample.select("text", "label").mapInArrow(_sampled(settings.bits), "features binary, label int")
+    sample = least(rows, "_draw", settings.rows).select("text", "label").mapInArrow(_sampled(settings.bits), "features binary, label int")
     examples = [(np.frombuffer(r.features, np.uint32), r.label) for r in sample.toLocalIterator()]
     if not examples:
         return Model(settings.bits, -30.0, np.zeros(0, np.int64), np.zeros(0))

@@ -16,7 +16,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from keepsake.llm import anomalies, bpe, digests, packing, passages, queries, rollup, rules, shards, simhash, toxicity, traits
+from keepsake.llm import anomalies, bpe, digests, packing, passages, queries, ranking, rollup, rules, shards, simhash, toxicity, traits
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, id bigint, row string, key string, label int, score double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -259,6 +259,12 @@ def test_the_threshold_counts_every_labelled_row(spark):
     assert anomalies.threshold(rows) == np.nextafter(2997 / 4000, 1)
 
 
+def test_the_least_hashes_are_drawn(spark):
+    rows = spark.range(30_000).select(F.xxhash64("id").alias("draw"), "id")
+    for n in (0, 1, 900, 29_990, 30_000, 99_999):
+        assert {r.id for r in ranking.least(rows, "draw", n).collect()} == {r.id for r in rows.orderBy("draw").limit(n).collect()}
+
+
 def test_samples_draw_equal_rows_one_by_one(spark):
     made = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("double").alias("a"), (F.col("id") % 2).cast("int").alias("label"))
     assert (anomalies.fit(made, ["a"], sample=400).trees[0].feature >= 0).any()

@@ -14,6 +14,7 @@ commit number, a last commit time) is brought to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from keepsake.operators.state import (
 from keepsake import session
 from keepsake.jobs.backups import take_full_backup
 from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
+from keepsake.sources.live import LiveTable
 from keepsake.sources.segments import verify_segments, write_segments
 from keepsake.sources.differentials import check_base, read_differential, write_differential
 from keepsake.sources.snapshots import publish_tables
@@ -422,6 +424,26 @@ def segment_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify_segments(spark, path, log)
 
 
+def table_update_where(spark: SparkSession, tables_dir: str, status: str = "open", employee_id: int = 7) -> DataFrame:
+    """Give all orders of a status to one employee; returns the table afterwards, and whether each row ``changed``.
+
+    The update is one commit of the new table version and a ``U`` row for each changed order.
+    """
+    base = read_table(spark, tables_dir, "order_rows")
+    run = session.new_run_dir(spark, "table_update_where")
+    live = live_orders(spark, run, base)
+    lsn = live.update_where(F.col("status") == status, {"employee_id": F.lit(employee_id)}, _ts("2025-04-01 10:00:00"))
+    logged = live.log(after=lsn - 1).select(*KEY, F.lit(True).alias("_logged"))
+    return live.current().join(logged, KEY, "left").select(*base.columns, F.col("_logged").isNotNull().alias("changed"))
+
+
+def live_orders(spark: SparkSession, run_dir: str, rows: DataFrame) -> LiveTable:
+    """The orders as a live table of a new workspace, with change capture."""
+    catalog = BackupCatalog.create(spark, f"{run_dir}/live_catalog")
+    catalog.set_state(ORDERS_DATASET, ONLINE, change_capture=True)
+    return LiveTable(spark, f"{run_dir}/live/order_rows", ORDERS_DATASET, catalog).create(rows)
+
+
 def capture_write(before: DataFrame, after: DataFrame, keys: list[str], lsn: int, commit_ts) -> DataFrame:
     """Change rows of one write: I/U with the new row, D with the old one.
 
@@ -433,10 +455,19 @@ def capture_write(before: DataFrame, after: DataFrame, keys: list[str], lsn: int
                        F.lit(commit_ts).cast("timestamp_ntz").alias(COMMIT_TS), "*")
 
 
-def append_changes(changes: DataFrame, log_path: str) -> DataFrame:
-    """Append change rows to a change-log folder; returns the rows as stored."""
-    changes.write.mode("append").parquet(log_path)
-    return changes.sparkSession.read.schema(changes.schema).parquet(log_path)
+def append_changes(changes: DataFrame, log_path: str, lsn: int) -> DataFrame:
+    """Append the change rows of commit ``lsn`` to a log; returns that commit's rows as stored.
+
+    Each commit has a folder of its own, which appears as a whole.  A commit that the log has is
+    left as it is, so a retry adds nothing.
+    """
+    spark, folder = changes.sparkSession, f"{log_path}/commit-{lsn:020d}"
+    if not session.path_exists(spark, folder):
+        staged = f"{log_path}/.staged-{uuid.uuid4().hex}"
+        changes.write.parquet(staged)
+        if not session.rename(spark, staged, folder):
+            raise RuntimeError(f"commit {lsn} can't be added to {log_path}")
+    return spark.read.schema(changes.schema).parquet(folder)
 
 
 def changelog_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -965,3 +996,10 @@ DIFFERENTIAL_GROWTH_SQL = "\nUNION ALL\n".join(
        count(*) FILTER (WHERE _op = 'U') AS updated, count(*) FILTER (WHERE _op = 'D') AS deleted
 FROM ({_differential_sql(at)}) d"""
     for at in [f"2025-03-{day:02d} 00:00:00" for day in range(2, 32)])
+
+# Reference SQL (DuckDB): the orders after all open ones went to employee 7, and which rows that changed.
+OPEN_ORDERS_REASSIGNED_SQL = """
+SELECT * REPLACE (CASE WHEN status = 'open' THEN 7 ELSE employee_id END AS employee_id),
+       status IS NOT DISTINCT FROM 'open' AND employee_id IS DISTINCT FROM 7 AS changed
+FROM order_rows
+"""

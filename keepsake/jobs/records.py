@@ -85,9 +85,9 @@ def insert_rows(live: LiveTable, data_values: list[str | None], clock) -> DataFr
     Ids continue after the stored last identity (so ids of deleted rows are
     never reused), in the given order; ``created_at`` is the clock and
     ``batch_id`` the next batch number.  The new rows are checked against
-    the declared key and length before anything is written; the insert is
-    one commit: ``I`` change rows first, then the next table version, then
-    the new last identity.
+    the declared key and length before anything is written.  The insert is
+    one commit of the rows and their ``I`` change rows; the new last identity
+    is stored after it.
     """
     spark = live.spark
     live.catalog.require_writable(live.dataset)
@@ -101,14 +101,9 @@ def insert_rows(live: LiveTable, data_values: list[str | None], clock) -> DataFr
         "batch_id": F.lit((batch or 0) + 1),
     }, SCHEMA).checkpoint(eager=True)
     check_before_write(filled, KEY, {"data": DATA_MAX_CHARS})
-    lsn = live.next_lsn()
-    if live.capture:
-        live._append_log(filled.select(F.lit(lsn).cast("bigint").alias("_lsn"),
-                                       current_time(clock).alias("_commit_ts"), F.lit("I").alias("_op"),
-                                       *SCHEMA.fieldNames()), lsn)
-    out = live.publish(table.unionByName(filled))
+    live.insert(filled, clock)
     session.write_text(spark, _identity_path(live), json.dumps({"last": last + len(data_values)}), overwrite=True)
-    return out
+    return live.current()
 
 
 def table_insert(spark: SparkSession, tables_dir: str) -> DataFrame:

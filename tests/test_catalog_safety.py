@@ -39,7 +39,7 @@ def test_of_two_writers_one_fails_and_no_rows_are_lost(spark, monkeypatch):
     table = _dir(spark, "table")
     tables.write_version(spark, spark.range(2), table)
     with monkeypatch.context() as stale:
-        stale.setattr(tables, "_versions", lambda *_: [])
+        stale.setattr(tables, "versions", lambda *_: [])
         with pytest.raises(RuntimeError, match="another writer"):
             tables.write_version(spark, spark.range(9), table)
     assert _rows(tables.read_version(spark, table)) == [(0,), (1,)]

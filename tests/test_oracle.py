@@ -10,6 +10,7 @@ from keepsake.jobs import catalog, drills, orders, records, stock, streams
 CASES = {
     "restore_point_in_time": (orders.restore_point_in_time, orders.ORDERS_AT_CUTOFF_SQL),
     "snapshot_differential": (orders.snapshot_differential, orders.ORDERS_DIFFERENTIAL_SQL),
+    "table_update_where": (orders.table_update_where, orders.OPEN_ORDERS_REASSIGNED_SQL),
     "recover_deleted_rows": (orders.recover_deleted_rows, orders.ORDERS_DELETED_SINCE_SQL),
     "changelog_archive": (orders.changelog_archive, orders.ARCHIVED_INTERVAL_SQL),
     "changelog_dedupe": (orders.changelog_dedupe, orders.DISTINCT_FEED_ROWS_SQL),

@@ -26,11 +26,16 @@ Everything is distributed:
   each level one self-join pinned with ``checkpoint()``, so a chain of n
   logs costs about log2(n) joins however long it is; the descent over the
   levels is one plan of log2(n) joins, pinned once.
+
+A single restore reads the sets of one dataset since its FULL, a row each, and
+follows the same rules in a plain walk (``walk_chain``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from keepsake.operators.sequence import ordered_scan
@@ -83,6 +88,27 @@ def successor_table(sets: DataFrame, positions: DataFrame) -> DataFrame:
             .agg(F.min_by(F.col("log"), F.struct(F.col("log.to_lsn"), F.col("log.backup_id"))).alias("log")))
 
 
+def walk_chain(sets: DataFrame, stop: dt.datetime) -> tuple[list[Row], bool]:
+    """The chain for one dataset's ``sets`` and one moment, and whether it is complete.
+
+    Rows of the sets since the chosen FULL reach the driver, which needs the chain's to name its files.
+    """
+    ok, at = successful(sets), F.lit(stop).cast("timestamp_ntz")
+    full = ok.filter((F.col("kind") == "FULL") & (F.col("as_of_ts") <= at)).orderBy(F.desc("as_of_ts"), F.desc("backup_id")).first()
+    if full is None:
+        return [], False
+    diffs = (F.col("kind") == "DIFF") & (F.col("from_lsn") == full["to_lsn"]) & (F.col("as_of_ts") <= at)
+    later = ok.filter(diffs | ((F.col("kind") == "LOG") & (F.col("to_lsn") > full["to_lsn"]))).collect()
+    chain = [full, *sorted((s for s in later if s["kind"] == "DIFF"), key=lambda s: (s["as_of_ts"], s["backup_id"]))[-1:]]
+    logs = sorted((s for s in later if s["kind"] == "LOG" and s["from_lsn"] is not None), key=lambda s: (s["to_lsn"], s["backup_id"]))
+    for s in logs:
+        if s["from_lsn"] <= chain[-1]["to_lsn"] < s["to_lsn"]:
+            chain.append(s)
+            if s["as_of_ts"] is not None and s["as_of_ts"] >= stop:
+                break
+    return chain, chain[-1]["as_of_ts"] is not None and chain[-1]["as_of_ts"] >= stop
+
+
 def _jump_levels(succ: DataFrame) -> list[DataFrame]:
     """Jump tables: level k maps ``(dataset, p)`` to the position 2^k logs on.
 

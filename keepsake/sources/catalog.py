@@ -1,7 +1,8 @@
 """The backup catalog as versioned Parquet tables.
 
-Three tables make the catalog: ``backup_sets`` (one row per backup set),
-``backup_media`` and ``datasets`` (the registry with each dataset's state).
+Four tables make the catalog: ``backup_sets`` (one row per backup set),
+``backup_media``, ``datasets`` (the registry with each dataset's state) and
+``log_chains`` (one row per restore that began a new history).
 Each lives in its own folder of numbered versions (see
 ``sources.tables.write_version``); a change writes the next version and
 publishes it with one rename, so readers always see a whole catalog and a
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType,
@@ -49,6 +50,15 @@ DATASETS_SCHEMA = StructType([
     StructField("state", StringType()),
     StructField("change_capture", BooleanType()),
 ])
+# A log chain begins with each restore: ``first_id`` is its FULL set, and its sets are those up to the next chain's.
+# ``forked_at`` is the moment that was restored, in the history of the chain ``parent_id`` (NULL: the first one).
+CHAINS_SCHEMA = StructType([
+    StructField("dataset", StringType()),
+    StructField("first_id", LongType()),
+    StructField("parent_id", LongType()),
+    StructField("forked_at", TimestampNTZType()),
+    StructField("started_at", TimestampNTZType()),
+])
 
 ONLINE, RESTORING = "ONLINE", "RESTORING"
 
@@ -79,7 +89,7 @@ class BackupCatalog:
         cat = cls(spark, root)
         for name, df, schema in (("backup_sets", backup_sets, SETS_SCHEMA),
                                  ("backup_media", backup_media, MEDIA_SCHEMA),
-                                 ("datasets", datasets, DATASETS_SCHEMA)):
+                                 ("datasets", datasets, DATASETS_SCHEMA), ("log_chains", None, CHAINS_SCHEMA)):
             if latest_version(spark, cat._dir(name)) is None:
                 src = df if df is not None else spark.createDataFrame([], schema)
                 write_version(spark, _conform(src, schema), cat._dir(name))
@@ -98,6 +108,11 @@ class BackupCatalog:
     def datasets(self) -> DataFrame:
         return read_version(self.spark, self._dir("datasets"))
 
+    def chains(self, dataset: str) -> list[Row]:
+        """The dataset's log chains after its first one, in order (one row per restore)."""
+        rows = read_version(self.spark, self._dir("log_chains"))
+        return rows.filter(F.col("dataset") == F.lit(dataset)).orderBy("first_id").collect()
+
     def next_id(self, table: str = "backup_sets", column: str = "backup_id") -> int:
         """One more than the highest id in use (one aggregate row)."""
         df = self.sets() if table == "backup_sets" else self.media()
@@ -128,6 +143,11 @@ class BackupCatalog:
         write_version(self.spark, self.media().unionByName(row), self._dir("backup_media"))
         return media_id
 
+    def start_chain(self, dataset: str, first_id: int, parent_id: int | None, forked_at: dt.datetime, started_at: dt.datetime) -> None:
+        """Begin a new log chain with the FULL set ``first_id``."""
+        row = self.spark.createDataFrame([(dataset, first_id, parent_id, forked_at, started_at)], CHAINS_SCHEMA)
+        write_version(self.spark, read_version(self.spark, self._dir("log_chains")).unionByName(row), self._dir("log_chains"))
+
     def set_state(self, dataset: str, state: str, change_capture: bool | None = None) -> None:
         """Set a dataset's state, adding it to the registry if absent."""
         reg = self.datasets()

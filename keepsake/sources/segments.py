@@ -2,17 +2,17 @@
 
 Layout of one archive folder::
 
-    <path>/data/segment=<k>/   the valid changes of segment k, sorted by _lsn
-    <path>/index/              one row per segment: segment, segment_end,
-                               from_lsn, to_lsn, change_rows
+    <path>/data/     the valid changes with their segment, sorted by segment and _lsn
+    <path>/files/    one row per data file and segment: file, segment, change_rows, max_lsn
+    <path>/index/    one row per segment: segment, segment_end, from_lsn, to_lsn, change_rows
 
 Segment k covers ``(origin + (k-1)w, origin + kw]`` of ``_commit_ts``; since
 commit times never fall as ``_lsn`` rises, that is the lsn range
 ``(from_lsn, to_lsn]``, and a commit is never split.  All segments are written
 by one job: rows are range-partitioned on ``(segment, _lsn)``, so an hour
-holding a mass update is spread over many tasks instead of one, and sorted
-by ``_lsn`` within each file so Parquet statistics can skip row groups when
-a replay stops early.  An empty segment has an index row and no data folder.
+holding a mass update is spread over many tasks and quiet hours share a file.
+Files are sorted, so that Parquet statistics lead a reader of some segments
+to their rows.  An empty segment has an index row and no data.
 """
 
 from __future__ import annotations
@@ -30,19 +30,16 @@ from keepsake.plans.ranges import choose_bin_width, points_in_intervals
 SEGMENT = "segment"
 
 
-def segment_index(log: DataFrame, origin, width_seconds: int, count: int) -> DataFrame:
+def segment_index(per: DataFrame, origin, width_seconds: int, count: int) -> DataFrame:
     """Per segment 1..count: its end, chained lsn bounds and number of changes.
 
-    Changes are counted with one partial aggregate; the chaining runs over
-    the ``count`` summary rows only.  ``to_lsn`` is the segment's highest
+    ``per`` has ``change_rows`` and ``max_lsn`` of the segments with changes, perhaps in several rows.
+    The chaining runs over the ``count`` summary rows only.  ``to_lsn`` is the segment's highest
     ``_lsn`` or, when it is empty, the previous segment's; ``from_lsn`` is the
     previous segment's ``to_lsn`` (0 for the first).
     """
-    spark = log.sparkSession
-    per = (log.withColumn(SEGMENT, period_index(COMMIT_TS, origin, width_seconds))
-           .filter((F.col(SEGMENT) >= 1) & (F.col(SEGMENT) <= count))
-           .groupBy(SEGMENT).agg(F.count(F.lit(1)).alias("change_rows"), F.max(LSN).alias("_max_lsn")))
-    grid = spark.range(1, count + 1).withColumnRenamed("id", SEGMENT).withColumn("_all", F.lit(0))
+    per = per.groupBy(SEGMENT).agg(F.sum("change_rows").alias("change_rows"), F.max("max_lsn").alias("_max_lsn"))
+    grid = per.sparkSession.range(1, count + 1).withColumnRenamed("id", SEGMENT).withColumn("_all", F.lit(0))
     seq = (grid.join(per, SEGMENT, "left")
            .withColumn("change_rows", F.coalesce("change_rows", F.lit(0)).cast("bigint")))
     upto = Window.partitionBy("_all").orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, 0)
@@ -73,46 +70,60 @@ def write_segments(log: DataFrame, path: str, origin, width_seconds: int, count:
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = with_segment(log, origin, width_seconds, count)
     (tagged.repartitionByRange(n, SEGMENT, LSN).sortWithinPartitions(SEGMENT, LSN)
-     .write.mode("errorifexists").partitionBy(SEGMENT).parquet(f"{path}/data"))
-    index = segment_index(read_segments(spark, path, log.schema), origin, width_seconds, count)
-    index.coalesce(1).write.mode("errorifexists").parquet(f"{path}/index")
+     .write.mode("errorifexists").parquet(f"{path}/data"))
+    index_files(spark, path)
+    segment_index(spark.read.parquet(f"{path}/files"), origin, width_seconds, count).coalesce(1).write.parquet(f"{path}/index")
     return read_index(spark, path)
 
 
+def index_files(spark: SparkSession, path: str) -> None:
+    """Note which file holds how many rows of which segment; reads two narrow columns."""
+    rows = spark.read.parquet(f"{path}/data").groupBy(F.col("_metadata.file_name").alias("file"), SEGMENT)
+    rows.agg(F.count(F.lit(1)).alias("change_rows"), F.max(LSN).alias("max_lsn")).coalesce(1).write.parquet(f"{path}/files")
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/index")
 
 
-def read_segments(spark: SparkSession, path: str, schema: StructType,
-                  segments: list[int] | None = None) -> DataFrame:
-    """Rows of the archive (or of the listed segments), with their ``segment``."""
-    if segments is None:
-        full = StructType(list(schema.fields) + [_segment_field()])
-        return spark.read.schema(full).parquet(f"{path}/data")
-    base = f"{path}/data"
-    paths = [f"{base}/{SEGMENT}={k}" for k in segments]
-    return (spark.read.schema(schema).option("basePath", base).parquet(*paths)
-            if paths else spark.createDataFrame([], StructType(list(schema.fields) + [_segment_field()])))
+def read_segments(spark: SparkSession, path: str, schema: StructType, files: list[str] | None = None) -> DataFrame:
+    """Rows of the archive (or of some of its files) with their ``segment``."""
+    full = StructType([*schema.fields, StructField(SEGMENT, LongType())])
+    if files is not None and not files:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(*([f"{path}/data"] if files is None else [f"{path}/data/{f}" for f in files]))
+
 
+class SegmentDamaged(ValueError):
+    """An archived segment doesn't hold the rows that its index names."""
 
-def _segment_field() -> StructField:
-    return StructField(SEGMENT, LongType())
 
+def read_range(spark: SparkSession, path: str, schema: StructType, from_lsn: int, to_lsn: int) -> DataFrame:
+    """The changes of the segments in ``(from_lsn, to_lsn]``; refused unless each has all rows that the index names.
 
-def _readable_segments(spark: SparkSession, path: str, schema: StructType) -> tuple[list[int], list[int]]:
-    """(readable, unreadable) segment numbers, reading each folder on its own."""
-    ok, bad = [], []
-    for name in session.list_dir(spark, f"{path}/data"):
-        if not name.startswith(f"{SEGMENT}="):
-            continue
-        k = int(name.split("=", 1)[1])
-        try:
-            # A count would read the footers only; the digest reads every page.
-            count_and_digest(spark.read.schema(schema).parquet(f"{path}/data/{name}")).collect()
-            ok.append(k)
-        except Exception:
-            bad.append(k)
-    return ok, bad
+    Files are sorted by commit number, so statistics keep the scan to these segments.
+    """
+    within = (F.col(LSN) > from_lsn) & (F.col(LSN) <= to_lsn)
+    rows = read_segments(spark, path, schema).where(within)
+    wanted = read_index(spark, path).where((F.col("from_lsn") >= from_lsn) & (F.col("to_lsn") <= to_lsn) & (F.col("change_rows") > 0))
+    found = rows.groupBy(SEGMENT).agg(F.count(F.lit(1)).alias("found"))
+    short = wanted.join(found, SEGMENT, "left").where(~F.col("change_rows").eqNullSafe(F.col("found"))).select("segment_end").first()
+    if short:
+        raise SegmentDamaged(f"the segment of {path} that ends at {short[0]} is missing or not whole")
+    return rows.drop(SEGMENT)
+
+
+def unreadable_files(spark: SparkSession, path: str, schema: StructType, files: list[str]) -> list[str]:
+    """Those of ``files`` that can't be read, found by halves: a few jobs for each, however many files there are."""
+    try:
+        # A count would read the footers only; the digest reads every page.
+        count_and_digest(read_segments(spark, path, schema, files)).collect()
+        return []
+    except Exception:
+        if len(files) == 1:
+            return files
+        half = len(files) // 2
+        return unreadable_files(spark, path, schema, files[:half]) + unreadable_files(spark, path, schema, files[half:])
 
 
 def verify_segments(spark: SparkSession, path: str, expected_log: DataFrame) -> DataFrame:
@@ -121,16 +132,14 @@ def verify_segments(spark: SparkSession, path: str, expected_log: DataFrame) ->
     The expected rows are those of ``expected_log`` with ``from_lsn < _lsn <= to_lsn``
     of the stored index, so a wrong bound shows as well as a wrong row.  Both
     sides are compared as multisets of whole rows in one aggregation keyed
-    by (segment, row).  The archive is first read in one job; if a file is
-    damaged that job fails, and only then is each segment read on its own
-    to tell the unreadable ones apart.
+    by (segment, row).  The archive is first read in one job; only if that fails
+    are the damaged files looked for.  Segments with rows in a damaged or missing
+    file are unreadable.
     """
     schema = expected_log.schema
     index = read_index(spark, path)
     ranges = index.select(SEGMENT, (F.col("from_lsn") + 1).alias("_lo"), F.col("to_lsn").alias("_hi"))
     expected = points_in_intervals(expected_log, LSN, ranges, "_lo", "_hi", [], choose_bin_width(ranges, "_lo", "_hi"))
-    present = [int(n.split("=", 1)[1]) for n in session.list_dir(spark, f"{path}/data")
-               if n.startswith(f"{SEGMENT}=")]
     cols = schema.fieldNames()
     e = (expected.select(SEGMENT, *_group_columns(expected.select(*cols)))
          .withColumn("_e", F.lit(1)).withColumn("_a", F.lit(0)))
@@ -144,19 +153,19 @@ def verify_segments(spark: SparkSession, path: str, expected_log: DataFrame) ->
             F.sum("_e").cast("bigint").alias("expected_rows"), F.sum("_a").cast("bigint").alias("_actual"),
             F.sum(F.abs(F.col("_e") - F.col("_a"))).cast("bigint").alias("_mismatch")).checkpoint(eager=True)
 
+    there = [name for name in session.list_dir(spark, f"{path}/data") if name.endswith(".parquet")]
+    held = spark.read.parquet(f"{path}/files")
     try:
-        per_seg = compare(read_segments(spark, path, schema))
-        unreadable: list[int] = []
+        per_seg, bad = compare(read_segments(spark, path, schema, there)), []
     except Exception:
-        readable, unreadable = _readable_segments(spark, path, schema)
-        per_seg = compare(read_segments(spark, path, schema, readable))
-    spark_bad = spark.createDataFrame([(k,) for k in unreadable] or [(-1,)], "segment bigint").withColumn("_bad", F.lit(True))
-    present_df = spark.createDataFrame([(k,) for k in present] or [(-1,)], "segment bigint").withColumn("_present", F.lit(True))
-    j = (index.join(per_seg, SEGMENT, "left").join(spark_bad, SEGMENT, "left").join(present_df, SEGMENT, "left"))
+        bad = unreadable_files(spark, path, schema, there)
+        per_seg = compare(read_segments(spark, path, schema, [f for f in there if f not in bad]))
+    whole = [f for f in there if f not in bad]
+    lost = held.where(~F.col("file").isin(whole)).select(SEGMENT).distinct().withColumn("_bad", F.lit(True))
+    j = index.join(per_seg, SEGMENT, "left").join(lost, SEGMENT, "left")
     exp = F.coalesce(F.col("expected_rows"), F.lit(0)).cast("bigint")
     act = F.coalesce(F.col("_actual"), F.lit(0)).cast("bigint")
-    missing_folder = F.col("_present").isNull() & (exp > 0)
-    unread = F.coalesce(F.col("_bad"), F.lit(False)) | missing_folder
+    unread = F.coalesce(F.col("_bad"), F.lit(False))
     reason = (F.when(unread, F.lit("unreadable"))
               .when(exp != act, F.lit("row_count"))
               .when(F.coalesce(F.col("_mismatch"), F.lit(0)) > 0, F.lit("content")))

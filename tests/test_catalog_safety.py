@@ -13,7 +13,7 @@ from keepsake.operators.sequence import ordered_scan
 from keepsake.plans.ranges import choose_bin_width, explode_bins
 from keepsake.sources import tables
 from keepsake.sources.catalog import SETS_SCHEMA, BackupCatalog
-from keepsake.sources.segments import verify_segments, write_segments
+from keepsake.sources.segments import SegmentDamaged, read_range, verify_segments, write_segments
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -103,9 +103,10 @@ def test_damaged_and_misplaced_segments_are_found(spark):
     log = spark.createDataFrame([(i, T0 + dt.timedelta(minutes=20 * i), "I", i, "x" * 50 + str(i)) for i in range(1, 10)],
                                 "_lsn bigint, _commit_ts timestamp_ntz, _op string, order_id bigint, note string")
     path = _dir(spark, "segments")
-    write_segments(log, path, "2025-03-01 00:00:00", 3600, 3)
+    write_segments(log, path, "2025-03-01 00:00:00", 3600, 3, num_partitions=3)
     assert [(r.expected_rows, r.actual_rows, r.ok) for r in verify_segments(spark, path, log).orderBy("segment_end").collect()] == [(3, 3, True)] * 3
-    data = next(Path(path.removeprefix("file:"), "data", "segment=2").glob("*.parquet"))
+    (name,) = (r.file for r in spark.read.parquet(f"{path}/files").where("segment = 2").collect())
+    data = Path(path.removeprefix("file:"), "data", name)
     raw = bytearray(data.read_bytes())
     raw[4:200] = bytes(196)  # deliberately damaged pages; the footer stays whole
     data.write_bytes(raw)
@@ -113,5 +114,11 @@ def test_damaged_and_misplaced_segments_are_found(spark):
         crc.unlink()
     got = [(r.actual_rows, r.reason) for r in verify_segments(spark, path, log).orderBy("segment_end").collect()]
     assert got == [(3, None), (None, "unreadable"), (3, None)]
+    data.unlink()
+    got = [(r.actual_rows, r.reason) for r in verify_segments(spark, path, log).orderBy("segment_end").collect()]
+    assert got == [(3, None), (None, "unreadable"), (3, None)]
+    assert read_range(spark, path, log.schema, 6, 9).count() == 3
+    with pytest.raises(SegmentDamaged, match="02:00"):
+        read_range(spark, path, log.schema, 0, 6)
     with pytest.raises(Exception, match="outside the 2 segments"):
         write_segments(log, _dir(spark, "segments"), "2025-03-01 00:00:00", 3600, 2)

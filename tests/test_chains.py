@@ -1,6 +1,7 @@
 """Restores from archived sets, on a small order history made up for the test."""
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 
 from keepsake.jobs import chains
 from keepsake.jobs.orders import KEY, ORDERS_DATASET
+from keepsake.plans.chain import plan_chains, walk_chain
+from keepsake.session import rename
+from keepsake.sources.catalog import SETS_SCHEMA
+from keepsake.sources.segments import SegmentDamaged
 
 ROW = "order_id bigint, status string"
 START = dt.datetime(2025, 3, 1)
@@ -57,4 +62,50 @@ def test_a_second_restore_does_not_repeat_the_accident(spark, archived):
         got = chains.restore_from_sets(spark, catalog, ORDERS_DATASET, "order_rows", KEY, stop, f"{root}/restored", f"{root}/full-{i}", later)
         assert sorted(map(tuple, got.collect())) == _state(24)
     assert catalog.state_of(ORDERS_DATASET) == "ONLINE"
+    # The old chain is still restorable up to the fork, and what was undone isn't.
+    old = chains.chain_sets(catalog, ORDERS_DATASET, _at(15))
+    assert sorted(map(tuple, chains.read_chain(spark, old, "order_rows", KEY, _at(15)).collect())) == _state(15)
+    with pytest.raises(chains.ChainIncomplete, match="undone"):
+        chains.chain_sets(catalog, ORDERS_DATASET, _at(26))
+    new = chains.chain_sets(catalog, ORDERS_DATASET, later)
+    with pytest.raises(chains.ForeignSegment):
+        chains.check_chain(catalog, ORDERS_DATASET, [*new, old[-1]])
     assert catalog.sets().filter(F.col("kind") == "FULL").count() == 3
+
+
+def test_a_lost_segment_stops_the_restore(spark, archived):
+    """A commit's rows are taken out of the archive behind the catalog's back."""
+    root, catalog = archived
+    chain = chains.chain_sets(catalog, ORDERS_DATASET, _at(10))
+    log = next(s["path"] for s in chain if s["kind"] == "LOG")
+    aside = f"{root}/lost-{uuid.uuid4().hex}"
+    spark.read.parquet(f"{log}/data").where("_lsn != 3").write.parquet(aside)
+    rename(spark, f"{log}/data", f"{aside}-data")
+    rename(spark, aside, f"{log}/data")
+    try:
+        with pytest.raises(SegmentDamaged):
+            chains.read_chain(spark, chain, "order_rows", KEY, _at(10))
+        assert sorted(map(tuple, chains.read_chain(spark, chain[:1], "order_rows", KEY, START).collect())) == _state(0)
+    finally:
+        rename(spark, f"{log}/data", aside)
+        rename(spark, f"{aside}-data", f"{log}/data")
+
+
+def test_one_chain_follows_the_rules_for_many(spark):
+    """Sets with equal times, gaps, failures and overlaps, drawn at random."""
+    rng = random.Random(6)
+    made, at = [], lambda h: START + dt.timedelta(hours=h)
+    for k in range(150):
+        kind, low = rng.choice(["FULL", "DIFF", "LOG", "LOG", "LOG"]), rng.randrange(30)
+        done = None if rng.random() < 0.1 else at(low)
+        to_lsn = low + rng.randrange(4)
+        made.append((k, "d", kind, "n", at(low), done, done and at(to_lsn), None if kind == "FULL" else low, to_lsn, False, 1, 1))
+    sets = spark.createDataFrame(made, SETS_SCHEMA)
+    stops = [at(h / 2) for h in range(0, 70, 7)]
+    targets = spark.createDataFrame([(k, "d", s) for k, s in enumerate(stops)], "target_id bigint, dataset string, stop timestamp_ntz")
+    want = {}
+    for r in plan_chains(sets, targets).orderBy("target_id", "step").collect():
+        want.setdefault(r["target_id"], ([], r["complete"]))[0].append(r["backup_id"])
+    for k, stop in enumerate(stops):
+        chain, complete = walk_chain(sets, stop)
+        assert ([s["backup_id"] for s in chain], complete) == want.get(k, ([], False))

@@ -5,12 +5,14 @@ import os
 import pytest
 
 from compare import diff_summary, duck_connection, duck_rows, spark_rows
-from keepsake.jobs import catalog, drills, orders, records, stock, streams
+from keepsake.jobs import archives, catalog, chains, drills, orders, records, stock, streams
 
 CASES = {
     "restore_point_in_time": (orders.restore_point_in_time, orders.ORDERS_AT_CUTOFF_SQL),
     "snapshot_differential": (orders.snapshot_differential, orders.ORDERS_DIFFERENTIAL_SQL),
     "table_update_where": (orders.table_update_where, orders.OPEN_ORDERS_REASSIGNED_SQL),
+    "restore_new_log_chain": (chains.restore_new_log_chain, chains.ORDERS_AFTER_SECOND_RESTORE_SQL),
+    "segment_replay_equivalence": (archives.segment_replay_equivalence, archives.HOURLY_STATE_SUMS_SQL),
     "recover_deleted_rows": (orders.recover_deleted_rows, orders.ORDERS_DELETED_SINCE_SQL),
     "changelog_archive": (orders.changelog_archive, orders.ARCHIVED_INTERVAL_SQL),
     "changelog_dedupe": (orders.changelog_dedupe, orders.DISTINCT_FEED_ROWS_SQL),

@@ -8,12 +8,15 @@ its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from keepsake import session
-from keepsake.jobs.orders import KEY, WINDOW_START
+from keepsake.jobs.orders import KEY, ORDERS_DATASET, WINDOW_START, register_segments
+from keepsake.sources.catalog import BackupCatalog
 from keepsake.sources.tables import read_table
 from keepsake.streaming import changes as streams
+from keepsake.streaming import intervals
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -72,3 +75,31 @@ def catalog_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.catalog_status_stream(spark, _source(spark, tables_dir, "backup_sets"),
                                          _schema(spark, tables_dir, "backup_sets"), f"{run}/out",
                                          f"{run}/checkpoint")
+
+
+def log_backup_interval_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take a log backup for every hour of arrival, register each, and show how far it makes the orders recoverable.
+
+    A set's lsn range is what it adds to the recoverable commits.
+    """
+    run = session.new_run_dir(spark, "log_backup_interval_stream")
+    intervals.interval_backup_stream(spark, _source(spark, tables_dir, "order_changes"), _schema(spark, tables_dir, "order_changes"),
+                                     f"{run}/out", KEY, f"{run}/checkpoint", WINDOW_START)
+    intervals.recoverable_commits(spark, f"{run}/out", WINDOW_START).coalesce(1).write.parquet(f"{run}/result")
+    result = spark.read.parquet(f"{run}/result")
+    before = F.lag("recoverable_lsn").over(Window.partitionBy(F.lit(0)).orderBy("backup_at"))
+    index = result.select(F.col("backup_at").alias("segment_end"), F.coalesce(before, F.lit(0)).alias("from_lsn"),
+                          F.coalesce("recoverable_lsn", F.lit(0)).alias("to_lsn"))
+    register_segments(BackupCatalog.create(spark, f"{run}/catalog"), index, ORDERS_DATASET, f"{run}/out/backups")
+    return result
+
+
+# Reference SQL (DuckDB): changes per hour of arrival, and the highest commit that nothing is missing from or before.
+HOURLY_ARRIVALS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM order_changes WHERE _op IN ('I', 'U', 'D')),
+h AS (SELECT *, TIMESTAMP '2025-03-01 00:00:00' + to_hours(CAST(ceil(
+        (epoch_us(_received_at) - epoch_us(TIMESTAMP '2025-03-01 00:00:00')) / 3600000000.0) AS BIGINT)) AS backup_at FROM v),
+b AS (SELECT backup_at, count(*) AS change_rows, min(_lsn) AS lo FROM h GROUP BY backup_at),
+f AS (SELECT *, min(lo) OVER (ORDER BY backup_at ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS missing FROM b)
+SELECT backup_at, change_rows, (SELECT max(_lsn) FROM v WHERE f.missing IS NULL OR _lsn < f.missing) AS recoverable_lsn FROM f
+"""

@@ -47,6 +47,7 @@ CASES = {
     "stock_moves_as_of": (stock.stock_moves_as_of, stock.ON_HAND_AT_CUTOFF_SQL),
     "stock_balance_daily": (stock.stock_balance_daily, stock.DAILY_BALANCES_SQL),
     "changelog_archive_stream": (streams.changelog_archive_stream, orders.ALL_VALID_CHANGES_SQL),
+    "log_backup_interval_stream": (streams.log_backup_interval_stream, streams.HOURLY_ARRIVALS_SQL),
     "change_rate_stream": (streams.change_rate_stream, orders.CHANGES_PER_TEN_MINUTES_SQL),
     "late_change_stream": (streams.late_change_stream, orders.LATE_CHANGES_PER_HOUR_SQL),
     "replica_apply_stream": (streams.replica_apply_stream, orders.ORDERS_FINAL_STATE_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keepsake.operators.state import state_at
 from keepsake.streaming import changes as streams
+from keepsake.streaming import intervals
 
 SCHEMA = ("_lsn bigint, _commit_ts timestamp_ntz, _op string, k bigint, v string, "
           "_received_at timestamp_ntz")
@@ -115,3 +116,25 @@ def test_replica_folds_deltas_into_bases_across_restarts(spark):
     assert os.path.isdir(f"{root}/rep/replica/base/v{4:010d}")
     want = sorted(tuple(r) for r in state_at(base, log, ["k"], None).collect())
     assert sorted(tuple(r) for r in replica.collect()) == want
+
+
+def test_late_changes_hold_back_what_a_log_backup_recovers(spark):
+    rows = [r for r in _feed() if r[0] != 41]
+    late = [(12, rows[11][1], "U", 77, "late", T0 + dt.timedelta(hours=3, minutes=30)), (1, rows[0][1], "I", 78, "late", T0 + dt.timedelta(hours=2))]
+    rows = sorted(rows + late, key=lambda r: r[-1])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    hour = lambda t: -(-(t - T0) // dt.timedelta(hours=1))
+    valid = [r for r in rows if r[2] in ("I", "U", "D")]
+    want = []
+    for h in sorted({hour(r[-1]) for r in valid}):
+        missing = min((r[0] for r in valid if hour(r[-1]) > h), default=1 << 60)
+        want.append((T0 + dt.timedelta(hours=h), sum(hour(r[-1]) == h for r in valid), max((r[0] for r in valid if r[0] < missing), default=None)))
+    assert want[0][2] is None and want[-1][2] == 40
+    for split in ([rows[:7], rows[7:20], rows[3:9], rows[20:]], [rows[30:], rows[:30]]):
+        root = _setup(spark, "intervals")
+        for i, part in enumerate(split):  # the stream stops after each part and starts again
+            _write_files(spark, f"{root}/in/{i}", [part])
+            intervals.interval_backup_stream(spark, f"{root}/in/*/*", schema, f"{root}/out", ["k"], f"{root}/ckpt", T0)
+        assert sorted(map(tuple, intervals.recoverable_commits(spark, f"{root}/out", T0).collect())) == want
+        saved = intervals.read_backup(spark, f"{root}/out", schema, 3).collect()
+        assert sorted(map(tuple, saved)) == sorted(r[:-1] for r in valid if hour(r[-1]) == 3)

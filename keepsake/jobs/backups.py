@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from keepsake import session
 from keepsake.functions.digest import count_and_digest
 from keepsake.operators.diff import multiset_compare
-from keepsake.sources.catalog import ONLINE, BackupCatalog
+from keepsake.sources.catalog import MEDIA_SCHEMA, ONLINE, BackupCatalog
 from keepsake.sources.snapshots import (
     copy_tables_new, read_manifest, read_snapshot, restore_snapshot, verify_snapshot,
     write_snapshot,
@@ -250,3 +250,36 @@ def nightly_full_backup(spark: SparkSession, tables_dir: str, run_id: str = "nig
     replace_backup(spark, dataset_tables(spark, tables_dir), catalog, DATASET, FULL_MEDIA_ID,
                    run_id, f"{run}/media/{FULL_MEDIA_ID}", clock=BACKUP_CLOCK)
     return catalog.sets().select("backup_id", "dataset", "kind", "name", "media_id")
+
+
+def format_media(spark: SparkSession, tables: dict[str, DataFrame], catalog: BackupCatalog, dataset: str, media_id: int,
+                 media_name: str, dest: str, clock=None) -> int:
+    """A full backup that takes over its media: earlier sets on it are gone and it gets a new name; returns the set's id.
+
+    The copies are complete before anything is removed, and sets and media change in one catalog version.
+    """
+    manifest = write_snapshot(spark, tables, dest, {n: KEYS.get(n, []) for n in tables})
+    started, backup_id, here = _clock(clock), catalog.next_id(), F.col("media_id").eqNullSafe(F.lit(media_id))
+    size = int(manifest.agg(F.sum("size_bytes")).first()[0] or 0)
+    row = catalog.new_set_row(backup_id, dataset, "FULL", f"{media_name}-full", started, started, started, None, _log_position(catalog, dataset), size, media_id)
+    media = catalog.media().filter(~here).unionByName(spark.createDataFrame([(media_id, media_name, dest)], MEDIA_SCHEMA))
+    catalog.replace_sets(catalog.sets().filter(~here).unionByName(row), media)
+    return backup_id
+
+
+def snapshot_format_media(spark: SparkSession, tables_dir: str, media_name: str = "tenant_backups") -> DataFrame:
+    """Full backup of the dataset onto media 0, formatted first; returns all media and the number of sets on each."""
+    run = session.new_run_dir(spark, "snapshot_format_media")
+    catalog = workspace_catalog(spark, tables_dir, run)
+    format_media(spark, dataset_tables(spark, tables_dir), catalog, DATASET, FULL_MEDIA_ID, media_name, f"{run}/media/{FULL_MEDIA_ID}", clock=BACKUP_CLOCK)
+    counts = catalog.sets().groupBy("media_id").agg(F.count(F.lit(1)).alias("sets"))
+    return catalog.media().join(counts, "media_id", "left").select("media_id", "media_name", F.coalesce("sets", F.lit(0)).alias("sets"))
+
+
+# Reference SQL (DuckDB): media and their sets after media 0 was formatted for one new set.
+MEDIA_AFTER_FORMAT_SQL = """
+SELECT m.media_id, m.media_name, count(s.media_id) AS sets
+FROM (SELECT DISTINCT media_id, media_name, path FROM backup_media WHERE media_id IS DISTINCT FROM 0) m
+LEFT JOIN backup_sets s ON s.media_id = m.media_id GROUP BY m.media_id, m.media_name, m.path
+UNION ALL SELECT 0, 'tenant_backups', 1
+"""

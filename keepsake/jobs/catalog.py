@@ -65,11 +65,14 @@ def log_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dataset's log segments merged into the lsn ranges they cover.
 
     A set covers ``(from_lsn, to_lsn]``; sets that overlap or touch merge.
-    A set missing either bound covers no known range and is left out.
+    A set without a start, or with one above its end, merges with no range: such sets of one dataset
+    and end share a row without ``cover_from_lsn``.  So every successful LOG set is counted once.
     """
-    logs = (successful(_sets(spark, tables_dir))
-            .filter((F.col("kind") == "LOG") & F.col("from_lsn").isNotNull() & F.col("to_lsn").isNotNull())
-            .select("dataset", "backup_id", "from_lsn", "to_lsn"))
+    every = successful(_sets(spark, tables_dir)).filter(F.col("kind") == "LOG").select("dataset", "backup_id", "from_lsn", "to_lsn")
+    placed = F.coalesce(F.col("from_lsn") <= F.col("to_lsn"), F.lit(False))
+    logs = every.filter(placed)
+    adrift = (every.filter(~placed).groupBy("dataset", F.col("to_lsn").alias("cover_to_lsn")).agg(F.count(F.lit(1)).alias("segments"))
+              .select("dataset", F.lit(None).cast("bigint").alias("cover_from_lsn"), "cover_to_lsn", "segments"))
     order = ["from_lsn", "to_lsn", "backup_id"]
     seq = ordered_scan(logs, ["dataset"], order, max_before=["to_lsn"])
     starts = seq.withColumn(
@@ -79,7 +82,7 @@ def log_coverage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (seq2.groupBy("dataset", F.col("last__island").alias("_i"))
             .agg(F.min("from_lsn").alias("cover_from_lsn"), F.max("to_lsn").alias("cover_to_lsn"),
                  F.count(F.lit(1)).alias("segments"))
-            .drop("_i"))
+            .drop("_i").unionByName(adrift))
 
 
 def log_chain_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -575,13 +578,16 @@ WHERE duration_seconds > 3 * median_seconds
 # Reference SQL (DuckDB): merged lsn ranges of each dataset's log sets with known bounds.
 LOG_COVERAGE_SQL = """
 WITH l AS (SELECT dataset, from_lsn, to_lsn FROM backup_sets WHERE finished_at IS NOT NULL AND kind = 'LOG'
-           AND from_lsn IS NOT NULL AND to_lsn IS NOT NULL),
+           AND from_lsn <= to_lsn),
 r AS (SELECT *, max(to_lsn) OVER (PARTITION BY dataset ORDER BY from_lsn, to_lsn
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM l),
 i AS (SELECT *, sum(CASE WHEN reach IS NULL OR from_lsn > reach THEN 1 ELSE 0 END)
                 OVER (PARTITION BY dataset ORDER BY from_lsn, to_lsn ROWS UNBOUNDED PRECEDING) AS island FROM r)
 SELECT dataset, min(from_lsn) AS cover_from_lsn, max(to_lsn) AS cover_to_lsn, count(*) AS segments
 FROM i GROUP BY dataset, island
+UNION ALL
+SELECT dataset, NULL, to_lsn, count(*) FROM backup_sets
+WHERE finished_at IS NOT NULL AND kind = 'LOG' AND (from_lsn <= to_lsn) IS NOT TRUE GROUP BY dataset, to_lsn
 """
 
 # Reference SQL (DuckDB): tail logs and the regular logs whose lsn ranges they share.
@@ -610,3 +616,26 @@ SELECT s.backup_id, s.dataset,
             ELSE 'delete' END AS action
 FROM backup_sets s LEFT JOIN anchors a ON a.dataset = s.dataset
 """
+
+
+def missed_full_backups(spark: SparkSession, tables_dir: str, first: str = "2025-03-01", nights: int = 30) -> DataFrame:
+    """Dates on which a registered dataset got no successful full backup, with the last good one before."""
+    full = _sets(spark, tables_dir).filter((F.col("kind") == "FULL") & F.col("started_at").isNotNull())
+    days = full.groupBy("dataset", F.to_date("started_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("finished_at").alias("done_at"))
+    day = F.explode(F.transform(F.sequence(F.lit(0), F.lit(nights - 1)), lambda k: F.date_add(F.lit(first).cast("date"), k))).alias("day")
+    due = read_table(spark, tables_dir, "datasets").select("dataset").distinct().select("dataset", day).withColumn("due", F.lit(True))
+    earlier = Window.partitionBy("dataset").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row per date
+    return (due.join(days, ["dataset", "day"], "full_outer").withColumn("last_full_at", F.max("done_at").over(earlier))
+            .filter(F.col("due") & F.col("done_at").isNull())
+            .select("dataset", F.col("day").alias("missed_on"), F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_full_at"))
+
+
+# Reference SQL (DuckDB): each registered dataset's dates without a successful full backup.
+NIGHTS_WITHOUT_BACKUP_SQL = """
+WITH f AS (SELECT dataset, CAST(started_at AS DATE) AS day, finished_at FROM backup_sets WHERE kind = 'FULL'),
+d AS (SELECT DISTINCT dataset, DATE '2025-03-01' + CAST(k AS INTEGER) AS day FROM datasets, range(30) t(k))
+SELECT d.dataset, d.day AS missed_on, (SELECT count(*) FROM f WHERE f.dataset = d.dataset AND f.day = d.day) AS attempts,
+       (SELECT max(finished_at) FROM f WHERE f.dataset = d.dataset AND f.day < d.day) AS last_full_at
+FROM d WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.dataset = d.dataset AND f.day = d.day AND f.finished_at IS NOT NULL)
+"""

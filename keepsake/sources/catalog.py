@@ -3,9 +3,9 @@
 Four tables make the catalog: ``backup_sets`` (one row per backup set),
 ``backup_media``, ``datasets`` (the registry with each dataset's state) and
 ``log_chains`` (one row per restore that began a new history).
-Each lives in its own folder of numbered versions (see
-``sources.tables.write_version``); a change writes the next version and
-publishes it with one rename, so readers always see a whole catalog and a
+A change writes the tables that it alters anew and publishes them with one small
+commit file, which names the current rows of every table (see ``sources.tables``).
+So readers always see a whole catalog, also where two tables change together, and a
 failed job leaves the previous version current.  Registering a backup set is
 the commit point of every backup job: copies are written first, the catalog
 row last.
@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
-from keepsake.sources.tables import latest_version, read_version, write_version
+from keepsake.sources.tables import latest_version, publish_version, read_commit, write_rows
 
 SETS_SCHEMA = StructType([
     StructField("backup_id", LongType()),
@@ -59,6 +59,7 @@ CHAINS_SCHEMA = StructType([
     StructField("forked_at", TimestampNTZType()),
     StructField("started_at", TimestampNTZType()),
 ])
+TABLES = {"backup_sets": SETS_SCHEMA, "backup_media": MEDIA_SCHEMA, "datasets": DATASETS_SCHEMA, "log_chains": CHAINS_SCHEMA}
 
 ONLINE, RESTORING = "ONLINE", "RESTORING"
 
@@ -84,34 +85,33 @@ class BackupCatalog:
                backup_media: DataFrame | None = None, datasets: DataFrame | None = None) -> "BackupCatalog":
         """A catalog at ``root`` whose first version holds the given tables.
 
-        A table that already has a version at ``root`` is left as it is.
+        A catalog that exists is left as it is.
         """
         cat = cls(spark, root)
-        for name, df, schema in (("backup_sets", backup_sets, SETS_SCHEMA),
-                                 ("backup_media", backup_media, MEDIA_SCHEMA),
-                                 ("datasets", datasets, DATASETS_SCHEMA), ("log_chains", None, CHAINS_SCHEMA)):
-            if latest_version(spark, cat._dir(name)) is None:
-                src = df if df is not None else spark.createDataFrame([], schema)
-                write_version(spark, _conform(src, schema), cat._dir(name))
+        if latest_version(spark, cat.root) is None:
+            given = {"backup_sets": backup_sets, "backup_media": backup_media, "datasets": datasets}
+            cat._publish({name: spark.createDataFrame([], schema) if given.get(name) is None else given[name] for name, schema in TABLES.items()})
         return cat
 
-    def _dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     # -- reads ---------------------------------------------------------------
+    def _read(self, name: str) -> DataFrame:
+        version = latest_version(self.spark, self.root)
+        if version is None:
+            raise FileNotFoundError(f"no catalog at {self.root}")
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/{read_commit(self.spark, self.root, version)[name]}")
+
     def sets(self) -> DataFrame:
-        return read_version(self.spark, self._dir("backup_sets"))
+        return self._read("backup_sets")
 
     def media(self) -> DataFrame:
-        return read_version(self.spark, self._dir("backup_media"))
+        return self._read("backup_media")
 
     def datasets(self) -> DataFrame:
-        return read_version(self.spark, self._dir("datasets"))
+        return self._read("datasets")
 
     def chains(self, dataset: str) -> list[Row]:
         """The dataset's log chains after its first one, in order (one row per restore)."""
-        rows = read_version(self.spark, self._dir("log_chains"))
-        return rows.filter(F.col("dataset") == F.lit(dataset)).orderBy("first_id").collect()
+        return self._read("log_chains").filter(F.col("dataset") == F.lit(dataset)).orderBy("first_id").collect()
 
     def next_id(self, table: str = "backup_sets", column: str = "backup_id") -> int:
         """One more than the highest id in use (one aggregate row)."""
@@ -129,9 +129,16 @@ class BackupCatalog:
             raise DatasetRestoring(f"{dataset} is restoring; writes are refused until a restore is published")
 
     # -- writes --------------------------------------------------------------
-    def replace_sets(self, new_sets: DataFrame) -> int:
-        """Publish ``new_sets`` as the next version of ``backup_sets``."""
-        return write_version(self.spark, _conform(new_sets, SETS_SCHEMA), self._dir("backup_sets"))
+    def _publish(self, tables: dict[str, DataFrame]) -> int:
+        """Publish new contents of some tables together."""
+        version = latest_version(self.spark, self.root)
+        commit = {} if version is None else read_commit(self.spark, self.root, version)
+        written = {name: write_rows(_conform(df, TABLES[name]), self.root, name) for name, df in tables.items()}
+        return publish_version(self.spark, self.root, commit | written, version)
+
+    def replace_sets(self, new_sets: DataFrame, new_media: DataFrame | None = None) -> int:
+        """Publish ``new_sets``, and perhaps the media that they need, as the catalog's next version."""
+        return self._publish({"backup_sets": new_sets} | ({} if new_media is None else {"backup_media": new_media}))
 
     def append_sets(self, rows: DataFrame) -> int:
         return self.replace_sets(self.sets().unionByName(_conform(rows, SETS_SCHEMA)))
@@ -140,13 +147,13 @@ class BackupCatalog:
         """Register a media set and return its id."""
         media_id = self.next_id("backup_media", "media_id")
         row = self.spark.createDataFrame([(media_id, media_name, path)], MEDIA_SCHEMA)
-        write_version(self.spark, self.media().unionByName(row), self._dir("backup_media"))
+        self._publish({"backup_media": self.media().unionByName(row)})
         return media_id
 
     def start_chain(self, dataset: str, first_id: int, parent_id: int | None, forked_at: dt.datetime, started_at: dt.datetime) -> None:
         """Begin a new log chain with the FULL set ``first_id``."""
         row = self.spark.createDataFrame([(dataset, first_id, parent_id, forked_at, started_at)], CHAINS_SCHEMA)
-        write_version(self.spark, read_version(self.spark, self._dir("log_chains")).unionByName(row), self._dir("log_chains"))
+        self._publish({"log_chains": self._read("log_chains").unionByName(row)})
 
     def set_state(self, dataset: str, state: str, change_capture: bool | None = None) -> None:
         """Set a dataset's state, adding it to the registry if absent."""
@@ -155,7 +162,7 @@ class BackupCatalog:
         prev = reg.filter(F.col("dataset") == F.lit(dataset)).first()
         capture = change_capture if change_capture is not None else (bool(prev["change_capture"]) if prev else False)
         row = self.spark.createDataFrame([(dataset, state, capture)], DATASETS_SCHEMA)
-        write_version(self.spark, other.unionByName(row), self._dir("datasets"))
+        self._publish({"datasets": other.unionByName(row)})
 
     def new_set_row(self, backup_id: int, dataset: str, kind: str, name: str | None,
                     started_at: dt.datetime, finished_at: dt.datetime | None, as_of_ts: dt.datetime | None,

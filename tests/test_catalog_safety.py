@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from keepsake.functions.digest import count_and_digest
-from keepsake.jobs.backups import replace_backup
+from keepsake.jobs.backups import format_media, replace_backup
 from keepsake.jobs.catalog import log_chain_resolve
 from keepsake.operators.sequence import ordered_scan
 from keepsake.plans.ranges import choose_bin_width, explode_bins
@@ -122,3 +122,16 @@ def test_damaged_and_misplaced_segments_are_found(spark):
         read_range(spark, path, log.schema, 0, 6)
     with pytest.raises(Exception, match="outside the 2 segments"):
         write_segments(log, _dir(spark, "segments"), "2025-03-01 00:00:00", 3600, 2)
+
+
+def test_a_failed_copy_formats_no_media(spark):
+    catalog = BackupCatalog.create(spark, _dir(spark, "catalog"), spark.createDataFrame([_set(1, "a", "FULL", None, 4, 0), _set(2, "b", "LOG", 4, 9, 0), _set(3, "a", "LOG", 4, 9, 5)], SETS_SCHEMA))
+    catalog.add_media("old", "somewhere")
+    state = lambda: (_rows(catalog.sets().select("backup_id", "media_id")), _rows(catalog.media()))
+    before = state()
+    with pytest.raises(Exception, match="made up"):
+        format_media(spark, {"t": spark.sql("SELECT raise_error('made up') AS v")}, catalog, "a", 0, "new", _dir(spark, "copy"), T0)
+    assert state() == before == ([(1, 0), (2, 0), (3, 5)], [(0, "old", "somewhere")])
+    dest = _dir(spark, "copy")
+    assert format_media(spark, {"t": spark.range(3)}, catalog, "a", 0, "new", dest, T0) == 4
+    assert state() == ([(3, 5), (4, 0)], [(0, "new", dest)])

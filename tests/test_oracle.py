@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff_summary, duck_connection, duck_rows, spark_rows
-from keepsake.jobs import archives, catalog, chains, drills, orders, records, stock, streams
+from keepsake.jobs import archives, backups, catalog, chains, drills, erasure, orders, records, repairs, schedule, stock, streams
 
 CASES = {
     "restore_point_in_time": (orders.restore_point_in_time, orders.ORDERS_AT_CUTOFF_SQL),
@@ -13,6 +13,13 @@ CASES = {
     "table_update_where": (orders.table_update_where, orders.OPEN_ORDERS_REASSIGNED_SQL),
     "restore_new_log_chain": (chains.restore_new_log_chain, chains.ORDERS_AFTER_SECOND_RESTORE_SQL),
     "segment_replay_equivalence": (archives.segment_replay_equivalence, archives.HOURLY_STATE_SUMS_SQL),
+    "backup_schedule_run": (schedule.backup_schedule_run, schedule.SCHEDULED_SETS_SQL),
+    "backup_erase_customer": (erasure.backup_erase_customer, erasure.ERASED_ROWS_SQL),
+    "snapshot_format_media": (backups.snapshot_format_media, backups.MEDIA_AFTER_FORMAT_SQL),
+    "accident_undo_in_place": (repairs.accident_undo_in_place, repairs.ACCIDENT_UNDONE_SQL),
+    "server_loss_exposure": (repairs.server_loss_exposure, repairs.UNRECEIVED_CHANGES_SQL),
+    "restore_reference_check": (repairs.restore_reference_check, repairs.DANGLING_REFERENCES_SQL),
+    "missed_full_backups": (catalog.missed_full_backups, catalog.NIGHTS_WITHOUT_BACKUP_SQL),
     "recover_deleted_rows": (orders.recover_deleted_rows, orders.ORDERS_DELETED_SINCE_SQL),
     "changelog_archive": (orders.changelog_archive, orders.ARCHIVED_INTERVAL_SQL),
     "changelog_dedupe": (orders.changelog_dedupe, orders.DISTINCT_FEED_ROWS_SQL),

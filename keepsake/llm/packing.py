@@ -38,7 +38,7 @@ from keepsake.llm.words import LOWER, text_bytes
 from keepsake.session import ensure_on_executors, new_run_dir
 
 SEEN = 400_000
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 21
 
 WORD_END, PUNCTUATION = (np.isin(np.arange(256), list(x.encode())) for x in (ascii_letters + digits, punctuation))
 

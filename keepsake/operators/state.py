@@ -74,8 +74,3 @@ def check_cutoff(changes: DataFrame, cutoff, snapshot_ts) -> None:
     last = changes.agg(F.max(COMMIT_TS)).first()[0]
     if last is not None and cut > last:
         raise CutoffOutOfRange(f"cut-off {cut} follows the end of the log at {last}")
-
-
-def last_commit_ts(changes: DataFrame):
-    """The ``_commit_ts`` of the newest change (one aggregate row)."""
-    return changes.agg(F.max(COMMIT_TS)).first()[0]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keepsake import session
-from keepsake.sources.tables import write_new
 
 
 class ConstraintViolation(ValueError):
@@ -100,11 +99,6 @@ def delete_where(table: DataFrame, predicate: Column) -> tuple[DataFrame, DataFr
     return table.filter(~hit), table.filter(hit)
 
 
-def write_table_version(df: DataFrame, path: str) -> str:
-    """Write a new table version to a fresh path."""
-    return write_new(df, path)
-
-
 def schema_compare(spark: SparkSession, left: StructType, right: StructType) -> DataFrame:
     """Column-by-column comparison of two schemas, ignoring nullability."""
     lt = {f.name: f.dataType for f in left.fields}

@@ -206,14 +206,8 @@ def copy_tables_new(spark: SparkSession, tables: dict[str, DataFrame], locations
     return out
 
 
-def digest_value(df: DataFrame):
-    """``(row_count, digest)`` of a DataFrame (one aggregate row)."""
-    r = count_and_digest(df).first()
-    return int(r["row_count"]), r["digest"]
-
-
 __all__ = [
     "MANIFEST_SCHEMA", "TargetExists", "write_snapshot", "read_manifest", "read_snapshot",
     "verify_snapshot", "restore_snapshot", "publish_tables", "copy_tables_new", "same_schema",
-    "digest_value", "DIGEST_TYPE",
+    "DIGEST_TYPE",
 ]

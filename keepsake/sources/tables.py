@@ -25,12 +25,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def write_new(df: DataFrame, path: str) -> str:
-    """Write ``df`` to a path that must not exist yet; never overwrites."""
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 class VersionConflict(RuntimeError):
     """Another writer published a version meanwhile; the write must start again from the new one."""
 

@@ -283,3 +283,13 @@ FROM (SELECT DISTINCT media_id, media_name, path FROM backup_media WHERE media_i
 LEFT JOIN backup_sets s ON s.media_id = m.media_id GROUP BY m.media_id, m.media_name, m.path
 UNION ALL SELECT 0, 'tenant_backups', 1
 """
+
+# Reference SQL (DuckDB): every table of a restored copy has the rows of its source.
+COPIED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS source_rows, count(*) AS restored_rows, true AS same FROM {name}"
+    for name in TABLES)
+
+TESTED_TABLES_SQL = f"""
+SELECT table_name, true AS verify_ok, source_rows AS matching, CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS extra
+FROM ({COPIED_TABLES_SQL}) t
+"""

@@ -639,3 +639,17 @@ SELECT d.dataset, d.day AS missed_on, (SELECT count(*) FROM f WHERE f.dataset =
        (SELECT max(finished_at) FROM f WHERE f.dataset = d.dataset AND f.day < d.day) AS last_full_at
 FROM d WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.dataset = d.dataset AND f.day = d.day AND f.finished_at IS NOT NULL)
 """
+
+# Reference SQL (DuckDB): differentials without a successful full set at their start.
+DIFFERENTIALS_WITHOUT_BASE_SQL = """
+SELECT d.backup_id, d.dataset, d.from_lsn, CASE WHEN count(f.kind) > 0 THEN 'base_failed' ELSE 'base_missing' END AS reason
+FROM (SELECT *, row_number() OVER () AS n FROM backup_sets WHERE kind = 'DIFF') d
+LEFT JOIN backup_sets f ON f.kind = 'FULL' AND f.dataset = d.dataset AND f.to_lsn = d.from_lsn
+GROUP BY d.n, d.backup_id, d.dataset, d.from_lsn HAVING count(f.finished_at) = 0
+"""
+
+# Reference SQL (DuckDB): lsn ranges with more than one LOG set.
+REPEATED_SEGMENTS_SQL = """
+SELECT dataset, from_lsn, to_lsn, count(*) AS copies, list_sort(list(backup_id)) AS backup_ids
+FROM backup_sets WHERE kind = 'LOG' GROUP BY dataset, from_lsn, to_lsn HAVING count(*) > 1
+"""

@@ -34,8 +34,8 @@ from keepsake.jobs.backups import take_full_backup
 from keepsake.sources.catalog import ONLINE, RESTORING, BackupCatalog
 from keepsake.sources.live import LiveTable
 from keepsake.sources.segments import verify_segments, write_segments
-from keepsake.sources.differentials import check_base, read_differential, write_differential
-from keepsake.sources.snapshots import publish_tables
+from keepsake.sources.differentials import check_base, read_differential, store_differential, write_differential
+from keepsake.sources.snapshots import publish_tables, read_snapshot
 from keepsake.sources.tables import read_table, read_version, write_version
 
 KEY = ["order_id"]
@@ -104,9 +104,9 @@ def snapshot_differential(spark: SparkSession, tables_dir: str,
     """Net changed order rows between the snapshot and the state at ``cutoff``.
 
     The snapshot is stored and registered first, as a FULL set at position 0.
-    The differential is refused unless its base is that set's table; it is
-    registered as a DIFF set that starts there, and the rows read back are
-    returned.
+    The differential is taken against the stored copy and carries the digest
+    that its manifest holds, so the base isn't hashed again.  It is registered
+    as a DIFF set that starts there, and the rows read back are returned.
     """
     base, feed = load(spark, tables_dir)
     log = replay_log(feed)
@@ -116,7 +116,8 @@ def snapshot_differential(spark: SparkSession, tables_dir: str,
                                "full", clock=WINDOW_START, to_lsn=0)
     to_lsn = lsn_at(log, cutoff)
     path = f"{run}/media/diff"
-    diff = write_differential(base, changed_since_base(base, log, cutoff), path, full.first().asDict(),
+    stored = read_snapshot(spark, f"{run}/media/full")["order_rows"]
+    diff = store_differential(changed_since_base(stored, log, cutoff), path, full.first().asDict(),
                               from_lsn=0, to_lsn=to_lsn)
     stamp = _ts(cutoff)
     media_id = catalog.add_media("diff", path)
@@ -158,10 +159,17 @@ def recover_deleted_rows(spark: SparkSession, tables_dir: str,
 
 def restore_compare(spark: SparkSession, tables_dir: str,
                     expected_at: str = "2025-03-21 12:00:00") -> DataFrame:
-    """Multiset comparison of the state at ``expected_at`` with the current state."""
+    """Multiset comparison of the state at ``expected_at`` with the current state.
+
+    Whole rows are compared only for keys that changed in between.  The others match by
+    definition and are counted, which reads their keys alone.
+    """
     base, feed = load(spark, tables_dir)
     log = replay_log(feed)
-    return multiset_compare(state_at(base, log, KEY, expected_at), state_at(base, log, KEY, None))
+    expected_rows = state_at(base.select(*KEY), log.select(*CHANGE_META, *KEY), KEY, expected_at).count()
+    base, log = touched_after(base, log, expected_at)
+    found = multiset_compare(state_at(base, log, KEY, expected_at), state_at(base, log, KEY, None))
+    return found.select((F.lit(expected_rows) - F.col("missing")).alias("matching"), "missing", "extra")
 
 
 def undo_to_point_diff(spark: SparkSession, tables_dir: str,
@@ -1003,3 +1011,32 @@ SELECT * REPLACE (CASE WHEN status = 'open' THEN 7 ELSE employee_id END AS emplo
        status IS NOT DISTINCT FROM 'open' AND employee_id IS DISTINCT FROM 7 AS changed
 FROM order_rows
 """
+
+# Reference SQL (DuckDB): valid changes after the last commit archived by 29 March.
+UNARCHIVED_CHANGES_SQL = f"""
+WITH v AS ({_VALID})
+SELECT _lsn, _commit_ts, _op, {_COLS} FROM v
+WHERE _lsn > (SELECT coalesce(max(_lsn), 0) FROM v WHERE _commit_ts <= TIMESTAMP '2025-03-29 00:00:00')
+"""
+
+# Reference SQL (DuckDB): what undoes the commit with the most deletes.  A row's previous version is its
+# latest earlier change, or else its row of the snapshot.
+LARGEST_DELETE_UNDONE_SQL = f"""
+WITH v AS ({_VALID}),
+x AS (SELECT * FROM v WHERE _lsn = (
+  SELECT _lsn FROM v WHERE _op = 'D' GROUP BY _lsn ORDER BY count(*) DESC, _lsn LIMIT 1)),
+versions AS (
+  SELECT _lsn AS version, _op AS was, {_COLS} FROM v WHERE _lsn < (SELECT max(_lsn) FROM x)
+  UNION ALL SELECT -1, 'I', {_COLS} FROM order_rows),
+before AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY version DESC) = 1)
+SELECT CASE WHEN x._op = 'D' THEN 'I' WHEN x._op = 'U' AND b.was IN ('I', 'U') THEN 'U' ELSE 'D' END AS _op,
+       {", ".join(f"CASE WHEN x._op = 'U' AND b.was IN ('I', 'U') THEN b.{c} ELSE x.{c} END AS {c}" for c in ORDER_COLUMNS)}
+FROM x LEFT JOIN before b ON b.order_id = x.order_id
+"""
+
+# Reference SQL (DuckDB): the LOG sets that the hourly segments add to the catalog, numbered above its ids.
+REGISTERED_SEGMENTS_SQL = f"""
+SELECT (SELECT coalesce(max(backup_id), 0) FROM backup_sets) + row_number() OVER (ORDER BY segment_end) AS backup_id,
+       'orders_db' AS dataset, 'LOG' AS kind, segment_end AS as_of_ts, from_lsn, to_lsn, false AS is_tail
+FROM ({HOURLY_SEGMENT_BOUNDS_SQL}) s
+"""

@@ -43,8 +43,11 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_create_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recovery table, created empty with its declared schema if absent."""
-    return create_if_absent(spark, f"{tables_dir.rstrip('/')}/{TABLE}.parquet", SCHEMA)
+    """The recovery table; if the folder lacks it, an empty one with its declared schema in the workspace."""
+    path = f"{tables_dir.rstrip('/')}/{TABLE}.parquet"
+    if not session.path_exists(spark, path):
+        path = f"{session.workspace_root(spark)}/tables/{TABLE}"
+    return create_if_absent(spark, path, SCHEMA)
 
 
 def recovery_table(spark: SparkSession, tables_dir: str, run_dir: str) -> LiveTable:
@@ -198,3 +201,34 @@ SELECT id, count(*) AS copies FROM vital_records GROUP BY id HAVING count(*) > 1
 OVERLONG_DATA_SQL = """
 SELECT id, batch_id, CAST(length(data) AS INTEGER) AS data_length FROM vital_records WHERE length(data) > 100
 """
+
+RECORDS_SQL = "SELECT id, data, created_at, batch_id FROM vital_records"
+
+NUMBERED_RECORDS_SQL = """
+SELECT row_number() OVER (ORDER BY batch_id NULLS FIRST, id NULLS FIRST, created_at NULLS FIRST, data NULLS FIRST) AS new_id,
+       id, batch_id, data, created_at
+FROM vital_records
+"""
+
+RECORDS_WITH_DEFAULTS_SQL = """
+SELECT 'A' AS variant, id, data, TIMESTAMP '2025-04-01 09:00:00' AS created_at, batch_id FROM vital_records
+UNION ALL SELECT 'B', id, data, created_at, batch_id FROM vital_records
+"""
+
+ACCEPTED_RECORDS_SQL = """
+SELECT id, data, coalesce(created_at, TIMESTAMP '2025-04-01 09:00:00') AS created_at, batch_id
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM vital_records) r
+WHERE id IS NOT NULL AND copies = 1 AND coalesce(length(data), 0) <= 100
+"""
+
+RECORDS_AFTER_INSERT_SQL = """
+SELECT id, data, created_at, batch_id FROM vital_records
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM vital_records) + n, data, TIMESTAMP '2025-04-01 09:00:00',
+       (SELECT coalesce(max(batch_id), 0) FROM vital_records) + 1
+FROM (VALUES (1, 'deneme 1'), (2, 'deneme 2'), (3, 'Deneme kaydı ğ')) v(n, data)
+"""
+
+RECORDS_DELETED_SQL = """
+SELECT id, data, created_at, batch_id FROM vital_records WHERE created_at < TIMESTAMP '2025-03-05 00:00:00'
+"""

@@ -34,11 +34,17 @@ def write_differential(base: DataFrame, diff: DataFrame, path: str,
     differential must be based on), a different base is rejected before
     anything is written.  Returns the rows read back.
     """
-    spark = base.sparkSession
     ident = table_identity(base)
     if expected_base is not None and (ident["row_count"], ident["digest"]) != (
             int(expected_base["row_count"]), str(expected_base["digest"])):
         raise DifferentialBaseMismatch("the base is not the set's full snapshot")
+    return store_differential(diff, path, ident, **info)
+
+
+def store_differential(diff: DataFrame, path: str, base_identity: dict, **info) -> DataFrame:
+    """Write ``diff``, taken against a stored copy whose row count and digest its manifest holds."""
+    spark = diff.sparkSession
+    ident = {"row_count": int(base_identity["row_count"]), "digest": str(base_identity["digest"])}
     diff.write.mode("errorifexists").parquet(f"{path}/rows")
     session.write_text(spark, f"{path}/base.json", json.dumps({**ident, **info}))
     return spark.read.schema(diff.schema).parquet(f"{path}/rows")

@@ -71,6 +71,19 @@ CASES = {
     "backup_size_trend": (catalog.backup_size_trend, catalog.BACKUP_BYTES_PER_DAY_SQL),
     "backup_failure_daily": (catalog.backup_failure_daily, catalog.FAILURES_PER_DAY_SQL),
     "media_orphan_check": (catalog.media_orphan_check, catalog.ORPHAN_MEDIA_SQL),
+    "changelog_archive_tail": (orders.changelog_archive_tail, orders.UNARCHIVED_CHANGES_SQL),
+    "commit_revert": (orders.commit_revert, orders.LARGEST_DELETE_UNDONE_SQL),
+    "backup_catalog_register": (orders.backup_catalog_register, orders.REGISTERED_SEGMENTS_SQL),
+    "differential_base_check": (catalog.differential_base_check, catalog.DIFFERENTIALS_WITHOUT_BASE_SQL),
+    "duplicate_segment_check": (catalog.duplicate_segment_check, catalog.REPEATED_SEGMENTS_SQL),
+    "table_create_if_absent": (records.table_create_if_absent, records.RECORDS_SQL),
+    "table_insert": (records.table_insert, records.RECORDS_AFTER_INSERT_SQL),
+    "table_delete_where": (records.table_delete_where, records.RECORDS_DELETED_SQL),
+    "identity_assign": (records.identity_assign_job, records.NUMBERED_RECORDS_SQL),
+    "column_default": (records.column_default_job, records.RECORDS_WITH_DEFAULTS_SQL),
+    "recovery_table_load": (records.recovery_table_load, records.ACCEPTED_RECORDS_SQL),
+    "restore_side_by_side": (backups.restore_side_by_side, backups.COPIED_TABLES_SQL),
+    "backup_test_drill": (backups.backup_test_drill, backups.TESTED_TABLES_SQL),
 }
 
 

@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keepsake.llm import anomalies, bpe, digests, mixture, packing, passages, rollup, rules, shards, simhash, toxicity, traits
+from keepsake.llm import anomalies, bpe, digests, mixture, packing, passages, rules, shards, simhash, toxicity, traits
 from keepsake.llm.ranking import least
 from keepsake.session import new_run_dir
 
@@ -45,16 +45,6 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(F.col("doc").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, from the first commit of a new store."""
-    docs = documents(spark, tables_dir)
-    counted = bpe.encode(docs.select(F.struct("source", "lang").alias("of"), "text"), tokenizer_json("byte_bpe_50k.json"), id_col="of")
-    changes = counted.select("id.source", "id.lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.lit(1).alias("sign"), (F.octet_length("tokens") / 4).cast("bigint").alias("tokens"))
-    store = rollup.TokenTotals(spark, new_run_dir(spark, "token_totals"))
-    store.commit("first-load", changes)
-    return store.totals()
-
-
 def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "text_counts")
     traits.text_counts(documents(spark, tables_dir)).withColumnRenamed("id", "doc_id").write.parquet(folder)

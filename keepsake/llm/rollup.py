@@ -5,8 +5,12 @@ revised one by both its old and new counts.  Totals by source, language and toke
 the sums of all commits.  A commit is a folder named for its batch id that appears as a whole, so a
 batch that is sent again changes nothing.
 
-Defined results: a missing source or language is a group of its own; an empty text is a document
-with no tokens; groups whose documents are all gone are left out.
+A history of texts is a table of *versions*: each names the batch that ``added`` it and the one that
+``removed`` it, NULL while it stands.  A revision removes one version and adds another in one batch.
+
+Defined results: a missing source or language is a group of its own; an empty or missing text is a
+document with no tokens; a version that one batch both adds and removes changes nothing; versions that
+no batch adds don't count; groups whose documents are all gone are left out.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keepsake.llm import bpe
 from keepsake.session import list_dir, mkdirs, new_run_dir, path_exists, rename
 
 KEYS = ("source", "lang", "tokenizer")
@@ -21,6 +26,16 @@ SUMS = ("documents", "tokens")
 SCHEMA = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
 
+def count_tokens(versions: DataFrame, vocabulary: str, tokenizer: str) -> DataFrame:
+    """``versions`` (``source``, ``lang``, ``text``, ``added``, ``removed``) with ``tokens`` in place of the text.
+
+    Every version is encoded once, though its count enters two batches if it is removed again.
+    """
+    of = F.struct("source", "lang", "added", "removed").alias("of")
+    encoded = bpe.encode(versions.select(of, "text"), vocabulary, id_col="of")
+    return encoded.select("id.*", F.lit(tokenizer).alias("tokenizer"), (F.octet_length("tokens") / 4).cast("bigint").alias("tokens"))
+
+
 class TokenTotals:
     """A store of commits under ``folder``, which all executors share."""
 
@@ -48,6 +63,19 @@ class TokenTotals:
             raise RuntimeError(f"batch {batch} was committed by another writer at the same time")
         return True
 
+    def follow(self, counted: DataFrame) -> int:
+        """Commit the batches of ``counted`` versions in order; returns how many were new.
+
+        After a failure the same call goes on where the last one ended.
+        """
+        batches = counted.select(F.explode(F.array("added", "removed")).alias("batch")).where("batch is not null").distinct()
+        given = lambda c, batch: F.coalesce(F.col(c) == batch, F.lit(False)).cast("int")
+        done = 0
+        for (batch,) in sorted(batches.collect()):
+            sign = given("added", batch) - F.when(F.col("added").isNotNull(), given("removed", batch)).otherwise(0)
+            done += self.commit(f"batch-{batch}", counted.withColumn("sign", sign).where("sign != 0"))
+        return done
+
     def totals(self) -> DataFrame:
         """KEYS with their ``documents`` and ``tokens`` after all commits."""
         commits = [f"{self.folder}/{x}" for x in list_dir(self.spark, self.folder)]

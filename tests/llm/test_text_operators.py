@@ -207,6 +207,29 @@ def test_token_totals_follow_changes_once_per_batch(spark, tmp_path):
     assert [tuple(r) for r in store.totals().collect()] == [("a", "en", "v1", 2, 17)]
 
 
+def test_token_totals_of_a_history_equal_a_count_of_what_stands(spark, tmp_path):
+    """Made-up texts that come, change and go; a batch that failed halfway is sent again."""
+    from tokenizers import Tokenizer
+
+    file = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(str(file))
+    rows = [
+        ("a", "en", "one two", 1, None), ("a", "en", "old words here", 1, 2), ("a", "en", "new words", 2, None), ("b", None, "all gone", 1, 3), (None, "en", None, 2, None),
+        ("a", "en", "never seen", 2, 2), ("c", "en", "not added", None, 2), ("a", "en", "one two", 3, None), ("b", "tr", "", 3, None),
+    ]
+    counted = rollup.count_tokens(spark.createDataFrame(rows, "source string, lang string, text string, added int, removed int"), file.read_text(), "v1")
+    store = rollup.TokenTotals(spark, str(tmp_path / "totals"))
+    assert store.follow(counted.where("added = 1").withColumn("removed", F.lit(None).cast("int"))) == 1
+    assert store.follow(counted) == 2 and store.follow(counted) == 0
+    want = collections.defaultdict(lambda: [0, 0])
+    for source, lang, text, added, removed in rows:
+        if added and not removed:
+            want[source, lang, "v1"][0] += 1
+            want[source, lang, "v1"][1] += len(library.encode(text or "", add_special_tokens=False).ids)
+    assert {tuple(r[:3]): list(r[3:]) for r in store.totals().collect()} == want
+    assert rollup.TokenTotals(spark, str(tmp_path / "none")).follow(counted.limit(0)) == 0
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(1)
     text = lambda bad: " ".join([rng.choice("one two three four five six".split()) for _ in range(30)] + ["vile"] * bad)

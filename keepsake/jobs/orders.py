@@ -167,8 +167,11 @@ def restore_compare(spark: SparkSession, tables_dir: str,
     base, feed = load(spark, tables_dir)
     log = replay_log(feed)
     expected_rows = state_at(base.select(*KEY), log.select(*CHANGE_META, *KEY), KEY, expected_at).count()
-    base, log = touched_after(base, log, expected_at)
-    found = multiset_compare(state_at(base, log, KEY, expected_at), state_at(base, log, KEY, None))
+    # Each side of the log shrinks to one change per key before it meets the other.
+    now = latest_changes(log, KEY, after=expected_at)
+    changed = lambda df: df.join(now.select(*KEY), KEY, "left_semi").select(*df.columns)
+    expected = apply_latest(changed(base), changed(latest_changes(log, KEY, upto=expected_at)), KEY)
+    found = multiset_compare(expected, now.filter(F.col(OP) != "D").select(*base.columns))
     return found.select((F.lit(expected_rows) - F.col("missing")).alias("matching"), "missing", "extra")
 
 

@@ -71,10 +71,16 @@ def changed_since_base(base: DataFrame, log: DataFrame, cutoff) -> DataFrame:
     return keyed_diff(touched, latest.filter(F.col(OP) != "D").select(*base.columns), KEY)
 
 
-def touched_after(base: DataFrame, log: DataFrame, moment) -> tuple[DataFrame, DataFrame]:
-    """The base rows and changes of keys that changed after ``moment``; the others are now as they were then."""
-    keys = log.filter(in_interval(moment, None)).select(*KEY).distinct()
-    return tuple(df.join(keys, KEY, "left_semi").select(*df.columns) for df in (base, log))
+def changed_rows(base: DataFrame, log: DataFrame, moment) -> tuple[DataFrame, DataFrame]:
+    """The orders that changed after ``moment``, as they were then and as they are now.
+
+    Each part of the log shrinks to one change per key before any join, so an order with very many
+    changes never fills one task.
+    """
+    now = latest_changes(log, KEY, after=moment)
+    changed = lambda df: df.join(now.select(*KEY), KEY, "left_semi").select(*df.columns)
+    then = apply_latest(changed(base), changed(latest_changes(log, KEY, upto=moment)), KEY)
+    return then, now.filter(F.col(OP) != "D").select(*base.columns)
 
 
 # -- restores ----------------------------------------------------------------
@@ -151,9 +157,7 @@ def recover_deleted_rows(spark: SparkSession, tables_dir: str,
                          safe_point: str = "2025-03-21 12:00:00") -> DataFrame:
     """Orders that existed at ``safe_point`` and are gone at the end of the log."""
     base, feed = load(spark, tables_dir)
-    base, log = touched_after(base, replay_log(feed), safe_point)
-    then = state_at(base, log, KEY, safe_point)
-    now = state_at(base, log, KEY, None)
+    then, now = changed_rows(base, replay_log(feed), safe_point)
     return then.join(now.select(*KEY), KEY, "left_anti")
 
 
@@ -167,11 +171,7 @@ def restore_compare(spark: SparkSession, tables_dir: str,
     base, feed = load(spark, tables_dir)
     log = replay_log(feed)
     expected_rows = state_at(base.select(*KEY), log.select(*CHANGE_META, *KEY), KEY, expected_at).count()
-    # Each side of the log shrinks to one change per key before it meets the other.
-    now = latest_changes(log, KEY, after=expected_at)
-    changed = lambda df: df.join(now.select(*KEY), KEY, "left_semi").select(*df.columns)
-    expected = apply_latest(changed(base), changed(latest_changes(log, KEY, upto=expected_at)), KEY)
-    found = multiset_compare(expected, now.filter(F.col(OP) != "D").select(*base.columns))
+    found = multiset_compare(*changed_rows(base, log, expected_at))
     return found.select((F.lit(expected_rows) - F.col("missing")).alias("matching"), "missing", "extra")
 
 
@@ -179,8 +179,8 @@ def undo_to_point_diff(spark: SparkSession, tables_dir: str,
                        target: str = "2025-03-21 12:00:00") -> DataFrame:
     """Changes that turn the current table back into its state at ``target``."""
     base, feed = load(spark, tables_dir)
-    base, log = touched_after(base, replay_log(feed), target)
-    return keyed_diff(state_at(base, log, KEY, None), state_at(base, log, KEY, target), KEY)
+    then, now = changed_rows(base, replay_log(feed), target)
+    return keyed_diff(now, then, KEY)
 
 
 def segment_apply_upsert(spark: SparkSession, tables_dir: str,

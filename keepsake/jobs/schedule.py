@@ -1,8 +1,9 @@
 """A month of scheduled backups of a changing table, from a fixed number of passes over its log.
 
 A key's row only changes when a change of it is committed.  So the log gives *versions*: rows with the first and
-last night that find them.  All nightly FULL sets are written from them by one job, and all DIFF sets by another,
-which compares the changes of a day with the versions of its FULL.  Neither replays the log for each set.
+last set that find them, and beside each the row that the night's FULL found.  They are stored once.  Each FULL set is
+copied from them, and all DIFF sets are written by one job that compares the two rows.  No set replays the log, and
+the many copies of a row that doesn't change are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keepsake import session
 from keepsake.functions.changes import COMMIT_TS, LSN, OP, period_bound, period_index
 from keepsake.functions.normalize import null_safe_equal
-from keepsake.jobs.orders import KEY, ORDERS_DATASET, clean_log, load
-from keepsake.operators.sequence import ordered_scan
+from keepsake.jobs.orders import KEY, ORDERS_DATASET, load, replay_log
 from keepsake.sources.catalog import SETS_SCHEMA, BackupCatalog
 
 FIRST_FULL = dt.datetime(2025, 3, 1, 2)
@@ -27,48 +28,62 @@ STEP_SECONDS = 86_400 // STEPS
 SET = "set_no"  # moments are numbered from 0 in steps of six hours; every fourth is a FULL
 
 
-def nightly_versions(base: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows of changed keys as the nightly FULL sets find them, with ``first`` and ``last``, numbers of nights from 0."""
+def table_versions(base: DataFrame, log: DataFrame) -> DataFrame:
+    """Every version of a row that a scheduled set can find, with ``first`` and ``last``, the numbers of those sets.
+
+    ``old`` is the version that the night's FULL found, for versions which began after it.  Deleted rows count as
+    versions with ``_op`` ``D``.  A key has one version for each moment at most, so the windows stay small however
+    often it changes.  Redelivered changes are harmless.
+    """
     cols = base.columns
-    night = F.greatest(period_index(COMMIT_TS, FIRST_FULL, 86_400), F.lit(0))
-    latest = (log.withColumn("night", night).where(F.col("night") < NIGHTS).groupBy(*KEY, "night")
+    step = F.greatest(period_index(COMMIT_TS, FIRST_FULL, STEP_SECONDS), F.lit(0))
+    latest = (log.withColumn("step", step).where(F.col("step") < NIGHTS * STEPS).groupBy(*KEY, "step")
               .agg(F.max_by(F.struct(OP, *cols), F.col(LSN)).alias("row")))
-    there = base.join(log.select(*KEY).distinct(), KEY, "left_semi").select(*KEY, F.lit(-1).cast("bigint").alias("night"), F.struct(F.lit("B").alias(OP), *cols).alias("row"))
-    seen = ordered_scan(latest.unionByName(there), KEY, ["night"], next=["night"])
-    first, last = F.greatest("night", F.lit(0)), F.coalesce("next_night", F.lit(NIGHTS)) - 1
-    return seen.select(first.alias("first"), last.alias("last"), "row.*").where((F.col("first") <= F.col("last")) & (F.col(OP) != "D")).drop(OP)
+    there = base.select(*KEY, F.lit(-1).cast("bigint").alias("step"), F.struct(F.lit("B").alias(OP), *cols).alias("row"))
+    day = F.ceil(F.col("step") / STEPS).cast("bigint")  # changes after a FULL, up to the next one
+    of_key = Window.partitionBy(*KEY)
+    following = F.min("step").over(of_key.orderBy("step").rangeBetween(1, Window.unboundedFollowing))
+    at_full = F.max_by("row", "step").over(of_key.orderBy("day").rangeBetween(Window.unboundedPreceding, -1))
+    seen = latest.unionByName(there).withColumn("day", day).select("step", "row", following.alias("next"), at_full.alias("old"))
+    within_day = (F.col("step") > 0) & (F.col("step") % STEPS != 0) & (F.col(f"old.{OP}") != "D")
+    first, last = F.greatest("step", F.lit(0)), F.coalesce("next", F.lit(NIGHTS * STEPS)) - 1
+    return seen.select(first.alias("first"), last.alias("last"), "row.*", F.when(within_day, F.col("old")).alias("old")).where(F.col("first") <= F.col("last"))
 
 
-def full_sets(base: DataFrame, log: DataFrame, versions: DataFrame) -> DataFrame:
-    """The rows of every nightly FULL set with its ``set_no``."""
-    still = base.join(log.select(*KEY).distinct(), KEY, "left_anti").select(F.lit(0).cast("bigint").alias("first"), F.lit(NIGHTS - 1).cast("bigint").alias("last"), "*")
-    return still.unionByName(versions).select(F.explode(F.sequence(F.col("first") * STEPS, F.col("last") * STEPS, F.lit(STEPS).cast("bigint"))).alias(SET), *base.columns)
+def full_set(versions: DataFrame, number: int) -> DataFrame:
+    """The rows of the FULL set with this number."""
+    found = (F.col("first") <= number) & (F.col("last") >= number) & (F.col(OP) != "D")
+    return versions.where(found).drop("first", "last", OP, "old")
 
 
-def diff_sets(log: DataFrame, versions: DataFrame) -> DataFrame:
+def diff_sets(versions: DataFrame) -> DataFrame:
     """The rows of every DIFF set with its ``set_no`` and ``_op``: what differs between the night's FULL and the set's moment."""
-    cols = [c for c in versions.columns if c not in ("first", "last")]
-    types = {f.name: f.dataType for f in versions.schema.fields}
-    step = period_index(COMMIT_TS, FIRST_FULL, STEP_SECONDS)
-    # A change counts in the DIFF sets from its own moment until the next FULL.
-    own = log.withColumn("step", step).where((F.col("step") > 0) & (F.col("step") < NIGHTS * STEPS) & (F.col("step") % STEPS != 0))
-    later = F.explode(F.sequence("step", F.col("step") - F.col("step") % STEPS + STEPS - 1)).alias(SET)
-    last = own.select(LSN, OP, *cols, later).groupBy(*KEY, SET).agg(F.max_by(F.struct(OP, *cols), F.col(LSN)).alias("now"))
-    old = versions.select(*[F.col(k).alias(f"was_{k}") for k in KEY], "first", "last", F.struct(*cols).alias("old"))
-    night = F.floor(F.col(SET) / STEPS)
-    same_key = reduce(and_, [F.col(k) == F.col(f"was_{k}") for k in KEY])
-    both = last.join(old, same_key & night.between(F.col("first"), F.col("last")), "left")
-    gone, new = F.col(f"now.{OP}") == "D", F.col("old").isNull()
-    same = reduce(and_, [null_safe_equal(F.col(f"now.{c}"), F.col(f"old.{c}"), types[c]) for c in cols])
+    types = {f.name: f.dataType for f in versions.schema.fields if f.name not in ("first", "last", OP, "old")}
+    gone, new = F.col(OP) == "D", F.col("old").isNull()
+    same = reduce(and_, [null_safe_equal(F.col(c), F.col(f"old.{c}"), t) for c, t in types.items()])
     kind = F.when(new & ~gone, "I").when(~new & gone, "D").when(~new & ~same, "U")
-    return both.select(SET, kind.alias(OP), *[F.when(gone, F.col(f"old.{c}")).otherwise(F.col(f"now.{c}")).alias(c) for c in cols]).where(F.col(OP).isNotNull())
+    # A version that begins after a FULL counts until it is replaced or the next FULL is taken.
+    until = F.least("last", F.col("first") - F.col("first") % STEPS + STEPS - 1)
+    found = versions.where((F.col("first") % STEPS != 0) & kind.isNotNull())
+    return found.select(F.explode(F.sequence("first", until)).alias(SET), kind.alias(OP), *[F.when(gone, F.col(f"old.{c}")).otherwise(F.col(c)).alias(c) for c in types])
+
 
+def _write_fulls(versions: DataFrame, path: str) -> None:
+    """One folder for each FULL set, copied from the stored versions without moving or sorting rows."""
+    for number in range(0, NIGHTS * STEPS, STEPS):
+        full_set(versions, number).write.parquet(f"{path}/{SET}={number}")
 
-def _write_sets(rows: DataFrame, path: str) -> DataFrame:
-    """One folder for each set; returns how many rows each has, read back from there."""
+
+def _write_diffs(rows: DataFrame, path: str) -> None:
+    """One folder for each DIFF set."""
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows.repartition(n, SET, F.pmod(F.xxhash64(*KEY), F.lit(max(1, n // STEPS)))).write.partitionBy(SET).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).groupBy(F.col(SET).cast("bigint").alias(SET)).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _row_counts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """How many rows each set under ``path`` has, read back from there."""
+    stored = spark.read.schema(StructType([*schema.fields, StructField(SET, LongType())])).parquet(path)
+    return stored.groupBy(SET).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def run_schedule(base: DataFrame, log: DataFrame, catalog: BackupCatalog, path: str) -> DataFrame:
@@ -78,9 +93,12 @@ def run_schedule(base: DataFrame, log: DataFrame, catalog: BackupCatalog, path:
     lie in ``<path>/full/set_no=<n>`` and ``<path>/diff/set_no=<n>``.
     """
     spark = base.sparkSession
-    nightly_versions(base, log).write.parquet(f"{path}/versions")
+    table_versions(base, log).write.parquet(f"{path}/versions")
     versions = spark.read.parquet(f"{path}/versions")
-    counts = _write_sets(full_sets(base, log, versions), f"{path}/full").unionByName(_write_sets(diff_sets(log, versions), f"{path}/diff"))
+    _write_fulls(versions, f"{path}/full")
+    _write_diffs(diff_sets(versions), f"{path}/diff")
+    session.delete_own(spark, f"{path}/versions")
+    counts = _row_counts(spark, f"{path}/full", base.schema).unionByName(_row_counts(spark, f"{path}/diff", base.schema))
     reached = log.groupBy(F.greatest(period_index(COMMIT_TS, FIRST_FULL, STEP_SECONDS), F.lit(0)).alias(SET)).agg(F.max(LSN).alias("_lsn_at"))
     moments = spark.range(NIGHTS * STEPS).withColumnRenamed("id", SET).join(counts, SET, "left").join(reached, SET, "left")
     in_order = Window.partitionBy(F.lit(0)).orderBy(SET)
@@ -101,7 +119,7 @@ def backup_schedule_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty nightly FULL sets of the orders and three DIFF sets a day against each, written and registered."""
     base, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "backup_schedule_run")
-    return run_schedule(base, clean_log(feed), BackupCatalog.create(spark, f"{run}/catalog"), f"{run}/media")
+    return run_schedule(base, replay_log(feed), BackupCatalog.create(spark, f"{run}/catalog"), f"{run}/media")
 
 
 # Reference SQL (DuckDB): the month's sets; a DIFF counts the orders whose state differs from that of its FULL.

@@ -2,7 +2,7 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +34,16 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The physical plans of all Parquet writes in a test, by path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans

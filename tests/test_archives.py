@@ -74,6 +74,14 @@ def test_every_scheduled_set_rebuilds_its_moment(spark, history):
         assert table == want and sets[k]["row_count"] == (len(own) if k % 4 else len(want))
 
 
+def test_full_sets_are_copied_without_a_shuffle(spark, history, written):
+    base, feed = history
+    root = f"{spark.conf.get('spark.keepsake.root')}/schedule-{uuid.uuid4().hex}"
+    schedule.run_schedule(base, replay_log(feed), BackupCatalog.create(spark, f"{root}/catalog"), f"{root}/media")
+    fulls = [plan for path, plan in written.items() if path.startswith(f"{root}/media/full")]
+    assert fulls and not any("Exchange" in plan or "Sort" in plan for plan in fulls)
+
+
 @pytest.fixture
 def archived(spark, history):
     """The history with a customer, archived as a full set and hourly segments with a quarantine."""

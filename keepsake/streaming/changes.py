@@ -123,7 +123,7 @@ def _counting_stream(spark, source, schema, out_root, keys, checkpoint, result_s
         counts = count_batch(ids.fresh(valid, batch_id))
         merged = (result.before(batch_id).unionByName(counts).groupBy(*group_cols)
                   .agg(*[F.sum(c).cast("bigint").alias(c) for c in sum_cols]))
-        result.write(merged.coalesce(1), batch_id)
+        result.write(merged.repartition(1), batch_id)
 
     run_file_stream(spark, source, schema, checkpoint, handle, max_files_per_trigger)
     return result
@@ -272,7 +272,7 @@ def catalog_status_stream(spark: SparkSession, source: str, schema: StructType,
         F.max(F.when(F.col("kind") == "LOG", F.col("finished_at"))).alias("last_log"),
         F.count(F.lit(1)).cast("bigint").alias("good_sets"))
     query = (status.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, batch_id: result.write(df.coalesce(1), batch_id))
+             .foreachBatch(lambda df, batch_id: result.write(df.repartition(1), batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return result.latest()

@@ -138,3 +138,14 @@ def test_late_changes_hold_back_what_a_log_backup_recovers(spark):
         assert sorted(map(tuple, intervals.recoverable_commits(spark, f"{root}/out", T0).collect())) == want
         saved = intervals.read_backup(spark, f"{root}/out", schema, 3).collect()
         assert sorted(map(tuple, saved)) == sorted(r[:-1] for r in valid if hour(r[-1]) == 3)
+
+
+def test_status_totals_are_not_all_made_by_one_task(spark, written):
+    root = f"{spark.conf.get('spark.keepsake.root')}/status-{uuid.uuid4().hex}"
+    done = dt.datetime(2025, 3, 1, 2)
+    sets = spark.createDataFrame([("a", "FULL", done), ("a", "LOG", None), ("b", "LOG", done)], "dataset string, kind string, finished_at timestamp_ntz")
+    sets.write.parquet(f"{root}/in")
+    got = streams.catalog_status_stream(spark, f"{root}/in", sets.schema, f"{root}/out", f"{root}/checkpoint")
+    assert sorted(map(tuple, got.collect())) == [("a", done, None, None, 1), ("b", None, None, done, 1)]
+    plans = [plan for path, plan in written.items() if path.startswith(f"{root}/out/status")]
+    assert plans and not any("Coalesce" in plan for plan in plans)

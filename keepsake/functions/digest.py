@@ -33,8 +33,12 @@ def row_hash(schema: StructType, prefix: str | None = None) -> Column:
 
 def digest_agg(schema: StructType) -> Column:
     """Aggregate: digest of the rows in the group (0 when there are none)."""
-    return F.coalesce(F.sum(row_hash(schema).cast(DIGEST_TYPE)),
-                      F.lit(0).cast(DIGEST_TYPE)).cast(DIGEST_TYPE)
+    return sum_of_hashes(row_hash(schema))
+
+
+def sum_of_hashes(hashes: Column) -> Column:
+    """Aggregate: digest of the rows with these hashes."""
+    return F.coalesce(F.sum(hashes.cast(DIGEST_TYPE)), F.lit(0).cast(DIGEST_TYPE)).cast(DIGEST_TYPE)
 
 
 def count_and_digest(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keepsake import session
 from keepsake.functions.changes import COMMIT_TS, LSN, OP, period_bound, period_index
 from keepsake.functions.normalize import hashable
-from keepsake.jobs.orders import HOURS_IN_WINDOW, KEY, WINDOW_START, clean_log, load, replay_log
+from keepsake.jobs.orders import HOURS_IN_WINDOW, KEY, WINDOW_START, load, replay_log
 from keepsake.operators.sequence import ordered_scan
 from keepsake.sources.segments import SEGMENT, read_segments, write_segments
 
@@ -68,9 +68,9 @@ def segment_replay_equivalence(spark: SparkSession, tables_dir: str) -> DataFram
     """
     base, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "segment_replay_equivalence")
-    log = clean_log(feed)
-    write_segments(log, f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW)
-    return checked_replay(base, read_segments(spark, f"{run}/segments", log.schema), replay_log(feed), f"{run}/result")
+    log = replay_log(feed)
+    write_segments(log, f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW, keys=KEY)
+    return checked_replay(base, read_segments(spark, f"{run}/segments", log.schema), log, f"{run}/result")
 
 
 def checked_replay(base: DataFrame, archived: DataFrame, log: DataFrame, dest: str) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from keepsake import session
 from keepsake.functions.changes import COMMIT_TS, LSN, OP
+from keepsake.functions.digest import row_hash, sum_of_hashes
 from keepsake.jobs.backups import take_full_backup
 from keepsake.jobs.orders import (
-    HOURS_IN_WINDOW, KEY, ORDERS_AT_CUTOFF_SQL, ORDERS_DATASET, WINDOW_START, archive_segment, changed_since_base, clean_log, load,
+    HOURS_IN_WINDOW, KEY, ORDERS_AT_CUTOFF_SQL, ORDERS_DATASET, WINDOW_START, archive_segment, changed_since_base, load,
     lsn_at, register_log_set, register_segments, replay_log,
 )
 from keepsake.operators.diff import apply_keyed_diff
@@ -151,7 +152,7 @@ def restore_from_sets(spark: SparkSession, catalog: BackupCatalog, dataset: str,
 def archive_orders(spark: SparkSession, tables_dir: str, run_dir: str, diff_at: str | None = None) -> BackupCatalog:
     """A FULL of the orders, perhaps a DIFF at ``diff_at``, and a LOG segment for each hour, in a new catalog."""
     base, feed = load(spark, tables_dir)
-    log = clean_log(feed)
+    log = replay_log(feed)
     catalog = BackupCatalog.create(spark, f"{run_dir}/catalog")
     manifest, _ = take_full_backup(spark, {TABLE: base}, catalog, ORDERS_DATASET, f"{run_dir}/media/full", "full", "full", clock=WINDOW_START)
     if diff_at:
@@ -160,11 +161,19 @@ def archive_orders(spark: SparkSession, tables_dir: str, run_dir: str, diff_at:
         media_id = catalog.add_media("diff", path)
         catalog.append_sets(catalog.new_set_row(
             catalog.next_id(), ORDERS_DATASET, "DIFF", "diff", stamp, stamp, stamp, 0, to_lsn, session.total_size(spark, path), media_id))
-    index = write_segments(log, f"{run_dir}/media/log", WINDOW_START, 3600, HOURS_IN_WINDOW)
+    index = write_segments(log, f"{run_dir}/media/log", WINDOW_START, 3600, HOURS_IN_WINDOW, keys=KEY)
     register_segments(catalog, index, ORDERS_DATASET, f"{run_dir}/media/log")
     return catalog
 
 
+def replayed_identity(base: DataFrame, log: DataFrame, keys: list[str], stop: dt.datetime) -> dict:
+    """Row count and digest of the table that a replay of ``log`` gives at ``stop``; of each row only its hash is replayed."""
+    hashed = row_hash(base.schema).alias("_hash")
+    replayed = state_at(base.select(*keys, hashed), log.select(LSN, COMMIT_TS, OP, *keys, hashed), keys, stop)
+    found = replayed.agg(F.count(F.lit(1)).alias("row_count"), sum_of_hashes(F.col("_hash")).alias("digest")).first()
+    return {"row_count": int(found["row_count"]), "digest": str(found["digest"])}
+
+
 def restore_chain_apply(spark: SparkSession, tables_dir: str, stops: tuple[str, ...] = STOPS) -> DataFrame:
     """The orders at each of ``stops``, rebuilt from archived FULL, DIFF and hourly LOG sets alone.
 
@@ -179,7 +188,7 @@ def restore_chain_apply(spark: SparkSession, tables_dir: str, stops: tuple[str,
         rebuilt = read_chain(spark, chain_sets(catalog, ORDERS_DATASET, stop), TABLE, KEY, stop)
         rebuilt.write.parquet(f"{run}/restored/{i}")
         restored = spark.read.schema(base.schema).parquet(f"{run}/restored/{i}")
-        if table_identity(restored) != table_identity(state_at(base, replay_log(feed), KEY, stop)):
+        if table_identity(restored) != replayed_identity(base, replay_log(feed), KEY, stop):
             raise RuntimeError(f"the archived sets don't give the orders of {stop}")
         found.append(restored.select(F.lit(stop).cast("timestamp_ntz").alias("stop_at"), "*"))
     return reduce(DataFrame.unionByName, found)

@@ -421,7 +421,7 @@ def hourly_log_backup_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "hourly_log_backup_run")
     catalog = orders_catalog(spark, tables_dir, run)
-    index = write_segments(clean_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW)
+    index = write_segments(replay_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW, keys=KEY)
     register_segments(catalog, index, ORDERS_DATASET, f"{run}/segments")
     return index.select("segment_end", "from_lsn", "to_lsn", "change_rows")
 
@@ -431,7 +431,7 @@ def backup_catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "backup_catalog_register")
     catalog = orders_catalog(spark, tables_dir, run)
-    index = write_segments(clean_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW)
+    index = write_segments(replay_log(feed), f"{run}/segments", WINDOW_START, 3600, HOURS_IN_WINDOW, keys=KEY)
     return register_segments(catalog, index, ORDERS_DATASET, f"{run}/segments")
 
 

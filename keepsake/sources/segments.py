@@ -62,14 +62,20 @@ def with_segment(log: DataFrame, origin, width_seconds: int, count: int) -> Data
 
 
 def write_segments(log: DataFrame, path: str, origin, width_seconds: int, count: int,
-                   num_partitions: int | None = None) -> DataFrame:
-    """Archive ``log`` as segments under ``path`` (which must not exist); returns the index."""
+                   num_partitions: int | None = None, keys: list[str] | None = None) -> DataFrame:
+    """Archive ``log`` as segments under ``path`` (which must not exist); returns the index.
+
+    With ``keys``, those of the table, changes may be repeated in ``log`` and are archived once.  Copies meet
+    in the shuffle that sorts the archive, so they need none of their own.
+    """
     spark = log.sparkSession
     if session.path_exists(spark, path):
         raise FileExistsError(f"segment archive {path} already exists")
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = with_segment(log, origin, width_seconds, count)
-    (tagged.repartitionByRange(n, SEGMENT, LSN).sortWithinPartitions(SEGMENT, LSN)
+    change = [SEGMENT, LSN, *(keys or [])]
+    ranges = tagged.repartitionByRange(n, *change)
+    ((ranges.dropDuplicates(change) if keys else ranges).sortWithinPartitions(SEGMENT, LSN)
      .write.mode("errorifexists").parquet(f"{path}/data"))
     index_files(spark, path)
     segment_index(spark.read.parquet(f"{path}/files"), origin, width_seconds, count).coalesce(1).write.parquet(f"{path}/index")

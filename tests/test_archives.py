@@ -117,6 +117,14 @@ def test_undoing_an_accident_carries_no_copies_apart(spark, archived, written):
     assert rows and not any("first(" in plan for plan in rows)
 
 
+def test_an_archive_is_shuffled_once(spark, archived, written):
+    root, _, _, feed = archived
+    archive_orders(spark, f"{root}/in", f"{root}/again", "2025-03-02 00:00:00")
+    assert written[f"{root}/again/media/log/data"].count("partitioning(") == 1
+    assert "first(" not in written[f"{root}/again/media/diff/rows"]  # copies of changes are harmless there
+    assert spark.read.parquet(f"{root}/again/media/log/data").count() == clean_log(feed).count() < replay_log(feed).count()
+
+
 def test_a_failed_erasure_leaves_the_old_sets(spark, archived, monkeypatch):
     root, catalog, base, feed = archived
     media = sorted(map(tuple, catalog.media().collect()))

@@ -31,6 +31,11 @@ def row_hash(schema: StructType, prefix: str | None = None) -> Column:
     return F.xxhash64(*cols)
 
 
+def row_hashes(schema: StructType) -> tuple[Column, Column]:
+    """Two hashes of a whole row by different methods, 96 bits together, to tell single rows apart."""
+    return row_hash(schema), F.hash(*[hashable(F.col(f"`{f.name}`"), f.dataType) for f in schema.fields])
+
+
 def digest_agg(schema: StructType) -> Column:
     """Aggregate: digest of the rows in the group (0 when there are none)."""
     return sum_of_hashes(row_hash(schema))

@@ -439,9 +439,9 @@ def segment_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the hourly segments, then check each against the feed without applying it."""
     _, feed = load(spark, tables_dir)
     run = session.new_run_dir(spark, "segment_verify")
-    log = clean_log(feed)
+    log = replay_log(feed)
     path = f"{run}/segments"
-    write_segments(log, path, WINDOW_START, 3600, HOURS_IN_WINDOW)
+    write_segments(log, path, WINDOW_START, 3600, HOURS_IN_WINDOW, keys=KEY)
     return verify_segments(spark, path, log)
 
 

@@ -23,8 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from keepsake import session
 from keepsake.functions.changes import COMMIT_TS, LSN, period_bound, period_index
-from keepsake.functions.digest import count_and_digest
-from keepsake.operators.diff import _group_columns
+from keepsake.functions.digest import count_and_digest, row_hashes
 from keepsake.plans.ranges import choose_bin_width, points_in_intervals
 
 SEGMENT = "segment"
@@ -136,25 +135,24 @@ def verify_segments(spark: SparkSession, path: str, expected_log: DataFrame) ->
     """Per segment: expected and actual rows, ok and reason, without applying anything.
 
     The expected rows are those of ``expected_log`` with ``from_lsn < _lsn <= to_lsn``
-    of the stored index, so a wrong bound shows as well as a wrong row.  Both
-    sides are compared as multisets of whole rows in one aggregation keyed
-    by (segment, row).  The archive is first read in one job; only if that fails
+    of the stored index, so a wrong bound shows as well as a wrong row; copies
+    of a change count once there.  Both sides are compared as multisets in one
+    aggregation keyed by segment, commit and two hashes of the whole row, so
+    the rows themselves aren't shuffled.  The archive is first read in one job; only if that fails
     are the damaged files looked for.  Segments with rows in a damaged or missing
     file are unreadable.
     """
     schema = expected_log.schema
     index = read_index(spark, path)
     ranges = index.select(SEGMENT, (F.col("from_lsn") + 1).alias("_lo"), F.col("to_lsn").alias("_hi"))
-    expected = points_in_intervals(expected_log, LSN, ranges, "_lo", "_hi", [], choose_bin_width(ranges, "_lo", "_hi"))
-    cols = schema.fieldNames()
-    e = (expected.select(SEGMENT, *_group_columns(expected.select(*cols)))
-         .withColumn("_e", F.lit(1)).withColumn("_a", F.lit(0)))
+    row = [F.col(LSN), *[h.alias(name) for h, name in zip(row_hashes(schema), ("_h1", "_h2"))]]
+    expected = points_in_intervals(expected_log.select(*row), LSN, ranges, "_lo", "_hi", [], choose_bin_width(ranges, "_lo", "_hi"))
+    e = expected.select(SEGMENT, LSN, "_h1", "_h2", F.lit(1).alias("_e"), F.lit(0).alias("_a"))
 
     def compare(actual: DataFrame) -> DataFrame:
-        a = (actual.select(SEGMENT, *_group_columns(actual.select(*cols)))
-             .withColumn("_e", F.lit(0)).withColumn("_a", F.lit(1)))
-        per_row = (e.unionByName(a).groupBy(SEGMENT, *cols)
-                   .agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a")))
+        a = actual.select(SEGMENT, *row, F.lit(0).alias("_e"), F.lit(1).alias("_a"))
+        per_row = (e.unionByName(a).groupBy(SEGMENT, LSN, "_h1", "_h2")
+                   .agg(F.max("_e").alias("_e"), F.sum("_a").alias("_a")))
         return per_row.groupBy(SEGMENT).agg(
             F.sum("_e").cast("bigint").alias("expected_rows"), F.sum("_a").cast("bigint").alias("_actual"),
             F.sum(F.abs(F.col("_e") - F.col("_a"))).cast("bigint").alias("_mismatch")).checkpoint(eager=True)

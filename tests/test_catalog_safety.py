@@ -5,6 +5,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from keepsake.functions.digest import count_and_digest
 from keepsake.jobs.backups import format_media, replace_backup
@@ -105,6 +106,10 @@ def test_damaged_and_misplaced_segments_are_found(spark):
     path = _dir(spark, "segments")
     write_segments(log, path, "2025-03-01 00:00:00", 3600, 3, num_partitions=3)
     assert [(r.expected_rows, r.actual_rows, r.ok) for r in verify_segments(spark, path, log).orderBy("segment_end").collect()] == [(3, 3, True)] * 3
+    twice = log.unionByName(log.where("_lsn = 5"))  # a redelivered change counts once
+    assert [r.expected_rows for r in verify_segments(spark, path, twice).collect()] == [3, 3, 3]
+    other = log.withColumn("note", F.when(F.col("_lsn") == 5, "other").otherwise(F.col("note")))
+    assert [r.reason for r in verify_segments(spark, path, other).orderBy("segment_end").collect()] == [None, "content", None]
     (name,) = (r.file for r in spark.read.parquet(f"{path}/files").where("segment = 2").collect())
     data = Path(path.removeprefix("file:"), "data", name)
     raw = bytearray(data.read_bytes())

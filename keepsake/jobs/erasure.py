@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from keepsake import session
 from keepsake.functions.changes import is_valid_op
 from keepsake.jobs.backups import take_full_backup
-from keepsake.jobs.orders import _VALID, HOURS_IN_WINDOW, KEY, ORDERS_DATASET, WINDOW_START, _ts, clean_log, load, register_segments
+from keepsake.jobs.orders import _VALID, HOURS_IN_WINDOW, KEY, ORDERS_DATASET, WINDOW_START, _ts, load, register_segments, replay_log
+from keepsake.operators.state import pinned_keys
 from keepsake.sources.catalog import BackupCatalog
 from keepsake.sources.segments import SEGMENT, index_files, read_index, read_segments, verify_segments, write_segments
 from keepsake.sources.snapshots import read_manifest, read_snapshot, verify_snapshot, write_snapshot
@@ -49,8 +50,7 @@ def erase_from_log(spark: SparkSession, path: str, log: DataFrame, keys: DataFra
     """
     schema = log.schema
     kept = read_segments(spark, path, schema).join(keys, KEY, "left_anti").select(*schema.fieldNames(), SEGMENT)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept.repartitionByRange(n, SEGMENT, "_lsn").sortWithinPartitions(SEGMENT, "_lsn").write.parquet(f"{dest}/data")
+    kept.write.parquet(f"{dest}/data")  # rows stay in the archive's order
     spark.read.parquet(f"{path}/quarantine").join(keys, KEY, "left_anti").write.parquet(f"{dest}/quarantine")
     index_files(spark, dest)
     left = spark.read.parquet(f"{dest}/files").groupBy(SEGMENT).agg(F.sum("change_rows").alias("kept_rows"))
@@ -66,7 +66,7 @@ def erase_orders(catalog: BackupCatalog, keys: DataFrame, log: DataFrame, full:
 
     Returns ``kind``, ``as_of_ts``, ``erased_rows`` and ``kept_rows`` of each set.
     """
-    spark = catalog.spark
+    spark, keys = catalog.spark, pinned_keys(keys)
     in_full = erase_from_full(spark, full, keys, f"{dest}/full").select(F.lit("FULL").alias("kind"), F.lit(_ts(WINDOW_START)).cast("timestamp_ntz").alias("as_of_ts"), "*")
     in_log = erase_from_log(spark, archive, log, keys, f"{dest}/log").select(F.lit("LOG").alias("kind"), F.col("segment_end").alias("as_of_ts"), "erased_rows", "kept_rows")
     in_full.unionByName(in_log).coalesce(1).write.parquet(f"{dest}/report")
@@ -78,12 +78,12 @@ def erase_orders(catalog: BackupCatalog, keys: DataFrame, log: DataFrame, full:
 def backup_erase_customer(spark: SparkSession, tables_dir: str, customer: str = "CU00001") -> DataFrame:
     """Archive the orders and their hourly log, erase one customer from all sets, and report what each set lost."""
     base, feed = load(spark, tables_dir)
-    log = clean_log(feed)
+    log = replay_log(feed)
     run = session.new_run_dir(spark, "backup_erase_customer")
     full, archive = f"{run}/media/full", f"{run}/media/log"
     catalog = BackupCatalog.create(spark, f"{run}/catalog")
     take_full_backup(spark, {TABLE: base}, catalog, ORDERS_DATASET, full, "full", "full", clock=WINDOW_START, to_lsn=0)
-    index = write_segments(log, archive, WINDOW_START, 3600, HOURS_IN_WINDOW)
+    index = write_segments(log, archive, WINDOW_START, 3600, HOURS_IN_WINDOW, keys=KEY)
     feed.filter(~is_valid_op()).write.parquet(f"{archive}/quarantine")
     register_segments(catalog, index, ORDERS_DATASET, archive)
     report = erase_orders(catalog, orders_of(customer, base, feed), log, full, archive, f"{run}/erased")

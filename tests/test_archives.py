@@ -125,6 +125,12 @@ def test_an_archive_is_shuffled_once(spark, archived, written):
     assert spark.read.parquet(f"{root}/again/media/log/data").count() == clean_log(feed).count() < replay_log(feed).count()
 
 
+def test_sets_are_erased_where_they_lie(spark, archived, written):
+    root, catalog, base, feed = archived
+    erasure.erase_orders(catalog, erasure.orders_of("gone", base, feed), replay_log(feed), f"{root}/media/full", f"{root}/media/log", f"{root}/new")
+    assert not any("partitioning(" in written[f"{root}/new/{copy}"] for copy in ("full/tables/order_rows", "log/data"))
+
+
 def test_a_failed_erasure_leaves_the_old_sets(spark, archived, monkeypatch):
     root, catalog, base, feed = archived
     media = sorted(map(tuple, catalog.media().collect()))

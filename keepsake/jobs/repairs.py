@@ -73,12 +73,14 @@ def restore_reference_check(spark: SparkSession, tables_dir: str, moment: str =
     Orders are written as the references name them, so a reference in any other form matches none.
     """
     base, feed = load(spark, tables_dir)
-    log = replay_log(feed).filter(at_or_before(moment))
-    named = lambda orders: orders.select(F.concat(F.lit("SO-"), F.col("order_id").cast("string")).alias("ref"))
+    base, log = base.select(*KEY), replay_log(feed).filter(at_or_before(moment)).select(LSN, COMMIT_TS, OP, *KEY)
+    marks = lambda n, known, live: [F.lit(n).alias("moves"), F.lit(known).alias("known"), F.lit(live).alias("live")]
+    named = lambda orders, live: orders.select(F.concat(F.lit("SO-"), F.col("order_id").cast("string")).alias("ref"), *marks(0, True, live))
     moves = read_table(spark, tables_dir, "stock_moves").filter(at_or_before(moment, "moved_at") & F.col("ref").isNotNull())
-    lost = moves.groupBy("ref").agg(F.count(F.lit(1)).alias("moves")).join(named(state_at(base, log, KEY)), "ref", "left_anti")
-    known = named(base.select(*KEY).unionByName(log.select(*KEY)).distinct()).withColumn("known", F.lit(True))
-    return lost.join(known, "ref", "left").select("ref", "moves", F.when(F.col("known"), "deleted").otherwise("unknown").alias("reason"))
+    # One aggregation brings moves and orders together; joins would sort all of them by their names.
+    refs = moves.select("ref", *marks(1, False, False)).unionByName(named(state_at(base, log, KEY), True)).unionByName(named(base, False)).unionByName(named(log, False))
+    per_ref = refs.groupBy("ref").agg(F.sum("moves").alias("moves"), F.max("known").alias("known"), F.max("live").alias("live"))
+    return per_ref.filter((F.col("moves") > 0) & ~F.col("live")).select("ref", "moves", F.when(F.col("known"), "deleted").otherwise("unknown").alias("reason"))
 
 
 # Reference SQL (DuckDB): the current orders, with the commit of most deletes undone where it was an order's last change.

@@ -131,6 +131,19 @@ def test_sets_are_erased_where_they_lie(spark, archived, written):
     assert not any("partitioning(" in written[f"{root}/new/{copy}"] for copy in ("full/tables/order_rows", "log/data"))
 
 
+def test_references_are_checked_by_keys_alone(spark, archived):
+    """Moves refer to an order that is there, one that was deleted and one that never was."""
+    root, _, base, feed = archived
+    keys = lambda df: {r[0] for r in df.select("order_id").collect()}
+    there = keys(state_at(base, replay_log(feed), ["order_id"]))
+    gone = min(keys(base.unionByName(clean_log(feed).select(*base.columns))) - there)
+    refs = [f"SO-{min(there)}", f"SO-{gone}", f"SO-{gone}", "SO-99", None]
+    spark.createDataFrame([(START, r) for r in refs], "moved_at timestamp_ntz, ref string").write.parquet(f"{root}/in/stock_moves.parquet")
+    found = repairs.restore_reference_check(spark, f"{root}/in", "2025-04-01 00:00:00")
+    assert set(map(tuple, found.collect())) == {("SO-99", 1, "unknown"), (f"SO-{gone}", 2, "deleted")} and found.count() == 2
+    assert "customer_code" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failed_erasure_leaves_the_old_sets(spark, archived, monkeypatch):
     root, catalog, base, feed = archived
     media = sorted(map(tuple, catalog.media().collect()))
